@@ -26,11 +26,13 @@ class BoostingParams:
     """Squared-error boosting settings.
 
     MLlib fits each tree to twice the residual and gives the first tree full weight, so a step size of
-    0.025 here matches a learning rate of 0.05 in libraries that fit the plain residual.
+    0.025 here matches a learning rate of 0.05 in libraries that fit the plain residual. Histogram
+    boosters that cap a tree at 31 leaves grow trees of about 2^5 leaves whatever their depth limit,
+    so depth 5 is the matching tree size in MLlib, which grows trees level by level.
     """
 
     max_iter: int = 400
-    max_depth: int = 8
+    max_depth: int = 5
     step_size: float = 0.025
     min_instances_per_node: int = 20
     max_bins: int = 255
@@ -62,7 +64,8 @@ def fit_global_model(training: DataFrame, params: BoostingParams = BoostingParam
 def global_forecast(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` (feature table rows) with ``forecast``: the model's prediction floored at 0.
 
-    Missing features are passed to the trees as NaN, so every row gets a forecast.
+    Fill missing inputs first (``features.fill_missing_features``); any that remain reach the trees
+    as NaN, so every row still gets a forecast.
     """
     scored = model.transform(rows)
     return scored.withColumn("forecast", clip_forecast(F.col("_prediction"))).drop("_features", "_prediction")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockplan import KEYS
@@ -105,3 +105,27 @@ def training_rows(features: DataFrame, cutoff: Column, names: Sequence[str] | No
     for n in names:
         cond = cond & F.col(n).isNotNull()
     return features.filter(cond)
+
+
+def fallback_columns(cutoff: Column, offsets: Sequence[int] = ROLL_OFFSETS, window: int = ROLL_WINDOW) -> list[Column]:
+    """Stand-ins for missing inputs when scoring, computed in the same window pass as the features.
+
+    ``_history_mean``: the series' mean sales before ``cutoff``; ``_any_roll_k``: the mean of the
+    days present in the rolling window, when a gap (such as a closed day) left it incomplete.
+    """
+    cols = [F.avg(F.when(F.col("date") < cutoff, F.col("sales"))).over(Window.partitionBy(*KEYS)).alias("_history_mean")]
+    for k in offsets:
+        w = series_window().rowsBetween(-(k + window - 1), -k)
+        cols.append(F.avg("sales").over(w).alias(f"_any_roll_{k}"))
+    return cols
+
+
+def fill_missing_features(rows: DataFrame, lags: Sequence[int] = LAGS, offsets: Sequence[int] = ROLL_OFFSETS) -> DataFrame:
+    """Replace missing lags with the history mean and incomplete rolling means with the mean of the
+    days present (else the history mean), so every row can be scored. Drops the stand-in columns."""
+    out = rows
+    for k in lags:
+        out = out.withColumn(f"lag_{k}", F.coalesce(F.col(f"lag_{k}").cast("double"), F.col("_history_mean")))
+    for k in offsets:
+        out = out.withColumn(f"roll_{k}", F.coalesce(F.col(f"roll_{k}"), F.col(f"_any_roll_{k}"), F.col("_history_mean")))
+    return out.drop("_history_mean", *[f"_any_roll_{k}" for k in offsets])

@@ -19,7 +19,6 @@ from stockplan.operators.boosting import BoostingParams, fit_global_model, globa
 from stockplan.operators.forecast import baseline_forecasts, seasonal_column, to_long
 from stockplan.operators.smoothing import holt_winters_forecast as fit_smoother
 from stockplan.plans.loading import CUTOFF_CTE, PANEL_CTE
-from stockplan.plans.profiling import DAILY_CTE
 from stockplan.plans.run import Run
 from stockplan.workspace import shared_dir
 
@@ -44,10 +43,12 @@ def global_ml(run: Run, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
 
     def build() -> DataFrame:
         shared_dir(run.spark)
-        features = feat.feature_table(run.daily, horizon=run.horizon).checkpoint()
         cutoff = run.cutoff
+        extra = feat.fallback_columns(cutoff)
+        features = feat.feature_table(run.daily, horizon=run.horizon, extra=extra).checkpoint()
         model = fit_global_model(feat.training_rows(features, cutoff), params)
-        scored = global_forecast(model, features.filter(F.col("date") >= cutoff))
+        holdout = feat.fill_missing_features(features.filter(F.col("date") >= cutoff))
+        scored = global_forecast(model, holdout)
         return scored.select(*KEYS, "date", F.col("forecast").cast("double"))
 
     return run.stored(f"global_ml_forecast_{tag}", build)
