@@ -21,10 +21,11 @@ from stockplan.workspace import table_dir
 class Run:
     """One planning run over the tables in ``root`` with parameter set ``config_id``."""
 
-    def __init__(self, spark: SparkSession, root: str, config_id: int = 1):
+    def __init__(self, spark: SparkSession, root: str, config_id: int = 1, refresh: bool = False):
         self.spark = spark
         self.root = root
         self.config_id = config_id
+        self.refresh = refresh
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -80,14 +81,14 @@ class Run:
     def last_day(self) -> Column:
         return last_date(self.panel)
 
-    def stored(self, name: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table of this run, written once by ``build`` and read back on later calls.
 
         Used for learned results that are expensive to recompute (fitted forecasts): every job of the
-        run then sees the same predictions.
+        run then sees the same predictions. A run made with ``refresh`` rebuilds them.
         """
         path = self.folder(name)
-        if not refresh:
+        if not self.refresh:
             try:
                 self.spark.read.text(f"{path}/_SUCCESS").limit(1).count()
                 return self.spark.read.parquet(path)
