@@ -28,7 +28,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was completely written at ``path``."""
+    """Whether a table was completely written at ``path`` by one whole-table write."""
     try:
         spark.read.text(f"{path}/_SUCCESS").limit(1).count()
         return True
@@ -36,6 +36,18 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a table that only receives partition replacements holds any partition yet.
+
+    Each replacement moves whole partitions into place, so a readable table is a consistent one.
+    """
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def month_of(date: str = "date"):
     return F.trunc(F.col(date), "month")
 

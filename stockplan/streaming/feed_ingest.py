@@ -20,7 +20,7 @@ from stockplan import KEYS
 from stockplan.operators.restatements import feed_winners, merge_restatements
 from stockplan.plans.run import Run
 from stockplan.sources.feed import ingest_feed_lines
-from stockplan.streaming.common import exists, month_of, replace_partitions, run_until_caught_up, stream_table
+from stockplan.streaming.common import exists, has_partitions, month_of, replace_partitions, run_until_caught_up, stream_table
 
 BUCKETS = 64
 OUTPUT_COLUMNS = ("date", "store", "item", "sales", "source")
@@ -67,7 +67,7 @@ def streaming_feed_ingest(spark: SparkSession, root: str, max_files: int | None
         if not buckets:
             return
         old_months = []
-        if exists(spark, rows_path):
+        if has_partitions(spark, rows_path):
             old = _real(spark.read.parquet(rows_path).filter(F.col("bucket").isin(buckets)), "file_name")
             old_months = [r[0] for r in old.select(month_of().alias("m")).distinct().collect()]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockplan import KEYS
 from stockplan.plans.run import Run
 from stockplan.sources.sales import PANEL_COLUMNS, split_known
-from stockplan.streaming.common import exists, month_of, replace_months, run_until_caught_up, stream_table
+from stockplan.streaming.common import has_partitions, month_of, replace_months, run_until_caught_up, stream_table
 
 STATE_COLUMNS = (*PANEL_COLUMNS, "batch", "month")
 
@@ -82,7 +82,7 @@ def upsert_batch(
     if not months:
         reduced.unpersist()
         return None
-    if exists(spark, panel_path):
+    if has_partitions(spark, panel_path):
         current = spark.read.parquet(panel_path).filter(F.col("month").isin(months))
     else:
         current = spark.createDataFrame([], "date date, store bigint, item bigint, sales bigint, ingested_at timestamp_ntz, loads bigint, batch bigint, month date")
