@@ -11,13 +11,19 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from stockplan.operators.panel import cutoff_date, last_date, regularize_daily
+from pyspark.sql import functions as F
+
+from stockplan.operators.panel import regularize_daily
 from stockplan.settings import PlanConfig, config_table, load_config
-from stockplan.sources.sales import build_panel
+from stockplan.sources.sales import latest_loads, split_known, typed_sales
 from stockplan.sources.tables import read_table, table_path
 from stockplan.workspace import table_dir
 
 
+RUN_TAG = "stockplan.run"
+"""Session setting naming a planning run; stored results are kept per run."""
+
+
 class Run:
     """One planning run over the tables in ``root`` with parameter set ``config_id``."""
 
@@ -32,8 +38,10 @@ class Run:
 
     @cached_property
     def key(self) -> str:
-        """Identifies the input: folder and, where local, the sales table's size and time."""
-        sig = os.path.abspath(self.root) if "://" not in self.root else self.root
+        """Identifies the run: the optional session tag ``stockplan.run``, the input folder and, where
+        local, the sales table's size and time. Runs with different tags never share stored results."""
+        sig = self.spark.conf.get(RUN_TAG, "") + "|"
+        sig += os.path.abspath(self.root) if "://" not in self.root else self.root
         path = table_path(self.root, "sales_daily")
         if os.path.exists(path):
             st = os.stat(path)
@@ -44,17 +52,17 @@ class Run:
         return table_dir(self.spark, "runs", self.key, *parts)
 
     @cached_property
-    def _panel_and_quarantine(self) -> tuple[DataFrame, DataFrame]:
-        return build_panel(self.table("sales_daily"), self.table("stores"), self.table("products"))
+    def _known_and_quarantine(self) -> tuple[DataFrame, DataFrame]:
+        return split_known(typed_sales(self.table("sales_daily")), self.table("stores"), self.table("products"))
 
-    @property
+    @cached_property
     def panel(self) -> DataFrame:
         """The clean panel (latest load per store-item-day, known ids only)."""
-        return self._panel_and_quarantine[0]
+        return latest_loads(self._known_and_quarantine[0])
 
     @property
     def quarantine(self) -> DataFrame:
-        return self._panel_and_quarantine[1]
+        return self._known_and_quarantine[1]
 
     @cached_property
     def config(self) -> PlanConfig:
@@ -74,12 +82,15 @@ class Run:
         return regularize_daily(self.panel)
 
     @property
-    def cutoff(self) -> Column:
-        return cutoff_date(self.panel, self.horizon)
+    def last_day(self) -> Column:
+        """Latest panel date. Deduplication keeps every date, so it is taken from the raw rows with
+        known ids, which needs only the date column and no shuffle."""
+        return self._known_and_quarantine[0].agg(F.max("date")).scalar()
 
     @property
-    def last_day(self) -> Column:
-        return last_date(self.panel)
+    def cutoff(self) -> Column:
+        """First holdout day of the run's horizon."""
+        return F.date_sub(self.last_day, self.horizon - 1)
 
     def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table of this run, written once by ``build`` and read back on later calls.

@@ -165,3 +165,82 @@ SELECT s.config_id, s.store, s.item, s.mu, s.sigma_hist,
        s.mu * (c.review_days + c.lead_time_days) + c.z * s.sigma_hist * sqrt(c.review_days + c.lead_time_days) AS order_up_to,
        CASE WHEN s.mu >= 0 THEN sqrt(2 * 365 * s.mu * c.order_cost / (c.unit_cost * c.holding_rate)) END AS eoq
 FROM s JOIN cfg c USING (config_id)"""
+
+
+STOCK_LEDGER_CTE = """
+hd AS (
+    SELECT s.store, s.item, d.date, CAST(d.date - (SELECT cutoff FROM cut) AS INTEGER) AS t,
+           CAST(greatest(coalesce(p.sales, 0), 0) AS DOUBLE) AS demand
+    FROM (SELECT DISTINCT store, item FROM panel, cut WHERE date >= cut.cutoff) s
+    CROSS JOIN (SELECT CAST(unnest(generate_series(cutoff, last_date, INTERVAL 1 DAY)) AS DATE) AS date FROM cut) d
+    LEFT JOIN panel p ON p.store = s.store AND p.item = s.item AND p.date = d.date
+),
+cfg AS (SELECT * FROM plan_configs WHERE config_id = 1),
+led AS (
+    SELECT store, item, policy, order_up_to, -1 AS t, order_up_to AS on_hand,
+           list_transform(range((SELECT lead_time_days FROM cfg)), lambda x: 0.0::DOUBLE) AS pipe,
+           NULL::DOUBLE AS demand, NULL::DOUBLE AS received, NULL::DOUBLE AS shipped, NULL::DOUBLE AS lost, NULL::DOUBLE AS ordered
+    FROM policies
+    UNION ALL
+    SELECT l.store, l.item, l.policy, l.order_up_to, d.t,
+           l.on_hand + l.pipe[1] - least(l.on_hand + l.pipe[1], d.demand),
+           list_concat(l.pipe[2:], [CASE WHEN d.t % (SELECT review_days FROM cfg) = 0 THEN greatest(
+               l.order_up_to - (l.on_hand + l.pipe[1] - least(l.on_hand + l.pipe[1], d.demand))
+               - coalesce(list_sum(l.pipe[2:]), 0), 0) ELSE 0 END]),
+           d.demand, l.pipe[1], least(l.on_hand + l.pipe[1], d.demand), d.demand - least(l.on_hand + l.pipe[1], d.demand),
+           CASE WHEN d.t % (SELECT review_days FROM cfg) = 0 THEN greatest(
+               l.order_up_to - (l.on_hand + l.pipe[1] - least(l.on_hand + l.pipe[1], d.demand))
+               - coalesce(list_sum(l.pipe[2:]), 0), 0) ELSE 0 END
+    FROM led l JOIN hd d ON d.store = l.store AND d.item = l.item AND d.t = l.t + 1
+),
+ledger AS (SELECT * FROM led WHERE t >= 0)
+"""
+"""SQL of the daily stock replay as a recursive common table expression over ``policies``."""
+
+POLICY_COMPARISON_SEASONAL_NAIVE_SQL = f"""WITH RECURSIVE {PANEL_CTE}, {CUTOFF_CTE},
+stats AS (
+    SELECT store, item, avg(sales) AS mu, stddev_samp(sales) AS sigma_hist
+    FROM panel, cut WHERE date < cut.cutoff GROUP BY store, item
+),
+resid AS (
+    SELECT p.store, p.item, stddev_samp(p.sales - o.sales) AS sigma_fcast
+    FROM panel p CROSS JOIN cut
+    LEFT JOIN panel o ON o.store = p.store AND o.item = p.item AND o.date = p.date - 364
+    WHERE p.date >= cut.cutoff GROUP BY p.store, p.item
+),
+sized AS (
+    SELECT s.store, s.item, s.mu, pol.policy, CASE pol.policy WHEN 'forecast' THEN r.sigma_fcast ELSE s.sigma_hist END AS sigma
+    FROM stats s JOIN resid r USING (store, item)
+    CROSS JOIN (VALUES ('forecast'), ('historical')) pol(policy)
+    WHERE s.mu IS NOT NULL AND s.sigma_hist IS NOT NULL AND r.sigma_fcast IS NOT NULL
+),
+policies AS (
+    SELECT z.store, z.item, z.policy, z.mu,
+           c.z * z.sigma * sqrt(c.review_days + c.lead_time_days) AS safety_stock,
+           z.mu * (c.review_days + c.lead_time_days) + c.z * z.sigma * sqrt(c.review_days + c.lead_time_days) AS order_up_to,
+           CASE WHEN z.mu >= 0 THEN sqrt(2 * 365 * z.mu * c.order_cost / (c.unit_cost * c.holding_rate)) END AS eoq
+    FROM sized z, (SELECT * FROM plan_configs WHERE config_id = 1) c
+),
+{STOCK_LEDGER_CTE},
+sizing AS (
+    SELECT policy, count(*) AS n_series, avg(safety_stock) AS ss, avg(eoq) AS eoq FROM policies GROUP BY policy
+),
+service AS (
+    SELECT policy, sum(lost) AS lost, sum(demand) AS demand, avg(on_hand) AS on_hand, count(DISTINCT (store, item)) AS n
+    FROM ledger GROUP BY policy
+),
+costed AS (
+    SELECT s.*, v.lost, v.demand, v.on_hand, v.on_hand * v.n * c.unit_cost * c.holding_rate AS cost
+    FROM sizing s JOIN service v USING (policy), (SELECT * FROM plan_configs WHERE config_id = 1) c
+)
+SELECT policy, n_series, round_even(ss, 1) AS avg_safety_stock,
+       CASE WHEN policy = 'historical' THEN 0.0
+            ELSE round_even(100 * (1 - ss / NULLIF((SELECT ss FROM costed WHERE policy = 'historical'), 0)), 1) END AS reduction_pct,
+       round_even(eoq, 1) AS avg_eoq,
+       round_even(100 * (1 - lost / NULLIF(demand, 0)), 2) AS fill_rate_pct,
+       round_even(on_hand, 2) AS avg_on_hand,
+       round_even(cost, 0) AS annual_holding_cost,
+       round_even((SELECT cost FROM costed WHERE policy = 'historical') - cost, 0) AS savings,
+       round_even(100 * ((SELECT cost FROM costed WHERE policy = 'historical') - cost)
+                  / NULLIF((SELECT cost FROM costed WHERE policy = 'historical'), 0), 1) AS savings_pct
+FROM costed"""

@@ -60,16 +60,20 @@ def latest_loads(rows: DataFrame) -> DataFrame:
     )
 
 
-def build_panel(raw: DataFrame, stores: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean panel and quarantine from raw sales rows and the two dimension tables."""
-    typed = raw.select(
+def typed_sales(raw: DataFrame) -> DataFrame:
+    """Raw sales rows with the panel's column types."""
+    return raw.select(
         F.col("date").cast("date"),
         F.col("store").cast("bigint"),
         F.col("item").cast("bigint"),
         F.col("sales").cast("bigint"),
         F.col("ingested_at"),
     )
-    good, bad = split_known(typed, stores, products)
+
+
+def build_panel(raw: DataFrame, stores: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean panel and quarantine from raw sales rows and the two dimension tables."""
+    good, bad = split_known(typed_sales(raw), stores, products)
     return latest_loads(good), bad
 
 
@@ -112,3 +116,26 @@ def load_quality(raw: DataFrame, late_hours: int = 48) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+def read_sales_csv(spark, path: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Read headed CSV sales files (date, store, item, sales in any column order) as panel rows.
+
+    Columns are bound by header name, never by position, and every value is parsed strictly: a
+    malformed value fails the read instead of turning into null.
+    """
+    raw = spark.read.option("header", True).option("mode", "FAILFAST").option("inferSchema", False).csv(path)
+    names = {c.strip().lower().lstrip("\ufeff"): c for c in raw.columns}
+    missing = [n for n in ("date", "store", "item", "sales") if n not in names]
+    if missing:
+        raise ValueError(f"CSV header lacks {missing}")
+
+    def col(n: str):
+        return F.trim(F.col(f"`{names[n]}`"))
+
+    return raw.select(
+        F.to_date(col("date"), date_format).alias("date"),
+        col("store").cast("bigint").alias("store"),
+        col("item").cast("bigint").alias("item"),
+        col("sales").cast("bigint").alias("sales"),
+    )

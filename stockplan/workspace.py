@@ -14,19 +14,19 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _KEY = "spark.checkpoint.dir"
+_LOCAL_DIRS: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for written tables and checkpoints."""
-    path = spark.conf.get(_KEY, None) or spark.sparkContext.getConf().get(_KEY, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(_KEY, None) or sc.getConf().get(_KEY, None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_KEY} to a folder on shared storage that every executor can reach")
-        path = tempfile.mkdtemp(prefix="stockplan-")
-        spark.conf.set(_KEY, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        path = _LOCAL_DIRS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="stockplan-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 

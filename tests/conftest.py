@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -21,8 +21,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stockplan-tests-"))
+    session.conf.set("stockplan.run", f"tests-{uuid.uuid4().hex}")
     yield session
     session.stop()
 

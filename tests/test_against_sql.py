@@ -44,6 +44,7 @@ CASES = {
     "pareto_curve": (stocking.pareto_curve, stocking.PARETO_CURVE_SQL),
     "top_share": (stocking.top_share, stocking.TOP_SHARE_SQL),
     "policy_grid_by_config": (stocking.policy_grid_by_config, stocking.POLICY_GRID_BY_CONFIG_SQL),
+    "policy_comparison_seasonal_naive": (stocking.policy_comparison_seasonal_naive, stocking.POLICY_COMPARISON_SEASONAL_NAIVE_SQL),
 }
 
 

@@ -130,3 +130,11 @@ def test_run_documents_are_validated_strictly(spark):
     }
     assert sorted(r.run_id for r in bad.collect()) == [2, 3, 5]
     assert bad.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_csv_sales_bind_columns_by_header(spark, tmp_path):
+    from stockplan.sources.sales import read_sales_csv
+
+    (tmp_path / "a.csv").write_text("item,sales,date,store\n10,5,2017-01-01,1\n11,7,2017-01-02,2\n")
+    rows = sorted(read_sales_csv(spark, str(tmp_path / "a.csv")).collect())
+    assert [tuple(r) for r in rows] == [(D(2017, 1, 1), 1, 10, 5), (D(2017, 1, 2), 2, 11, 7)]
