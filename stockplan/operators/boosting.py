@@ -58,6 +58,11 @@ def fit_global_model(training: DataFrame, params: BoostingParams = BoostingParam
         checkpointInterval=params.checkpoint_interval,
     )
     data = training.select(*names, F.col("sales").cast("double").alias("_label"))
+    # Every boosting round makes several passes over the rows; spread them over at least two tasks
+    # per core so no pass waits on a few large partitions.
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < 2 * cores:
+        data = data.repartition(2 * cores)
     return Pipeline(stages=[assembler, gbt]).fit(data)
 
 

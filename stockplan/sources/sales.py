@@ -13,7 +13,6 @@ partitioning with no further exchange.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockplan import KEYS
@@ -21,42 +20,43 @@ from stockplan import KEYS
 PANEL_COLUMNS = ("date", "store", "item", "sales", "ingested_at", "loads")
 
 
-def _known_ids(raw: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    known_stores = stores.select(F.col("store").cast("bigint").alias("store"), F.lit(True).alias("_store_known")).distinct()
-    known_items = products.select(F.col("item").cast("bigint").alias("item"), F.lit(True).alias("_item_known")).distinct()
-    return raw.join(known_stores, "store", "left").join(known_items, "item", "left")
+def _ids(dim: DataFrame, column: str) -> DataFrame:
+    return dim.select(F.col(column).cast("bigint").alias(column))
 
 
 def split_known(raw: DataFrame, stores: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into those with known ids and a quarantine of the rest with a ``reason``."""
-    checked = _known_ids(raw, stores, products)
-    store_ok = F.col("_store_known").isNotNull()
-    item_ok = F.col("_item_known").isNotNull()
-    good = checked.filter(store_ok & item_ok).drop("_store_known", "_item_known")
-    reason = (
-        F.when(~store_ok & ~item_ok, F.lit("unknown store and item"))
-        .when(~store_ok, F.lit("unknown store"))
-        .otherwise(F.lit("unknown item"))
+    """Split raw rows into those with known ids and a quarantine of the rest with a ``reason``.
+
+    Both sides are semi / anti joins against the dimension ids, so raw rows are never duplicated and
+    a small dimension table is broadcast by adaptive execution.
+    """
+    store_ids, item_ids = _ids(stores, "store"), _ids(products, "item")
+    good = raw.join(store_ids, "store", "left_semi").join(item_ids, "item", "left_semi")
+    no_store = raw.join(store_ids, "store", "left_anti")
+    no_item = raw.join(store_ids, "store", "left_semi").join(item_ids, "item", "left_anti")
+    no_both = no_store.join(item_ids, "item", "left_anti")
+    bad = (
+        no_store.join(item_ids, "item", "left_semi").withColumn("reason", F.lit("unknown store"))
+        .unionByName(no_item.withColumn("reason", F.lit("unknown item")))
+        .unionByName(no_both.withColumn("reason", F.lit("unknown store and item")))
     )
-    bad = checked.filter(~(store_ok & item_ok)).withColumn("reason", reason).drop("_store_known", "_item_known")
-    return good, bad
+    return good.select(*raw.columns), bad.select(*raw.columns, "reason")
 
 
 def latest_loads(rows: DataFrame) -> DataFrame:
     """One row per (store, item, date): the latest load, with ``loads`` counting the key's raw rows.
 
     ``rows`` needs date, store, item, sales and ingested_at. Ties on ``ingested_at`` go to the greatest
-    sales, null lowest, so the result does not depend on row order.
+    sales, null lowest (the ordering of the (ingested_at, sales) pair), so the result does not depend
+    on row order. The rows are hash-partitioned by series first; the aggregate by series and day then
+    runs inside those partitions, and its output stays partitioned by series and sorted by date.
     """
-    key_day = Window.partitionBy(*KEYS, "date")
-    newest_first = key_day.orderBy(F.col("ingested_at").desc(), F.col("sales").desc_nulls_last())
     return (
         rows.select("date", *KEYS, "sales", "ingested_at")
         .repartition(*KEYS)
-        .withColumn("_rank", F.row_number().over(newest_first))
-        .withColumn("loads", F.count(F.lit(1)).over(key_day))
-        .filter(F.col("_rank") == 1)
-        .select(*PANEL_COLUMNS)
+        .groupBy(*KEYS, "date")
+        .agg(F.max(F.struct("ingested_at", "sales")).alias("_w"), F.count(F.lit(1)).alias("loads"))
+        .select("date", *KEYS, F.col("_w.sales").alias("sales"), F.col("_w.ingested_at").alias("ingested_at"), "loads")
     )
 
 
