@@ -38,16 +38,23 @@ class Run:
 
     @cached_property
     def key(self) -> str:
-        """Identifies the run: the optional session tag ``stockplan.run``, the input folder and, where
-        local, the sales table's size and time. Runs with different tags never share stored results."""
+        """Identifies the run: the optional session tag ``stockplan.run`` and the input folder.
+
+        Stable while the input grows, so streaming jobs find their saved progress again."""
         sig = self.spark.conf.get(RUN_TAG, "") + "|"
         sig += os.path.abspath(self.root) if "://" not in self.root else self.root
-        path = table_path(self.root, "sales_daily")
-        if os.path.exists(path):
-            st = os.stat(path)
-            sig += f"|{st.st_size}|{int(st.st_mtime)}"
         return hashlib.sha1(sig.encode()).hexdigest()[:16]
 
+    @cached_property
+    def input_signature(self) -> str:
+        """Changes when the local sales table is rewritten (size and modification time), so stored
+        learned results are refitted on new data."""
+        path = table_path(self.root, "sales_daily")
+        if "://" in path or not os.path.exists(path):
+            return "any"
+        st = os.stat(path)
+        return hashlib.sha1(f"{st.st_size}|{int(st.st_mtime)}".encode()).hexdigest()[:10]
+
     def folder(self, *parts: str) -> str:
         return table_dir(self.spark, "runs", self.key, *parts)
 
@@ -98,7 +105,7 @@ class Run:
         Used for learned results that are expensive to recompute (fitted forecasts): every job of the
         run then sees the same predictions. A run made with ``refresh`` rebuilds them.
         """
-        path = self.folder(name)
+        path = self.folder("stored", f"{name}_{self.input_signature}")
         if not self.refresh:
             try:
                 self.spark.read.text(f"{path}/_SUCCESS").limit(1).count()

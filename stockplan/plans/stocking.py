@@ -244,3 +244,46 @@ SELECT policy, n_series, round_even(ss, 1) AS avg_safety_stock,
        round_even(100 * ((SELECT cost FROM costed WHERE policy = 'historical') - cost)
                   / NULLIF((SELECT cost FROM costed WHERE policy = 'historical'), 0), 1) AS savings_pct
 FROM costed"""
+
+SERVICE_BY_CONFIG_SQL = f"""WITH RECURSIVE {PANEL_CTE},
+last AS (SELECT max(date) AS d FROM panel),
+cfg AS (SELECT *, (SELECT d FROM last) - CAST(horizon_days - 1 AS INTEGER) AS cutoff FROM plan_configs),
+grid AS (
+    SELECT c.config_id, p.store, p.item, avg(p.sales) AS mu, stddev_samp(p.sales) AS sigma
+    FROM cfg c JOIN panel p ON p.date < c.cutoff GROUP BY 1, 2, 3 HAVING count(p.sales) >= 2
+),
+series AS (SELECT DISTINCT c.config_id, p.store, p.item FROM cfg c JOIN panel p ON p.date >= c.cutoff),
+pol AS (
+    SELECT g.config_id, g.store, g.item, c.review_days AS r, c.lead_time_days AS l,
+           g.mu * (c.review_days + c.lead_time_days) + c.z * g.sigma * sqrt(c.review_days + c.lead_time_days) AS s_level
+    FROM grid g JOIN cfg c USING (config_id) JOIN series USING (config_id, store, item)
+),
+days AS (SELECT CAST(unnest(generate_series((SELECT min(cutoff) FROM cfg), (SELECT d FROM last), INTERVAL 1 DAY)) AS DATE) AS date),
+hd AS (
+    SELECT s.config_id, s.store, s.item, CAST(d.date - c.cutoff AS INTEGER) AS t,
+           CAST(greatest(coalesce(p.sales, 0), 0) AS DOUBLE) AS demand
+    FROM series s JOIN cfg c USING (config_id) JOIN days d ON d.date >= c.cutoff
+    LEFT JOIN panel p ON p.store = s.store AND p.item = s.item AND p.date = d.date
+),
+led AS (
+    SELECT config_id, store, item, s_level, r, l, -1 AS t, s_level AS on_hand,
+           list_transform(range(l), lambda x: 0.0::DOUBLE) AS pipe, NULL::DOUBLE AS demand, NULL::DOUBLE AS lost
+    FROM pol
+    UNION ALL
+    SELECT x.config_id, x.store, x.item, x.s_level, x.r, x.l, d.t,
+           x.on_hand + x.pipe[1] - least(x.on_hand + x.pipe[1], d.demand),
+           list_concat(x.pipe[2:], [CASE WHEN d.t % x.r = 0 THEN greatest(
+               x.s_level - (x.on_hand + x.pipe[1] - least(x.on_hand + x.pipe[1], d.demand))
+               - coalesce(list_sum(x.pipe[2:]), 0), 0) ELSE 0 END]),
+           d.demand, d.demand - least(x.on_hand + x.pipe[1], d.demand)
+    FROM led x JOIN hd d ON d.config_id = x.config_id AND d.store = x.store AND d.item = x.item AND d.t = x.t + 1
+),
+agg AS (
+    SELECT config_id, count(DISTINCT (store, item)) AS n_series, sum(lost) AS lost, sum(demand) AS demand, avg(on_hand) AS on_hand
+    FROM led WHERE t >= 0 GROUP BY config_id
+)
+SELECT a.config_id, a.n_series,
+       round_even(100 * (1 - a.lost / NULLIF(a.demand, 0)), 2) AS fill_rate_pct,
+       round_even(a.on_hand, 2) AS avg_on_hand,
+       round_even(a.on_hand * a.n_series * c.unit_cost * c.holding_rate, 0) AS annual_holding_cost
+FROM agg a JOIN cfg c USING (config_id)"""

@@ -45,6 +45,7 @@ CASES = {
     "top_share": (stocking.top_share, stocking.TOP_SHARE_SQL),
     "policy_grid_by_config": (stocking.policy_grid_by_config, stocking.POLICY_GRID_BY_CONFIG_SQL),
     "policy_comparison_seasonal_naive": (stocking.policy_comparison_seasonal_naive, stocking.POLICY_COMPARISON_SEASONAL_NAIVE_SQL),
+    "service_by_config": (stocking.service_by_config, stocking.SERVICE_BY_CONFIG_SQL),
 }
 
 

@@ -38,6 +38,9 @@ def test_panel_upsert_across_batches_and_a_restart(spark, staged):
     panel_upsert.streaming_panel_upsert(spark, root, max_files=1)
     for i in (2, 3):
         _append(sales.filter(part == i), path)
+    seen = []
+    panel_upsert.panel_stream_job(spark, root, "panel_upsert", after_batch=lambda df, b: seen.append(b), max_files=1)
+    assert seen == [2, 3], "the restarted job resumes after the two batches it had already applied"
     streamed = panel_upsert.streaming_panel_upsert(spark, root, max_files=1)
     batch = loading.load_sales_panel(spark, root)
     assert streamed.count() == batch.count()
