@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -58,12 +59,20 @@ def fit_global_model(training: DataFrame, params: BoostingParams = BoostingParam
         checkpointInterval=params.checkpoint_interval,
     )
     data = training.select(*names, F.col("sales").cast("double").alias("_label"))
-    # Every boosting round makes several passes over the rows; spread them over at least two tasks
+    # Every boosting round makes several passes over the rows; spread them over at least one task
     # per core so no pass waits on a few large partitions.
     cores = training.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < 2 * cores:
-        data = data.repartition(2 * cores)
-    return Pipeline(stages=[assembler, gbt]).fit(data)
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
+    # Assemble the feature vectors once and keep them (spilling to disk if memory is short): the
+    # booster's set-up passes (split candidates, metadata, counts) would otherwise each recompute
+    # the feature windows and the repartition.
+    vectors = assembler.transform(data).select("_features", "_label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        booster = gbt.fit(vectors)
+    finally:
+        vectors.unpersist()
+    return PipelineModel(stages=[assembler, booster])
 
 
 def global_forecast(model: PipelineModel, rows: DataFrame) -> DataFrame:

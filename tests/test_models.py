@@ -18,7 +18,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockplan.operators.smoothing import fit_holt_winters, run_smoother
+from stockplan.operators.smoothing import fit_holt_winters, fit_holt_winters_batch, run_smoother
 from stockplan.plans import forecasting, profiling
 from stockplan.plans.run import Run
 
@@ -86,6 +86,40 @@ def test_fitting_lowers_the_error_of_fixed_weights():
     assert 0 <= b <= 1 and 0 <= g <= 1 - a
 
 
+def test_a_batch_fit_equals_separate_fits():
+    rng = np.random.default_rng(5)
+    long = 40 + 0.01 * np.arange(900) + 5 * np.cos(2 * np.pi * np.arange(900) / 7) + rng.normal(0, 2, 900)
+    late = 15 + 3 * np.sin(2 * np.pi * np.arange(260) / 7) + rng.normal(0, 1, 260)
+    late[[3, 100, 101]] = np.nan
+    start = np.array([0, 900 - 260])
+    y = np.full((2, 900), np.nan)
+    y[0], y[1, start[1]:] = long, late
+    weights, x, sse = fit_holt_winters_batch(y, start, 7)
+    for row, series in enumerate((long, late)):
+        (a, b, g), x_alone, sse_alone = fit_holt_winters(series, 7)
+        assert sse[row] == pytest.approx(sse_alone, rel=1e-8)
+        assert weights[row] == pytest.approx([a, b, g])
+        # Padding only renames the initial state: the seasonal ring turns by the padded days.
+        alone = run_smoother(series, a, b, g, x_alone[0], x_alone[1], x_alone[2:])
+        padded = run_smoother(series, *weights[row], x[row, 0], x[row, 1], np.roll(x[row, 2:], -int(start[row])))
+        assert padded[0] == pytest.approx(alone[0]) and padded[2] == pytest.approx(alone[2])
+
+
+def test_series_sharing_a_group_fit_as_if_alone(spark):
+    from stockplan.operators.smoothing import holt_winters_forecast
+
+    cutoff = F.lit("2017-03-02").cast("date")
+    first = [(d, 1, 1, float(12 + (i % 7) + 0.1 * i)) for i, d in enumerate(_dates(60))]
+    second = [(d, 1, 2, float(30 - 2 * (i % 7))) for i, d in enumerate(_dates(60)[25:])]
+    schema = "date date, store bigint, item bigint, sales double"
+    together = holt_winters_forecast(spark.createDataFrame(first + second, schema), cutoff, horizon=7).collect()
+    for rows in (first, second):
+        alone = holt_winters_forecast(spark.createDataFrame(rows, schema), cutoff, horizon=7).collect()
+        item = rows[0][2]
+        got = sorted((r.date, r.forecast) for r in together if r.item == item)
+        assert [f for _, f in got] == pytest.approx([f for _, f in sorted((r.date, r.forecast) for r in alone)])
+
+
 def test_identical_series_get_identical_forecasts(spark):
     from stockplan.operators.smoothing import holt_winters_forecast
 
