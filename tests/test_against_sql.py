@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from stockplan.plans import forecasting, loading, profiling, stocking
+from stockplan.plans import feeds, forecasting, loading, profiling, stocking
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -46,6 +46,9 @@ CASES = {
     "policy_grid_by_config": (stocking.policy_grid_by_config, stocking.POLICY_GRID_BY_CONFIG_SQL),
     "policy_comparison_seasonal_naive": (stocking.policy_comparison_seasonal_naive, stocking.POLICY_COMPARISON_SEASONAL_NAIVE_SQL),
     "service_by_config": (stocking.service_by_config, stocking.SERVICE_BY_CONFIG_SQL),
+    "ingest_feed_files": (feeds.ingest_feed_files, feeds.INGEST_FEED_FILES_SQL),
+    "feed_restatement_changes": (feeds.feed_restatement_changes, feeds.FEED_RESTATEMENT_CHANGES_SQL),
+    "upsert_feed_restatements": (feeds.upsert_feed_restatements, feeds.UPSERT_FEED_RESTATEMENTS_SQL),
 }
 
 
