@@ -8,6 +8,45 @@ from stockplan.plans.run import Run
 from stockplan.sources.reports import model_win_counts as win_counts
 from stockplan.sources.reports import report_scorecards as scorecards
 
+SCORECARDS_CTE = r"""
+docs AS (
+    SELECT run_id, finished_at, trim(document) AS text FROM run_reports
+),
+valid_docs AS (
+    SELECT run_id, finished_at, CAST(text AS JSON) AS doc
+    FROM docs
+    WHERE json_valid(text) AND json_type(CAST(text AS JSON)) = 'OBJECT'
+      AND json_type(CAST(text AS JSON), '$.forecast.models') = 'OBJECT'
+),
+model_scores AS (
+    SELECT d.run_id, d.finished_at, m.key AS model, m.value AS score,
+           TRY_CAST(json_extract(d.doc, '$.forecast.horizon_days') AS INTEGER) AS horizon_days
+    FROM valid_docs d, json_each(d.doc, '$.forecast.models') m
+),
+scorecards AS (
+    SELECT run_id, finished_at, model,
+           CASE WHEN json_type(score, '$.MAE') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(score ->> '$.MAE' AS DOUBLE) END AS mae,
+           CASE WHEN json_type(score, '$.WMAPE_pct') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(score ->> '$.WMAPE_pct' AS DOUBLE) END AS wmape_pct,
+           horizon_days
+    FROM model_scores
+)
+"""
+"""SQL common table expression ``scorecards``: per-model scores of every valid run document."""
+
+REPORT_SCORECARDS_SQL = f"WITH {SCORECARDS_CTE} SELECT * FROM scorecards"
+
+MODEL_WIN_COUNTS_SQL = f"""
+WITH {SCORECARDS_CTE},
+best AS (SELECT run_id, min(wmape_pct) AS best FROM scorecards GROUP BY run_id)
+SELECT model, count(*) AS runs,
+       count(*) FILTER (WHERE wmape_pct IS NOT NULL AND wmape_pct = best) AS wins,
+       avg(wmape_pct) AS avg_wmape_pct, avg(mae) AS avg_mae, min(wmape_pct) AS best_wmape_pct
+FROM scorecards JOIN best USING (run_id)
+GROUP BY model
+"""
+
 
 def report_scorecards(spark: SparkSession, root: str) -> DataFrame:
     """Per-model scores of every readable run document; unreadable documents go to a quarantine table."""

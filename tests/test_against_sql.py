@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from stockplan.plans import feeds, forecasting, loading, profiling, stocking
+from stockplan.plans import feeds, forecasting, history, loading, profiling, stocking
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -49,6 +49,8 @@ CASES = {
     "ingest_feed_files": (feeds.ingest_feed_files, feeds.INGEST_FEED_FILES_SQL),
     "feed_restatement_changes": (feeds.feed_restatement_changes, feeds.FEED_RESTATEMENT_CHANGES_SQL),
     "upsert_feed_restatements": (feeds.upsert_feed_restatements, feeds.UPSERT_FEED_RESTATEMENTS_SQL),
+    "report_scorecards": (history.report_scorecards, history.REPORT_SCORECARDS_SQL),
+    "model_win_counts": (history.model_win_counts, history.MODEL_WIN_COUNTS_SQL),
 }
 
 
