@@ -71,6 +71,18 @@ def test_learned_models_beat_the_seasonal_baseline(spark, seasonal_root):
     hw = forecasting.holt_winters_forecast(spark, seasonal_root)
     assert hw.filter(F.col("status") != "ok").count() == 0
     assert hw.filter(F.col("forecast") < 0).count() == 0
+    # Every holdout row once per model, learned forecasts as stored, ETS only for the cohort.
+    aligned = forecasting.aligned_forecasts(spark, seasonal_root)
+    assert aligned.count() == 4 * 50 * 90
+    filled = {r.model: r.n for r in aligned.groupBy("model").agg(F.count("forecast").alias("n")).collect()}
+    assert filled == {"Naive": 4500, "Seasonal naive": 4500, "ETS": 15 * 90, "Global ML": 4500}
+    stored = aligned.filter(F.col("model") == "Global ML").join(ml.withColumnRenamed("forecast", "ml"), ["store", "item", "date"])
+    assert stored.filter(F.col("forecast") != F.col("ml")).count() == 0 and stored.count() == 4500
+    # 120 days before the cutoff and the 90 holdout days, the forecast only on holdout days.
+    recent = forecasting.forecast_vs_actual(spark, seasonal_root)
+    assert recent.count() == 50 * 210
+    assert recent.filter(F.col("is_holdout") != F.col("forecast").isNotNull()).count() == 0
+    assert recent.filter(F.col("is_holdout")).count() == 4500
 
 
 def test_fitting_lowers_the_error_of_fixed_weights():

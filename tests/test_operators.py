@@ -192,3 +192,35 @@ def test_stock_is_conserved_and_never_negative(spark):
 def test_lead_time_must_be_positive(spark):
     with pytest.raises(ValueError):
         PlanConfig(lead_time_days=0)
+
+
+def test_policy_summary_rounds_half_to_even_against_history(spark):
+    rows = [
+        (1, 1, "historical", 10.0, 100.0), (1, 2, "historical", 20.0, None),
+        (1, 1, "forecast", 4.5, 0.25), (1, 2, "forecast", 6.0, 0.35),
+    ]
+    policies = spark.createDataFrame(rows, "store bigint, item bigint, policy string, safety_stock double, eoq double")
+    got = {r.policy: r for r in policy.policy_summary(policies).collect()}
+    assert (got["historical"].n_series, got["historical"].avg_safety_stock) == (2, 15.0)
+    assert (got["historical"].reduction_pct, got["historical"].avg_eoq) == (0.0, 100.0)
+    # 5.25 rounds to 5.2 (half to even); the reduction uses the unrounded means: 100 (1 - 5.25 / 15).
+    assert (got["forecast"].avg_safety_stock, got["forecast"].reduction_pct, got["forecast"].avg_eoq) == (5.2, 65.0, 0.3)
+    zero = policies.withColumn("safety_stock", F.when(F.col("policy") == "historical", 0.0).otherwise(F.col("safety_stock")))
+    got = {r.policy: r.reduction_pct for r in policy.policy_summary(zero).collect()}
+    assert got == {"historical": 0.0, "forecast": None}
+
+
+def test_holding_cost_and_savings_against_history(spark):
+    on_hand = {
+        ("historical", 1): [10.0, 20.0], ("historical", 2): [30.0, 41.0],
+        ("forecast", 1): [5.0, 15.0], ("forecast", 2): [20.0, 20.0],
+    }
+    rows = [(1, item, pol, D(2017, 10, 1) + dt.timedelta(days=i), v) for (pol, item), vs in on_hand.items() for i, v in enumerate(vs)]
+    ledger_rows = spark.createDataFrame(rows, "store bigint, item bigint, policy string, date date, on_hand double")
+    got = {r.policy: r for r in ledger.cost_comparison(ledger_rows, 8.0, 0.25).collect()}
+    # Mean stock 25.25 over 2 series at 8 x 0.25 a unit-year: 101; the forecast policy: 15 -> 60.
+    assert (got["historical"].annual_holding_cost, got["historical"].savings, got["historical"].savings_pct) == (101.0, 0.0, 0.0)
+    assert (got["forecast"].annual_holding_cost, got["forecast"].savings, got["forecast"].savings_pct) == (60.0, 41.0, 40.6)
+    empty = ledger_rows.withColumn("on_hand", F.when(F.col("policy") == "historical", 0.0).otherwise(F.col("on_hand")))
+    got = {r.policy: r.savings_pct for r in ledger.cost_comparison(empty, 8.0, 0.25).collect()}
+    assert got == {"historical": None, "forecast": None}
