@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.operators.panel import regularize_daily
-from stockplan.settings import PlanConfig, config_table, load_config
+from stockplan.settings import PlanConfig, checked_config_table, load_config
 from stockplan.sources.sales import latest_loads, split_known, typed_sales
 from stockplan.sources.tables import read_table, table_path
 from stockplan.workspace import table_dir
@@ -75,9 +75,10 @@ class Run:
     def config(self) -> PlanConfig:
         return load_config(self.table("plan_configs"), self.config_id)
 
-    @property
+    @cached_property
     def configs(self) -> DataFrame:
-        return config_table(self.table("plan_configs"))
+        """Every parameter set, checked to be small enough to broadcast."""
+        return checked_config_table(self.table("plan_configs"))
 
     @property
     def horizon(self) -> int:

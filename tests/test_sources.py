@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -138,3 +141,12 @@ def test_csv_sales_bind_columns_by_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("item,sales,date,store\n10,5,2017-01-01,1\n11,7,2017-01-02,2\n")
     rows = sorted(read_sales_csv(spark, str(tmp_path / "a.csv")).collect())
     assert [tuple(r) for r in rows] == [(D(2017, 1, 1), 1, 10, 5), (D(2017, 1, 2), 2, 11, 7)]
+
+
+def test_parameter_table_must_be_small_enough_to_broadcast(spark, data_root):
+    from stockplan.settings import checked_config_table
+
+    configs = spark.read.parquet(os.path.join(data_root, "sf0.01", "plan_configs.parquet"))
+    assert checked_config_table(configs).count() == configs.count()
+    with pytest.raises(ValueError, match="more than 3 rows"):
+        checked_config_table(configs, max_rows=3)
