@@ -95,9 +95,10 @@ def policy_summary(policies: DataFrame, baseline: str = "historical") -> DataFra
     )
 
 
-def pareto_curve(stats: DataFrame, unit_cost: float = 8.0, buckets: int = 64) -> DataFrame:
+def pareto_curve(stats: DataFrame, unit_cost: float = 8.0, buckets: int = 64, with_total: bool = False) -> DataFrame:
     """Series ranked by annual value (mu * 365 * unit cost, ties by store then item) with the
-    cumulative share of the total value, in percent.
+    cumulative share of the total value, in percent; ``with_total`` adds ``n_series``, the number of
+    ranked series, on every row.
 
     Ranks and running sums are computed without one global window: rows are range-partitioned by
     value into ``buckets`` ordered slices, each slice ranks its own rows, and each slice's offset is
@@ -132,21 +133,29 @@ def pareto_curve(stats: DataFrame, unit_cost: float = 8.0, buckets: int = 64) ->
     cum = F.when(F.col("rank") == F.col("_n_total"), F.when(F.col("_v_total") != 0, F.lit(100.0))).otherwise(
         F.least(F.lit(100.0), F.lit(100.0) * safe_ratio(F.col("_cum"), F.col("_v_total")))
     )
-    return out.select(*KEYS, "annual_value", "rank", cum.alias("cum_pct"))
+    extra = [F.col("_n_total").alias("n_series")] if with_total else []
+    return out.select(*KEYS, "annual_value", "rank", cum.alias("cum_pct"), *extra)
 
 
 def top_share(pareto: DataFrame, fraction: float = 0.2, strict: bool = False) -> DataFrame:
     """Cumulative value share of the top ``fraction`` of series.
 
     By default the cut is at one-based rank floor(n * fraction) + 1 (capped at n), which covers 101 of
-    500 series; ``strict`` cuts at floor(n * fraction) for exactly that fraction.
+    500 series; ``strict`` cuts at floor(n * fraction) for exactly that fraction. A curve made with
+    ``pareto_curve(..., with_total=True)`` carries n on every row, so the cut row is found in one
+    pass; otherwise n is counted first.
     """
-    n = pareto.agg(F.count(F.lit(1))).scalar()
 
     def top_rank(count: Column) -> Column:
         cut = F.floor(count * F.lit(fraction)) + (0 if strict else 1)
         return F.least(F.greatest(cut, F.lit(1)), count).cast("bigint")
 
+    if "n_series" in pareto.columns:
+        n = F.col("n_series")
+        return pareto.filter(F.col("rank") == top_rank(n)).select(
+            n.cast("bigint").alias("n_series"), top_rank(n).alias("top_rank"), round_even("cum_pct", 1).alias("share_pct")
+        )
+    n = pareto.agg(F.count(F.lit(1))).scalar()
     share = pareto.filter(F.col("rank") == top_rank(n)).agg(F.max(round_even("cum_pct", 1))).scalar()
     return (
         pareto.agg(F.count(F.lit(1)).alias("n_series"))

@@ -102,7 +102,7 @@ def pareto_curve(spark: SparkSession, root: str) -> DataFrame:
 def top_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of annual sales value held by the top fifth of series."""
     run = Run(spark, root)
-    return pol.top_share(pol.pareto_curve(_history_stats(run), run.config.unit_cost), 0.2)
+    return pol.top_share(pol.pareto_curve(_history_stats(run), run.config.unit_cost, with_total=True), 0.2)
 
 
 def policy_grid_by_config(spark: SparkSession, root: str) -> DataFrame:

@@ -88,6 +88,10 @@ def test_pareto_curve_and_top_share(spark):
     assert [round(r.cum_pct, 6) for r in curve.orderBy("rank").collect()] == [50.0, 70.0, 85.0, 95.0, 100.0]
     assert policy.top_share(curve).collect()[0].share_pct == 70.0
     assert policy.top_share(curve, strict=True).collect()[0].share_pct == 50.0
+    counted = policy.pareto_curve(stats, unit_cost=8.0, buckets=3, with_total=True)
+    assert {r.n_series for r in counted.collect()} == {5}
+    assert [tuple(r) for r in policy.top_share(counted).collect()] == [(5, 2, 70.0)]
+    assert [tuple(r) for r in policy.top_share(counted, strict=True).collect()] == [(5, 1, 50.0)]
 
 
 def test_naive_skips_trailing_nulls(spark):
