@@ -4,15 +4,18 @@ A suffix array over every word would be many times the corpus. This one is spars
 that start where the hash of a few words is the lowest for some way around (minimisers). Such places depend
 on the text alone, so equal passages keep equal suffixes, the first of them within the first WINDOW words.
 Suffixes whose first KEY_WORDS words occur once are dropped. The others are sorted, each is compared with the
-next, and the match is followed to the left and to the right.
+next, and the match is followed to the left and to the right. They are sorted by what follows and again by
+what comes before, as the longest match on one side need not be the longest on both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,7 +147,6 @@ def repeated_passages(rows: DataFrame, key: str, text: str) -> DataFrame:
     repeated = found.groupBy("suffix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("suffix")
     places = found.join(repeated, "suffix").groupBy("key").agg(F.collect_list(F.struct("at", "suffix")).alias("places"))
     texts = rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    order = ["suffix", "after", "before", "key", "at"]
     contexts = with_context(texts.join(places, "key").select("key", "text", "places")).checkpoint()
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,21 +156,25 @@ def repeated_passages(rows: DataFrame, key: str, text: str) -> DataFrame:
             ordered = last + list(zip(*(c.to_pylist() for c in batch.columns), strict=True))
             first, last = first or ordered[:1], ordered[-1:]
             yield matches(compare_neighbours(ordered), [])
-        yield matches([], first + last)
-
-    ends = f"array<struct<suffix:long,key:long,at:int,after:binary,before:binary>>"
-    compared = (
-        contexts.select("suffix", "key", "at", "after", "before").repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(neighbours, f"{MATCH}, ends {ends}").checkpoint()
-    )
-    borders = sorted((tuple(r) for row in compared.where("ends is not null").select("ends").collect() for r in row["ends"]), key=lambda r: (r[0], bytes(r[3]), bytes(r[4]), r[1], r[2]))
-    across = compare_neighbours([(s, k, at, bytes(a), bytes(b)) for s, k, at, a, b in borders])  # two rows a task
-    spans = compared.where("ends is null").drop("ends").union(rows.sparkSession.createDataFrame(across, MATCH)).distinct()
+        if last:
+            yield matches([], first + last)
+
+    ends = "array<struct<suffix:long,key:long,at:int,after:binary,before:binary>>"
+    spans = []
+    for order in (["suffix", "after", "before", "key", "at"], ["suffix", "before", "after", "key", "at"]):
+        compared = (
+            contexts.select("suffix", "key", "at", "after", "before").repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(neighbours, f"{MATCH}, part int, ends {ends}").checkpoint()
+        )
+        borders = compared.where("ends is not null").orderBy("part").select("ends").collect()  # two suffixes a task
+        across = compare_neighbours([(r[0], r[1], r[2], bytes(r[3]), bytes(r[4])) for row in borders for r in row["ends"]])
+        spans += [compared.where("ends is null").select("key", "first", "last", "other"), rows.sparkSession.createDataFrame(across, MATCH)]
 
     by_place = Window.partitionBy("key").orderBy("first", "last")
     reach = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("new", F.coalesce((F.col("first") > reach + 1).cast("int"), F.lit(1)))
+        reduce(DataFrame.union, spans).distinct()
+        .withColumn("new", F.coalesce((F.col("first") > reach + 1).cast("int"), F.lit(1)))
         .withColumn("passage", F.sum("new").over(by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy("key", "passage").agg(F.min("first").alias("first_word"), F.max("last").alias("last_word"), F.min("other").alias("other_key"))
         .select(F.col("key").alias(key), "first_word", "last_word", "other_key")
@@ -185,7 +191,8 @@ def matches(found: list[tuple], ends: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*found, strict=True)) if found else [[]] * 4
     arrays = [pa.array(c, k) for c, k in zip(columns, [pa.int64(), pa.int32(), pa.int32(), pa.int64()], strict=True)]
     given = [[dict(zip(names, e, strict=True)) for e in ends]] if ends else [None] * len(found)
-    return pa.RecordBatch.from_arrays([*arrays, pa.array(given, end)], ["key", "first", "last", "other", "ends"])
+    part = pa.array([TaskContext.get().partitionId()] * len(found), pa.int32())
+    return pa.RecordBatch.from_arrays([*arrays, part, pa.array(given, end)], ["key", "first", "last", "other", "part", "ends"])
 
 
 def find_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

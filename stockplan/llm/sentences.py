@@ -1,7 +1,8 @@
 """Remove runs of sentences that repeat across documents.
 
-Every run of RUN consecutive sentences is hashed, and runs meet on their hash over the whole corpus. The
-first place of a run, by document and position, keeps it; everywhere else its sentences go.
+Every run of consecutive sentences is hashed, and runs meet on their hash over the whole corpus. The first
+place of a run, by document and position, keeps it; everywhere else its sentences go. A run has two
+sentences, or more where they are short.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from stockplan.sources.tables import read_table
 from stockplan.workspace import shared_dir
 
-RUN = 2
+RUNS = (2, 4, 8)
 LEAST_CHARS = 60
-"""Shorter runs are stock phrases that documents share by chance."""
+"""Length a run must have; shorter ones are stock phrases that documents share by chance."""
 
 SENTENCE_END = r"(?<=[.!?])[\s]+|\n+"
 
@@ -25,18 +26,18 @@ def sentences(text: str) -> Column:
 
 
 def sentence_runs(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, at, run): the hash of every run of RUN sentences and the number of its first sentence."""
-    split = rows.select(F.col(key).alias("key"), sentences(text).alias("s"))
-    hashed = split.select(
+    """(key, at, n, run): from every sentence on, the shortest run of RUNS that is long enough, hashed."""
+    hashed = rows.select(F.col(key).alias("key"), sentences(text).alias("s")).select(
         "key", F.transform("s", lambda s: F.xxhash64(s)).alias("h"), F.transform("s", F.length).alias("n")
     )
 
-    def joined(i: Column) -> Column:
-        long_enough = sum((F.get("n", i + k) for k in range(RUN)), F.lit(0)) >= LEAST_CHARS
-        return F.when(long_enough, F.xxhash64(*[F.get("h", i + k) for k in range(RUN)]))
+    def run(at: Column, n: int) -> Column:
+        chars = sum((F.get("n", at + k) for k in range(n)), F.lit(0))  # null beyond the last sentence
+        return F.when(chars >= LEAST_CHARS, F.struct(F.lit(n).alias("n"), F.xxhash64(*[F.get("h", at + k) for k in range(n)]).alias("run")))
 
-    starts = F.when(F.size("h") >= RUN, F.sequence(F.lit(0), F.size("h") - RUN)).otherwise(F.array().cast("array<int>"))
-    return hashed.select("key", F.posexplode(F.transform(starts, joined)).alias("at", "run")).where("run is not null")
+    starts = F.when(F.size("h") >= RUNS[0], F.sequence(F.lit(0), F.size("h") - RUNS[0])).otherwise(F.array().cast("array<int>"))
+    runs = F.transform(starts, lambda at: F.coalesce(*[run(at, n) for n in RUNS]))
+    return hashed.select("key", F.posexplode(runs).alias("at", "found")).where("found is not null").select("key", "at", "found.*")
 
 
 def repeated_sentences(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -46,13 +47,12 @@ def repeated_sentences(rows: DataFrame, key: str, text: str) -> DataFrame:
     """
     runs = sentence_runs(rows, key, text).checkpoint()
     place = F.struct("key", "at")
-    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
     again = runs.join(firsts, "run").where(place != F.col("first"))
-    covered = again.groupBy("key").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence(F.col("at"), F.col("at") + RUN - 1))))).alias("sentences"),
+    return again.groupBy("key").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence(F.col("at"), F.col("at") + F.col("n") - 1))))).alias("sentences"),
         F.array_sort(F.collect_set("first.key")).alias("first_keys"),
     )
-    return covered
 
 
 def without_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
