@@ -144,7 +144,7 @@ def repeated_passages(rows: DataFrame, key: str, text: str) -> DataFrame:
     context and key, so its suffixes spread over many tasks.
     """
     found = suffixes(rows, key, text).checkpoint()
-    repeated = found.groupBy("suffix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("suffix")
+    repeated = found.groupBy("suffix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("suffix").checkpoint()
     places = found.join(repeated, "suffix").groupBy("key").agg(F.collect_list(F.struct("at", "suffix")).alias("places"))
     texts = rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     contexts = with_context(texts.join(places, "key").select("key", "text", "places")).checkpoint()

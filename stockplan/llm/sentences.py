@@ -47,7 +47,7 @@ def repeated_sentences(rows: DataFrame, key: str, text: str) -> DataFrame:
     """
     runs = sentence_runs(rows, key, text).checkpoint()
     place = F.struct("key", "at")
-    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
+    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places").checkpoint()
     again = runs.join(firsts, "run").where(place != F.col("first"))
     return again.groupBy("key").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence(F.col("at"), F.col("at") + F.col("n") - 1))))).alias("sentences"),
