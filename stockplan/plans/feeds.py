@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.operators.restatements import feed_winners, merge_restatements, restatement_changes
 from stockplan.plans.loading import PANEL_CTE
 from stockplan.plans.run import Run
+from stockplan.streaming.common import publish, read_published
 from stockplan.sources.feed import ingest_feed_lines
 
 MERGED_COLUMNS = ("date", "store", "item", "sales", "source")
@@ -116,37 +116,22 @@ def feed_restatement_changes(spark: SparkSession, root: str) -> DataFrame:
     return restatement_changes(run.panel, _winners(run))
 
 
-def merged_panel_table(run: Run) -> str:
-    """Path of the run's merged panel table (date, store, item, sales, source; partitioned by month)."""
-    return run.folder("panel_merged")
-
-
-def _ensure_merged_table(run: Run) -> str:
-    path = merged_panel_table(run)
-    try:
-        run.spark.read.text(f"{path}/_SUCCESS").limit(1).count()
-    except AnalysisException:
-        base = run.panel.select("date", "store", "item", "sales", F.lit("load").alias("source"))
-        base.withColumn("month", F.trunc("date", "month")).write.mode("overwrite").partitionBy("month").parquet(path)
-    return path
-
-
 def upsert_feed_restatements(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the parsed feed into the run's panel table by key and return the whole merged panel.
+    """Merge the parsed feed into the clean panel by key and return the whole merged panel.
 
-    Only the months the feed touches are read and rewritten. Repeating the merge with the same files
-    leaves the table unchanged.
+    The feed value of every key is kept in a table of its own, and each merge applies them all to the
+    panel as it is now. Later loads therefore show, earlier feeds go on to count as feeds, and
+    repeating a merge changes nothing. Of several files for a key, the last by name wins.
     """
     run = Run(spark, root)
-    path = _ensure_merged_table(run)
-    winners = _winners(run)
-    months = winners.select(F.trunc("date", "month").alias("month")).distinct()
-    current = spark.read.parquet(path).join(months, "month", "left_semi")
-    merged = merge_restatements(current, winners).withColumn("month", F.trunc("date", "month"))
+    path = run.folder("feed_values")
+    winners = _winners(run).withColumn("_new", F.lit(1))
+    kept = read_published(spark, path, "month")
+    if kept is not None:
+        winners = winners.unionByName(kept.drop("month").withColumn("_new", F.lit(0)))
+    latest = winners.groupBy("store", "item", "date").agg(F.max(F.struct("file_name", "_new", "sales")).alias("w"))
     staging = run.folder("staging", f"merge-{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month").parquet(path)
-    )
-    return spark.read.parquet(path).select(*MERGED_COLUMNS)
+    latest.select("store", "item", "date", "w.sales", "w.file_name", F.trunc("date", "month").alias("month")).write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    publish(staged, path, "month")
+    return merge_restatements(run.panel, staged).select(*MERGED_COLUMNS)

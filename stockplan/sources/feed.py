@@ -18,9 +18,14 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$|^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 _BOM = "\ufeff"
 
 
+def _strip(text: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def _header_names(header: Column) -> Column:
     cleaned = F.regexp_replace(header, "^" + _BOM, "")
-    return F.transform(F.split(cleaned, ","), lambda n: F.lower(F.trim(n)))
+    return F.transform(F.split(cleaned, ","), lambda n: F.lower(_strip(n)))
 
 
 def bind_lines(lines: DataFrame) -> DataFrame:
@@ -46,13 +51,13 @@ def parse_bound(bound: DataFrame) -> DataFrame:
     Lines empty after trimming are dropped. A valid line has exactly four comma-separated fields;
     after trimming, date is YYYY-MM-DD or YYYY/MM/DD, and store, item and sales are integers.
     """
-    rows = bound.filter(F.trim(F.col("line")) != "")
+    rows = bound.filter(_strip(F.col("line")) != "")
     fields = F.split(F.col("line"), ",", -1)
     n = F.size(fields)
 
     def field(name: str) -> Column:
         pos = F.col(f"pos_{name}")
-        return F.when(pos > 0, F.trim(F.try_element_at(fields, pos)))
+        return F.when(pos > 0, _strip(F.try_element_at(fields, pos)))
 
     date_text = field("date")
     store_text, item_text, sales_text = field("store"), field("item"), field("sales")

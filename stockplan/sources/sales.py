@@ -122,9 +122,10 @@ def read_sales_csv(spark, path: str, date_format: str = "yyyy-MM-dd") -> DataFra
     """Read headed CSV sales files (date, store, item, sales in any column order) as panel rows.
 
     Columns are bound by header name, never by position, and every value is parsed strictly: a
-    malformed value fails the read instead of turning into null.
+    malformed value fails the read instead of turning into null. Files whose headers differ from
+    each other fail too; read each group of files with one header by itself.
     """
-    raw = spark.read.option("header", True).option("mode", "FAILFAST").option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
     names = {c.strip().lower().lstrip("\ufeff"): c for c in raw.columns}
     missing = [n for n in ("date", "store", "item", "sales") if n not in names]
     if missing:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.sources.tables import table_path
@@ -36,40 +39,49 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def has_partitions(spark: SparkSession, path: str) -> bool:
-    """Whether a table that only receives partition replacements holds any partition yet.
+def month_of(date: str = "date"):
+    return F.trunc(F.col(date), "month")
 
-    Each replacement moves whole partitions into place, so a readable table is a consistent one.
-    """
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
 
+def publish(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions of ``column`` that ``df`` has in the table at ``path``; the rest stay.
 
-def month_of(date: str = "date"):
-    return F.trunc(F.col(date), "month")
+    The rows go to a new folder, and one small file, written last, names the partitions it replaces.
+    A write that is stopped at any point therefore changes nothing that readers see.
+    """
+    spark = df.sparkSession
+    newest = _published(spark, path)
+    last = newest.agg(F.max("version")).first()[0] if newest is not None else None
+    version = f"v{int(last[1:10]) + 1 if last else 0:09d}-{uuid.uuid4().hex}"
+    df.write.partitionBy(column).parquet(f"{path}/data/version={version}")
+    values = df.select(F.col(column).cast("string").alias("value")).distinct()
+    values.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/published")
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Overwrite only the partitions of ``column`` present in ``df`` at ``path``; the rest stay in place."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def _published(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{path}/published")
+    except AnalysisException:
+        return None
 
 
-def replace_months(df: DataFrame, path: str) -> None:
-    """Overwrite only the month partitions present in ``df`` (which carries ``month``) at ``path``."""
-    replace_partitions(df, path, "month")
+def read_published(spark: SparkSession, path: str, column: str) -> DataFrame | None:
+    """The table at ``path`` as last published by ``column``; None if nothing was."""
+    published = _published(spark, path)
+    newest = defaultdict(list)
+    if published is not None:
+        for value, version in published.groupBy("value").agg(F.max("version")).collect():  # a row a partition
+            newest[version].append(value)
+    if not newest:
+        return None
+    current = [(F.col("version") == v) & F.col(column).cast("string").isin(values) for v, values in newest.items()]
+    return spark.read.parquet(f"{path}/data").where(reduce(Column.__or__, current)).drop("version")
 
 
-def run_until_caught_up(stream_writer, timeout_seconds: float | None = None) -> None:
+def run_until_caught_up(stream_writer) -> None:
     """Process everything available now, in as many micro-batches as the source allows, then stop."""
     query = stream_writer.trigger(availableNow=True).start()
-    if timeout_seconds is None:
-        query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_seconds)
-        query.stop()
+    query.awaitTermination()
     exc = query.exception()
     if exc is not None:
         raise exc

@@ -3,7 +3,7 @@
 The panel state is upserted as in ``panel_upsert``; after each batch the totals of every day in the
 rewritten months are recomputed from the merged panel rows and replace those months of the totals
 table. Corrections therefore replace earlier values instead of adding to them, and late rows are
-applied whenever they arrive.
+applied whenever they arrive. Every loaded row counts, also those of unknown stores and items.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.plans.run import Run
-from stockplan.streaming.common import replace_months
+from stockplan.streaming.common import publish, read_published
 from stockplan.streaming.panel_upsert import panel_stream_job
 
 
@@ -28,7 +28,7 @@ def streaming_daily_totals(spark: SparkSession, root: str, max_files: int | None
     totals_path = Run(spark, root).folder("streams", "daily_totals", "totals")
 
     def update(rewritten: DataFrame, batch_id: int) -> None:
-        replace_months(day_totals(rewritten), totals_path)
+        publish(day_totals(rewritten), totals_path, "month")
 
-    panel_stream_job(spark, root, "daily_totals", after_batch=update, max_files=max_files)
-    return spark.read.parquet(totals_path).select("date", "units", "series")
+    panel_stream_job(spark, root, "daily_totals", after_batch=update, max_files=max_files, known_only=False)
+    return read_published(spark, totals_path, "month").select("date", "units", "series")

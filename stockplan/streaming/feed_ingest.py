@@ -20,7 +20,7 @@ from stockplan import KEYS
 from stockplan.operators.restatements import feed_winners, merge_restatements
 from stockplan.plans.run import Run
 from stockplan.sources.feed import ingest_feed_lines
-from stockplan.streaming.common import exists, has_partitions, month_of, replace_partitions, run_until_caught_up, stream_table
+from stockplan.streaming.common import publish, read_published, run_until_caught_up, stream_table
 
 BUCKETS = 64
 OUTPUT_COLUMNS = ("date", "store", "item", "sales", "source")
@@ -45,53 +45,23 @@ def _real(df: DataFrame, key: str) -> DataFrame:
 
 
 def streaming_feed_ingest(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Stream the feed lines into the run's merged panel table; return the panel after the merge."""
+    """Stream the feed lines into the run's table of feed rows; return the current panel merged with them."""
     run = Run(spark, root)
     base = run.folder("streams", "feed_ingest")
     lines_path, rows_path, bad_path = f"{base}/lines", f"{base}/feed_rows", f"{base}/quarantine"
-    loaded_path, panel_path = f"{base}/loaded_panel", f"{base}/panel"
     stores, products = run.table("stores"), run.table("products")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not exists(spark, loaded_path):
-            loaded = run.panel.select("date", *KEYS, "sales").withColumn("month", month_of())
-            loaded.write.mode("overwrite").partitionBy("month").parquet(loaded_path)
-        if not exists(spark, panel_path):
-            start = spark.read.parquet(loaded_path).withColumn("source", F.lit("load"))
-            start.write.mode("overwrite").partitionBy("month").parquet(panel_path)
-
         arrived = batch.select("file_name", "line_no", "line", file_bucket(F.col("file_name")).alias("bucket"))
-        arrived.write.mode("overwrite").parquet(f"{lines_path}/batch={batch_id}")
-        # Buckets and months touched by one batch are lists bounded by BUCKETS and by the calendar.
+        arrived.write.mode("overwrite").partitionBy("bucket").parquet(f"{lines_path}/batch={batch_id}")
+        # The buckets one batch touches are a list bounded by BUCKETS.
         buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
         if not buckets:
             return
-        old_months = []
-        if has_partitions(spark, rows_path):
-            old = _real(spark.read.parquet(rows_path).filter(F.col("bucket").isin(buckets)), "file_name")
-            old_months = [r[0] for r in old.select(month_of().alias("m")).distinct().collect()]
-
         lines = spark.read.parquet(lines_path).filter(F.col("bucket").isin(buckets)).drop("batch", "bucket").dropDuplicates(["file_name", "line_no"])
-        rows, bad = ingest_feed_lines(lines)
-        rows = rows.withColumn("bucket", file_bucket(F.col("file_name")))
-        bad = bad.withColumn("bucket", file_bucket(F.col("file_name")))
-        rows.write.mode("overwrite").parquet(f"{base}/staging/rows")
-        bad.write.mode("overwrite").parquet(f"{base}/staging/quarantine")
-        staged_rows = spark.read.parquet(f"{base}/staging/rows")
-        replace_partitions(_with_markers(spark, staged_rows, "bucket", buckets), rows_path, "bucket")
-        replace_partitions(_with_markers(spark, spark.read.parquet(f"{base}/staging/quarantine"), "bucket", buckets), bad_path, "bucket")
-
-        new_months = [r[0] for r in staged_rows.select(month_of().alias("m")).distinct().collect()]
-        months = sorted(set(old_months) | set(new_months))
-        if not months:
-            return
-        all_rows = _real(spark.read.parquet(rows_path), "file_name").filter(month_of().isin(months))
-        winners = feed_winners(all_rows, stores, products)
-        loaded = spark.read.parquet(loaded_path).filter(F.col("month").isin(months))
-        merged = merge_restatements(loaded, winners).withColumn("month", month_of())
-        merged.write.mode("overwrite").parquet(f"{base}/staging/panel")
-        staged = spark.read.parquet(f"{base}/staging/panel")
-        replace_partitions(_with_markers(spark, staged, "month", months), panel_path, "month")
+        for parsed, path, name in zip(ingest_feed_lines(lines), (rows_path, bad_path), ("rows", "quarantine"), strict=True):
+            parsed.withColumn("bucket", file_bucket(F.col("file_name"))).write.mode("overwrite").parquet(f"{base}/staging/{name}")
+            publish(_with_markers(spark, spark.read.parquet(f"{base}/staging/{name}"), "bucket", buckets), path, "bucket")
 
     writer = (
         stream_table(spark, root, "sales_feed_lines", max_files)
@@ -99,10 +69,13 @@ def streaming_feed_ingest(spark: SparkSession, root: str, max_files: int | None
         .option("checkpointLocation", f"{base}/checkpoint")
     )
     run_until_caught_up(writer)
-    return _real(spark.read.parquet(panel_path), "store").select(*OUTPUT_COLUMNS)
+    rows = read_published(spark, rows_path, "bucket")
+    if rows is None:
+        return run.panel.select("date", *KEYS, "sales", F.lit("load").alias("source")).select(*OUTPUT_COLUMNS)
+    return merge_restatements(run.panel, feed_winners(_real(rows, "file_name"), stores, products)).select(*OUTPUT_COLUMNS)
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines the streaming feed job rejected: file_name, line_no, line and reason."""
     path = Run(spark, root).folder("streams", "feed_ingest", "quarantine")
-    return _real(spark.read.parquet(path), "file_name").select("file_name", "line_no", "line", "reason")
+    return _real(read_published(spark, path, "bucket"), "file_name").select("file_name", "line_no", "line", "reason")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockplan import KEYS
 from stockplan.plans.run import Run
 from stockplan.sources.sales import PANEL_COLUMNS, split_known
-from stockplan.streaming.common import has_partitions, month_of, replace_months, run_until_caught_up, stream_table
+from stockplan.streaming.common import month_of, publish, read_published, run_until_caught_up, stream_table
 
 STATE_COLUMNS = (*PANEL_COLUMNS, "batch", "month")
 
@@ -72,9 +72,11 @@ def upsert_batch(
     panel_path: str,
     quarantine_path: str,
     staging_path: str,
+    known_only: bool = True,
 ) -> DataFrame | None:
     """Apply one micro-batch to the panel table; returns the rewritten months (read back), or None."""
-    good, bad = split_known(_batch_rows(batch), stores, products)
+    rows = _batch_rows(batch)
+    good, bad = split_known(rows, stores, products) if known_only else (rows, rows.limit(0))
     bad.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
     reduced = reduce_batch(good).persist()
     # The months a batch touches: a list bounded by the calendar, used to prune the panel's partitions.
@@ -82,15 +84,16 @@ def upsert_batch(
     if not months:
         reduced.unpersist()
         return None
-    if has_partitions(spark, panel_path):
-        current = spark.read.parquet(panel_path).filter(F.col("month").isin(months))
+    current = read_published(spark, panel_path, "month")
+    if current is not None:
+        current = current.filter(F.col("month").isin(months))
     else:
         current = spark.createDataFrame([], "date date, store bigint, item bigint, sales bigint, ingested_at timestamp_ntz, loads bigint, batch bigint, month date")
     merged = merge_into(current, reduced, batch_id)
     merged.write.mode("overwrite").parquet(staging_path)
     reduced.unpersist()
     staged = spark.read.parquet(staging_path)
-    replace_months(staged, panel_path)
+    publish(staged, panel_path, "month")
     return spark.read.parquet(staging_path)
 
 
@@ -100,9 +103,12 @@ def panel_stream_job(
     name: str,
     after_batch: Callable[[DataFrame, int], None] | None = None,
     max_files: int | None = None,
-    timeout_seconds: float | None = None,
+    known_only: bool = True,
 ) -> str:
-    """Run the panel upsert stream over ``root``'s sales loads until it has caught up; returns the panel path."""
+    """Run the panel upsert stream over ``root``'s sales loads until it has caught up; returns the panel path.
+
+    With ``known_only``, rows of unknown stores and items go to the quarantine instead of the panel.
+    """
     run = Run(spark, root)
     base = run.folder("streams", name)
     panel_path = f"{base}/panel"
@@ -110,7 +116,7 @@ def panel_stream_job(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rewritten = upsert_batch(
-            spark, batch, batch_id, stores, products, panel_path, f"{base}/quarantine", f"{base}/staging/panel"
+            spark, batch, batch_id, stores, products, panel_path, f"{base}/quarantine", f"{base}/staging/panel", known_only
         )
         if rewritten is not None and after_batch is not None:
             after_batch(rewritten, batch_id)
@@ -120,11 +126,11 @@ def panel_stream_job(
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{base}/checkpoint")
     )
-    run_until_caught_up(writer, timeout_seconds)
+    run_until_caught_up(writer)
     return panel_path
 
 
 def streaming_panel_upsert(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Keep the clean panel current from sales loads read as a stream; return the panel table."""
     path = panel_stream_job(spark, root, "panel_upsert", max_files=max_files)
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    return read_published(spark, path, "month").select(*PANEL_COLUMNS)

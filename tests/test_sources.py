@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockplan.operators.restatements import feed_winners, merge_restatements, restatement_changes
 from stockplan.sources.feed import ingest_feed_lines
-from stockplan.sources.reports import report_scorecards
+from stockplan.sources.reports import parse_documents, report_scorecards
 from stockplan.sources.sales import build_panel
 
 D = dt.date
@@ -150,3 +150,17 @@ def test_parameter_table_must_be_small_enough_to_broadcast(spark, data_root):
     assert checked_config_table(configs).count() == configs.count()
     with pytest.raises(ValueError, match="more than 3 rows"):
         checked_config_table(configs, max_rows=3)
+
+
+def test_only_one_json_object_is_a_document(spark):
+    good = '{"forecast": {"models": {}}}'
+    texts = [good, f" {good}\n", f"{good} tail", f"{good}, {good}", f"{good} {good}", good[:-1], "[]"]
+    rows = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "run_id long, finished_at timestamp, document string")
+    valid = parse_documents(rows).where("reason is null").select("run_id").collect()
+    assert sorted(r[0] for r in valid) == [0, 1]
+
+
+def test_feed_lines_may_end_in_carriage_returns(spark):
+    lines = [("f", 1, "date,store,item,sales\r"), ("f", 2, "2017-12-18,1,2,\t5\r"), ("f", 3, "\r")]
+    rows, bad = ingest_feed_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    assert [r["sales"] for r in rows.collect()] == [5] and bad.count() == 0

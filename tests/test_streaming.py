@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockplan.plans import feeds, loading
 from stockplan.sources.feed import ingest_feed_lines
+from stockplan.streaming.common import publish, read_published
 from stockplan.streaming import daily_totals, feed_ingest, panel_upsert
 
 
@@ -58,9 +59,9 @@ def test_replaying_a_batch_changes_nothing(spark, staged):
     batch = sales.limit(500)
     args = (stores, products, f"{base}/panel", f"{base}/q", f"{base}/staging")
     panel_upsert.upsert_batch(spark, batch, 0, *args)
-    first = spark.read.parquet(f"{base}/panel").collect()
+    first = read_published(spark, f"{base}/panel", "month").collect()
     panel_upsert.upsert_batch(spark, batch, 0, *args)
-    assert sorted(spark.read.parquet(f"{base}/panel").collect()) == sorted(first)
+    assert sorted(read_published(spark, f"{base}/panel", "month").collect()) == sorted(first)
 
 
 def test_feed_stream_equals_the_batch_merge(spark, staged):
@@ -76,3 +77,14 @@ def test_feed_stream_equals_the_batch_merge(spark, staged):
     _, bad = ingest_feed_lines(spark.read.parquet(path))
     got = feed_ingest.feed_quarantine(spark, root)
     assert got.exceptAll(bad).count() == 0 and bad.exceptAll(got).count() == 0
+
+
+def test_a_write_stopped_before_publishing_changes_nothing(spark, tmp_path):
+    path, rows = str(tmp_path / "table"), [(1, "a"), (1, "b"), (2, "c")]
+    assert read_published(spark, path, "part") is None
+    publish(spark.createDataFrame(rows, "part int, x string"), path, "part")
+    # The rows of a write that was stopped before it named its partitions.
+    spark.createDataFrame([(1, "lost")], "part int, x string").write.partitionBy("part").parquet(f"{path}/data/version=v000000001-stopped")
+    assert sorted(read_published(spark, path, "part").select("part", "x").collect()) == rows
+    publish(spark.createDataFrame([(1, "d")], "part int, x string"), path, "part")
+    assert sorted(read_published(spark, path, "part").select("part", "x").collect()) == [(1, "d"), (2, "c")]
