@@ -10,6 +10,7 @@ what comes before, as the longest match on one side need not be the longest on b
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockplan.sources.tables import read_table
-from stockplan.workspace import shared_dir
+from stockplan.workspace import shared_dir, table_dir
 
 LEAST_WORDS = 50
 GRAM = 8
@@ -147,7 +148,9 @@ def repeated_passages(rows: DataFrame, key: str, text: str) -> DataFrame:
     repeated = found.groupBy("suffix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("suffix").checkpoint()
     places = found.join(repeated, "suffix").groupBy("key").agg(F.collect_list(F.struct("at", "suffix")).alias("places"))
     texts = rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    contexts = with_context(texts.join(places, "key").select("key", "text", "places")).checkpoint()
+    stored = table_dir(rows.sparkSession, "passages", uuid.uuid4().hex)  # contexts of one text overlap and compress well
+    with_context(texts.join(places, "key").select("key", "text", "places")).write.option("compression", "zstd").parquet(stored)
+    contexts = rows.sparkSession.read.parquet(stored)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: list[tuple] = []
