@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockplan.operators.panel import regularize_daily
 from stockplan.settings import PlanConfig, checked_config_table, load_config
 from stockplan.sources.sales import latest_loads, split_known, typed_sales
-from stockplan.sources.tables import read_table, table_path
+from stockplan.sources.tables import read_table
 from stockplan.workspace import table_dir
 
 
@@ -47,13 +47,14 @@ class Run:
 
     @cached_property
     def input_signature(self) -> str:
-        """Changes when the local sales table is rewritten (size and modification time), so stored
-        learned results are refitted on new data."""
-        path = table_path(self.root, "sales_daily")
-        if "://" in path or not os.path.exists(path):
-            return "any"
-        st = os.stat(path)
-        return hashlib.sha1(f"{st.st_size}|{int(st.st_mtime)}".encode()).hexdigest()[:10]
+        """Changes with the files of any table that forecasts read and with the run's parameters, so
+        that stored learned results are fitted anew."""
+        parts = [repr(self.config)]
+        for name in ("sales_daily", "stores", "products"):
+            file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            found = self.table(name).select(file.alias("file")).distinct().agg(F.count("file"), F.bit_xor("file"))
+            parts.append(str(tuple(found.first())))
+        return hashlib.sha1("|".join(parts).encode()).hexdigest()[:10]
 
     def folder(self, *parts: str) -> str:
         return table_dir(self.spark, "runs", self.key, *parts)

@@ -9,6 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from stockplan.plans.run import Run
 from stockplan.operators.restatements import feed_winners, merge_restatements, restatement_changes
 from stockplan.sources.feed import ingest_feed_lines
 from stockplan.sources.reports import parse_documents, report_scorecards
@@ -164,3 +165,26 @@ def test_feed_lines_may_end_in_carriage_returns(spark):
     lines = [("f", 1, "date,store,item,sales\r"), ("f", 2, "2017-12-18,1,2,\t5\r"), ("f", 3, "\r")]
     rows, bad = ingest_feed_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
     assert [r["sales"] for r in rows.collect()] == [5] and bad.count() == 0
+
+
+def test_stored_results_follow_tables_and_parameters(spark, tmp_path):
+    def signature() -> str:
+        return Run(spark, str(tmp_path)).input_signature
+
+    def write(name: str, n: int) -> None:
+        spark.range(n).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+
+    def configure(horizon: int) -> None:
+        row = [(1, horizon, 7, 7, 0.95, 1.6449, 8.0, 0.25, 60.0)]
+        names = ["config_id", "horizon_days", "lead_time_days", "review_days", "service_level", "z", "unit_cost", "holding_rate", "order_cost"]
+        spark.createDataFrame(row, names).write.mode("overwrite").parquet(f"{tmp_path}/plan_configs.parquet")
+
+    for name in ("sales_daily", "stores", "products"):
+        write(name, 5)
+    configure(90)
+    seen = [signature()]
+    assert signature() == seen[0]
+    for change in (lambda: write("sales_daily", 6), lambda: write("products", 7), lambda: configure(28)):
+        change()
+        seen.append(signature())
+    assert len(set(seen)) == 4
