@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockplan import KEYS
 from stockplan.functions import round_even, safe_ratio
 from stockplan.settings import PlanConfig
+from stockplan.workspace import shared_dir
 
 DAYS_A_YEAR = 365
 
@@ -102,13 +103,15 @@ def pareto_curve(stats: DataFrame, unit_cost: float = 8.0, buckets: int = 64, wi
 
     Ranks and running sums are computed without one global window: rows are range-partitioned by
     value into ``buckets`` ordered slices, each slice ranks its own rows, and each slice's offset is
-    the running total of the slices before it, taken over the small table of slice totals.
+    the running total of the slices before it, taken over the small table of slice totals. The slices
+    are stored first: slice bounds are sampled, so ranks and totals must come from the same ones.
     """
+    shared_dir(stats.sparkSession)
     valued = stats.filter(F.col("mu").isNotNull()).select(
         *KEYS, (F.col("mu") * F.lit(float(DAYS_A_YEAR)) * F.lit(float(unit_cost))).alias("annual_value")
     )
     order = [F.col("annual_value").desc(), F.col("store").asc(), F.col("item").asc()]
-    sliced = valued.repartitionByRange(buckets, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = valued.repartitionByRange(buckets, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     in_slice = Window.partitionBy("_slice").orderBy(*order)
     ranked = sliced.select(
         "*",
@@ -137,6 +140,32 @@ def pareto_curve(stats: DataFrame, unit_cost: float = 8.0, buckets: int = 64, wi
     return out.select(*KEYS, "annual_value", "rank", cum.alias("cum_pct"), *extra)
 
 
+def top_rank(count: Column, fraction: float = 0.2, strict: bool = False) -> Column:
+    """Rank of the last of the top ``fraction`` of ``count`` series: floor(count * fraction) + 1, at most
+    ``count``; ``strict`` leaves out the + 1."""
+    cut = F.floor(count * F.lit(fraction)) + (0 if strict else 1)
+    return F.least(F.greatest(cut, F.lit(1)), count).cast("bigint")
+
+
+def tiered_policies(policies: DataFrame, pareto: DataFrame, plans: dict[str, tuple[float, float]], cfg: PlanConfig) -> DataFrame:
+    """Each series' policy under several service plans, with (plan, tier) in place of ``policy``.
+
+    ``pareto`` is a curve with ``n_series``: series up to its top rank are 'vital', the others 'rest'.
+    ``plans`` maps a plan's name to the z values of the two tiers.
+    """
+    tier = F.when(F.col("rank") <= top_rank(F.col("n_series")), "vital").otherwise("rest")
+    tiers = pareto.select(*KEYS, tier.alias("tier"))
+    choices = F.array(*[
+        F.struct(F.lit(name).alias("plan"), F.when(F.col("tier") == "vital", vital).otherwise(rest).alias("z"))
+        for name, (vital, rest) in plans.items()
+    ])
+    prot = F.lit(cfg.protection_days)
+    buffer = safety_stock(F.col("z"), F.col("sigma"), prot)
+    return policies.join(tiers, list(KEYS)).select(*KEYS, "mu", "sigma", "tier", F.inline(choices)).select(
+        *KEYS, "plan", "tier", buffer.alias("safety_stock"), order_up_to(F.col("mu"), prot, buffer).alias("order_up_to")
+    )
+
+
 def top_share(pareto: DataFrame, fraction: float = 0.2, strict: bool = False) -> DataFrame:
     """Cumulative value share of the top ``fraction`` of series.
 
@@ -146,21 +175,17 @@ def top_share(pareto: DataFrame, fraction: float = 0.2, strict: bool = False) ->
     pass; otherwise n is counted first.
     """
 
-    def top_rank(count: Column) -> Column:
-        cut = F.floor(count * F.lit(fraction)) + (0 if strict else 1)
-        return F.least(F.greatest(cut, F.lit(1)), count).cast("bigint")
-
     if "n_series" in pareto.columns:
         n = F.col("n_series")
-        return pareto.filter(F.col("rank") == top_rank(n)).select(
-            n.cast("bigint").alias("n_series"), top_rank(n).alias("top_rank"), round_even("cum_pct", 1).alias("share_pct")
+        return pareto.filter(F.col("rank") == top_rank(n, fraction, strict)).select(
+            n.cast("bigint").alias("n_series"), top_rank(n, fraction, strict).alias("top_rank"), round_even("cum_pct", 1).alias("share_pct")
         )
     n = pareto.agg(F.count(F.lit(1))).scalar()
-    share = pareto.filter(F.col("rank") == top_rank(n)).agg(F.max(round_even("cum_pct", 1))).scalar()
+    share = pareto.filter(F.col("rank") == top_rank(n, fraction, strict)).agg(F.max(round_even("cum_pct", 1))).scalar()
     return (
         pareto.agg(F.count(F.lit(1)).alias("n_series"))
         .filter(F.col("n_series") > 0)
-        .select("n_series", top_rank(F.col("n_series")).alias("top_rank"), share.alias("share_pct"))
+        .select("n_series", top_rank(F.col("n_series"), fraction, strict).alias("top_rank"), share.alias("share_pct"))
     )
 
 
@@ -178,27 +203,31 @@ def history_moments(panel: DataFrame, first_cutoff: Column) -> DataFrame:
     )
 
 
-def policy_grid(panel: DataFrame, configs: DataFrame, last_day: Column) -> DataFrame:
+def policy_grid(panel: DataFrame, configs: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Historical-sigma policy of every series under every parameter set.
 
     For each set, history is the panel before its cutoff (last day - (horizon - 1)). Series with at
     least two non-null history values get mu, sigma_hist, safety stock, order-up-to level and EOQ.
+
+    History is summed once per distinct cutoff, however many sets share it. Cutoffs on or before the
+    panel's first day have no history, so those broadcast are at most the days of the panel.
     """
-    cfg = configs.select("*", F.date_sub(last_day, F.col("horizon_days") - 1).alias("cutoff"))
-    first_cutoff = cfg.agg(F.min("cutoff")).scalar()
-    moments = history_moments(panel, first_cutoff)
-    joined = moments.join(F.broadcast(cfg.select("config_id", "cutoff")), F.col("day").isNull() | (F.col("day") < F.col("cutoff")))
-    sums = joined.groupBy("config_id", *KEYS).agg(
+    horizon = F.greatest(F.col("horizon_days"), F.lit(0))
+    cfg = configs.select("*", F.date_sub(last_day, horizon - 1).alias("cutoff"))
+    cutoffs = cfg.select("cutoff").filter(F.col("cutoff") > first_day).distinct()
+    moments = history_moments(panel, cutoffs.agg(F.min("cutoff")).scalar())
+    joined = moments.join(F.broadcast(cutoffs), F.col("day").isNull() | (F.col("day") < F.col("cutoff")))
+    sums = joined.groupBy("cutoff", *KEYS).agg(
         F.sum("n").cast("decimal(20,0)").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss")
     ).filter(F.col("n") >= 2)
     num = (F.col("n") * F.col("ss") - F.col("s") * F.col("s")).cast("double")
     var = num / (F.col("n") * (F.col("n") - 1)).cast("double")
     stats = sums.select(
-        "config_id", *KEYS,
+        "cutoff", *KEYS,
         (F.col("s").cast("double") / F.col("n").cast("double")).alias("mu"),
         F.sqrt(F.greatest(var, F.lit(0.0))).alias("sigma_hist"),
     )
-    withcfg = stats.join(F.broadcast(configs), "config_id")
+    withcfg = stats.join(cfg, "cutoff")
     prot = F.col("review_days") + F.col("lead_time_days")
     ss = safety_stock(F.col("z"), F.col("sigma_hist"), prot)
     return withcfg.select(

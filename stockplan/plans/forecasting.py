@@ -16,7 +16,7 @@ from stockplan import KEYS
 from stockplan.operators import evaluate
 from stockplan.operators import features as feat
 from stockplan.operators.boosting import BoostingParams, fit_global_model, global_forecast
-from stockplan.operators.forecast import baseline_forecasts, seasonal_column, to_long
+from stockplan.operators.forecast import MODELS, baseline_forecasts, seasonal_column, to_long
 from stockplan.operators.smoothing import holt_winters_forecast as fit_smoother
 from stockplan.plans.loading import CUTOFF_CTE, PANEL_CTE
 from stockplan.plans.run import Run
@@ -100,12 +100,12 @@ def aligned_forecasts(spark: SparkSession, root: str) -> DataFrame:
 def baseline_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """MAE and WMAPE of the two baselines on the cohort holdout."""
     rows = to_long(baselines(Run(spark, root)).filter(in_cohort()), {"Naive": "naive", "Seasonal naive": "seasonal_naive"})
-    return evaluate.scorecard(rows)
+    return evaluate.scorecard(rows, models=("Naive", "Seasonal naive"))
 
 
 def forecast_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """MAE and WMAPE of all four models on the cohort holdout."""
-    return evaluate.scorecard(aligned(Run(spark, root)).filter(in_cohort()))
+    return evaluate.scorecard(aligned(Run(spark, root)).filter(in_cohort()), models=MODELS)
 
 
 def best_model(spark: SparkSession, root: str) -> DataFrame:
@@ -123,6 +123,11 @@ def forecast_vs_actual(spark: SparkSession, root: str, lookback: int = 120) -> D
     )
 
 
+def worst_series_review(spark: SparkSession, root: str, top: int = 10, named: DataFrame | None = None) -> DataFrame:
+    """Recent actuals and forecasts of the ``top`` series each store's forecasts missed most, or of ``named`` ones."""
+    return evaluate.worst_series(forecast_vs_actual(spark, root), top, named)
+
+
 def store_error_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal naive error per store over all series."""
     rows = baselines(Run(spark, root)).select("store", "item", "sales", F.col("seasonal_naive").alias("forecast"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.operators.panel import regularize_daily
-from stockplan.settings import PlanConfig, checked_config_table, load_config
+from stockplan.settings import PlanConfig, config_table, load_config
 from stockplan.sources.sales import latest_loads, split_known, typed_sales
 from stockplan.sources.tables import read_table
 from stockplan.workspace import table_dir
@@ -78,8 +78,8 @@ class Run:
 
     @cached_property
     def configs(self) -> DataFrame:
-        """Every parameter set, checked to be small enough to broadcast."""
-        return checked_config_table(self.table("plan_configs"))
+        """Every parameter set."""
+        return config_table(self.table("plan_configs"))
 
     @property
     def horizon(self) -> int:
@@ -96,6 +96,11 @@ class Run:
         known ids, which needs only the date column and no shuffle."""
         return self._known_and_quarantine[0].agg(F.max("date")).scalar()
 
+    @property
+    def first_day(self) -> Column:
+        """Earliest panel date, found like ``last_day``."""
+        return self._known_and_quarantine[0].agg(F.min("date")).scalar()
+
     @property
     def cutoff(self) -> Column:
         """First holdout day of the run's horizon."""

@@ -105,16 +105,28 @@ def top_share(spark: SparkSession, root: str) -> DataFrame:
     return pol.top_share(pol.pareto_curve(_history_stats(run), run.config.unit_cost, with_total=True), 0.2)
 
 
+SERVICE_PLANS = {"uniform": (1.6449, 1.6449), "differentiated": (2.3263, 1.2816)}
+"""z of the vital few and of the rest: 95% service for all, or 99% and 90%."""
+
+
+def differentiated_service(spark: SparkSession, root: str, plans: dict[str, tuple[float, float]] = SERVICE_PLANS) -> DataFrame:
+    """Stock, fill rate and holding cost by tier when the series with most sales value get a higher service target."""
+    run = Run(spark, root)
+    curve = pol.pareto_curve(_history_stats(run), run.config.unit_cost, with_total=True)
+    sized = _policies(run).filter(F.col("policy") == "forecast")
+    return led.service_by_tier(_arrays(run), pol.tiered_policies(sized, curve, plans, run.config), run.config)
+
+
 def policy_grid_by_config(spark: SparkSession, root: str) -> DataFrame:
     """Historical-sigma policy of every series under every parameter set."""
     run = Run(spark, root)
-    return pol.policy_grid(run.panel, run.configs, run.last_day)
+    return pol.policy_grid(run.panel, run.configs, run.first_day, run.last_day)
 
 
 def service_by_config(spark: SparkSession, root: str) -> DataFrame:
     """Fill rate, mean stock and holding cost of each parameter set's historical-sigma policy."""
     run = Run(spark, root)
-    grid = pol.policy_grid(run.panel, run.configs, run.last_day)
+    grid = pol.policy_grid(run.panel, run.configs, run.first_day, run.last_day)
     return led.service_by_config(run.panel, grid, run.configs, run.last_day)
 
 

@@ -67,20 +67,6 @@ def config_table(configs: DataFrame) -> DataFrame:
     )
 
 
-MAX_PARAMETER_SETS = 1000
-"""Most parameter sets one run accepts: the grid jobs broadcast the parameter table to every task."""
-
-
-def checked_config_table(configs: DataFrame, max_rows: int = MAX_PARAMETER_SETS) -> DataFrame:
-    """``config_table`` after checking that it holds at most ``max_rows`` rows, so it can be
-    broadcast to every task. The check reads at most ``max_rows + 1`` rows."""
-    table = config_table(configs)
-    n = table.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"the parameter table has more than {max_rows} rows; split it over several runs")
-    return table
-
-
 def load_config(configs: DataFrame, config_id: int = 1) -> PlanConfig:
     """Fetch one parameter set as a ``PlanConfig``.
 

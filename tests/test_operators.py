@@ -228,3 +228,63 @@ def test_holding_cost_and_savings_against_history(spark):
     empty = ledger_rows.withColumn("on_hand", F.when(F.col("policy") == "historical", 0.0).otherwise(F.col("on_hand")))
     got = {r.policy: r.savings_pct for r in ledger.cost_comparison(empty, 8.0, 0.25).collect()}
     assert got == {"historical": None, "forecast": None}
+
+
+def test_any_number_of_parameter_sets(spark):
+    p = _daily(spark, range(1, 11))
+    sets = spark.range(1, 1501).selectExpr(
+        "id as config_id", "cast(1 + id % 8 as int) as horizon_days", "7 as lead_time_days", "7 as review_days",
+        "1.6449D as z", "8D as unit_cost", "0.25D as holding_rate", "60D as order_cost",
+    )
+    sets = sets.union(sets.limit(1).withColumns({"config_id": F.lit(0).cast("bigint"), "horizon_days": F.lit(5000)}))
+    grid = policy.policy_grid(p, sets, F.lit(D(2017, 1, 2)), F.lit(D(2017, 1, 11)))
+    # A horizon of h days leaves the values 1 to 10 - h as history; 5000 days leave none.
+    assert {r.config_id: r.mu for r in grid.collect()} == {i: (11 - (1 + i % 8)) / 2 for i in range(1, 1501)}
+    scored = p.withColumn("forecast", F.col("sales") + 1.0)
+    rows = {r.config_id: r.n_rows for r in evaluate.horizon_backtest(scored, sets, F.lit(D(2017, 1, 11))).collect()}
+    assert rows == {0: 10} | {i: 1 + i % 8 for i in range(1, 1501)}
+
+
+def test_ranks_do_not_depend_on_exchange_reuse(spark):
+    stats = spark.range(1_200_000).selectExpr("id % 1000 as store", "id as item", "cast(hash(id) % 5000 + 5000 as double) as mu")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranks = policy.pareto_curve(stats).agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(ranks) == (1_200_000, 1, 1_200_000)
+
+
+def test_models_with_nothing_to_score_keep_their_row(spark):
+    got = evaluate.scorecard(_scored(spark, [10], [12.0]).limit(0), models=("Naive", "ETS")).collect()
+    assert sorted(tuple(r) for r in got) == [("ETS", 0, 0, None, None), ("Naive", 0, 0, None, None)]
+
+
+def test_worst_series_by_rank_or_by_name(spark):
+    day = D(2017, 10, 3)
+    rows = [
+        (1, 1, day, 10, 12.0, True), (1, 2, day, 10, 5.0, True), (1, 3, day, 10, 8.0, True),
+        (1, 3, day - dt.timedelta(days=1), 99, None, False), (1, 4, day, None, 3.0, True), (2, 1, day, 1, 1.0, True),
+    ]
+    shown = spark.createDataFrame(rows, "store bigint, item bigint, date date, sales bigint, forecast double, is_holdout boolean")
+    got = {(r.store, r.item): (r["rank"], r.abs_error) for r in evaluate.worst_series(shown, top=2).collect()}
+    assert got == {(1, 2): (1, 5.0), (1, 1): (2, 2.0), (2, 1): (1, 0.0)}
+    named = spark.createDataFrame([(1, 3), (1, 4)], "store bigint, item bigint")
+    got = sorted((r.item, r["rank"], r.sales) for r in evaluate.worst_series(shown, named=named).collect() if r.item == 3)
+    assert got == [(3, 3, 10), (3, 3, 99)]
+    assert evaluate.worst_series(shown, named=named).filter("item = 4 and rank is null and abs_error is null").count() == 1
+
+
+def test_vital_series_get_their_own_service_level(spark):
+    keys = "store bigint, item bigint"
+    sized = spark.createDataFrame([(1, i, 10.0, 2.0) for i in range(1, 6)], f"{keys}, mu double, sigma double")
+    curve = spark.createDataFrame([(1, i, i, 5) for i in range(1, 6)], f"{keys}, rank bigint, n_series bigint")
+    arrays = spark.createDataFrame([(1, i, [10.0] * 20) for i in range(1, 6)], f"{keys}, demand array<double>")
+    tiers = policy.tiered_policies(sized, curve, {"same": (1.0, 1.0), "split": (2.0, 0.5)}, PlanConfig())
+    got = {(r.plan, r.tier): r for r in ledger.service_by_tier(arrays, tiers, PlanConfig()).collect()}
+    # Ranks 1 and 2 of 5 are vital. Safety stock is z * 2 * sqrt(14), and steady demand is always met.
+    assert {k: (r.n_series, r.avg_safety_stock, r.fill_rate_pct) for k, r in got.items()} == {
+        ("same", "vital"): (2, 7.5, 100.0), ("same", "rest"): (3, 7.5, 100.0),
+        ("split", "vital"): (2, 15.0, 100.0), ("split", "rest"): (3, 3.7, 100.0),
+    }
+    assert got["split", "vital"].avg_on_hand - got["same", "vital"].avg_on_hand == pytest.approx(7.48, abs=0.02)

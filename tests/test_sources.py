@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-
-import pytest
 
 from pyspark.sql import functions as F
 
@@ -144,15 +141,6 @@ def test_csv_sales_bind_columns_by_header(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(D(2017, 1, 1), 1, 10, 5), (D(2017, 1, 2), 2, 11, 7)]
 
 
-def test_parameter_table_must_be_small_enough_to_broadcast(spark, data_root):
-    from stockplan.settings import checked_config_table
-
-    configs = spark.read.parquet(os.path.join(data_root, "sf0.01", "plan_configs.parquet"))
-    assert checked_config_table(configs).count() == configs.count()
-    with pytest.raises(ValueError, match="more than 3 rows"):
-        checked_config_table(configs, max_rows=3)
-
-
 def test_only_one_json_object_is_a_document(spark):
     good = '{"forecast": {"models": {}}}'
     texts = [good, f" {good}\n", f"{good} tail", f"{good}, {good}", f"{good} {good}", good[:-1], "[]"]
