@@ -24,7 +24,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_KEY} to a folder on shared storage that every executor can reach")
-        path = _LOCAL_DIRS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="stockplan-"))
+        if sc.applicationId not in _LOCAL_DIRS:
+            _LOCAL_DIRS[sc.applicationId] = tempfile.mkdtemp(prefix="stockplan-")
+        path = _LOCAL_DIRS[sc.applicationId]
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
