@@ -83,8 +83,3 @@ def global_forecast(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """
     scored = model.transform(rows)
     return scored.withColumn("forecast", clip_forecast(F.col("_prediction"))).drop("_features", "_prediction")
-
-
-def forecast_columns() -> list[str]:
-    """Output columns of a global forecast table."""
-    return [*KEYS, "date", "forecast"]

@@ -120,10 +120,13 @@ def fallback_columns(cutoff: Column, offsets: Sequence[int] = ROLL_OFFSETS, wind
     return cols
 
 
-def fill_missing_features(rows: DataFrame, lags: Sequence[int] = LAGS, offsets: Sequence[int] = ROLL_OFFSETS) -> DataFrame:
+def fill_missing_features(
+    rows: DataFrame, lags: Sequence[int] = LAGS, offsets: Sequence[int] = ROLL_OFFSETS, overall_mean: Column | None = None
+) -> DataFrame:
     """Replace missing lags with the history mean and incomplete rolling means with the mean of the
-    days present (else the history mean), so every row can be scored. Drops the stand-in columns."""
-    out = rows
+    days present (else the history mean), so every row can be scored. Series without history take
+    ``overall_mean``. Drops the stand-in columns."""
+    out = rows if overall_mean is None else rows.withColumn("_history_mean", F.coalesce("_history_mean", overall_mean))
     for k in lags:
         out = out.withColumn(f"lag_{k}", F.coalesce(F.col(f"lag_{k}").cast("double"), F.col("_history_mean")))
     for k in offsets:

@@ -63,15 +63,6 @@ def clip_forecast(c: Column, lower: float = 0.0) -> Column:
     return F.when(c < lower, F.lit(lower)).otherwise(c)
 
 
-def stack_forecasts(forecasts: Mapping[str, DataFrame]) -> DataFrame:
-    """UNION ALL of per-model (store, item, date, forecast) tables, tagged with ``model``."""
-    parts = [df.select(*KEYS, "date", F.lit(name).alias("model"), F.col("forecast").cast("double")) for name, df in forecasts.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def to_long(wide: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Holdout rows with one forecast column per model, turned into one row per model.
 
@@ -79,14 +70,3 @@ def to_long(wide: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     entries = F.array(*[F.struct(F.lit(m).alias("model"), F.col(c).cast("double").alias("forecast")) for m, c in columns.items()])
     return wide.select(*KEYS, "date", "sales", F.inline(entries))
-
-
-def align_forecasts(holdout: DataFrame, forecasts: Mapping[str, DataFrame]) -> DataFrame:
-    """Every holdout row once per model, with that model's forecast or null where it has none."""
-    wide = holdout.select(*KEYS, "date", "sales")
-    columns = {}
-    for i, (name, df) in enumerate(forecasts.items()):
-        col = f"_f{i}"
-        wide = wide.join(df.select(*KEYS, "date", F.col("forecast").alias(col)), [*KEYS, "date"], "left")
-        columns[name] = col
-    return to_long(wide, columns)

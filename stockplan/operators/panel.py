@@ -36,9 +36,18 @@ def regularize_daily(panel: DataFrame, fill: int | None = None) -> DataFrame:
     )
 
 
-def last_date(panel: DataFrame) -> Column:
-    """Latest panel date, as a scalar subquery."""
-    return panel.agg(F.max("date")).scalar()
+def coming_days(panel: DataFrame, stores: DataFrame, products: DataFrame, last_day: Column, horizon: int) -> DataFrame:
+    """(store, item, date) for the ``horizon`` days after ``last_day`` on which each series of ``panel`` can sell:
+    before its store closes and before its item is discontinued, where these dates are known."""
+    closing = stores.select(F.col("store").cast("bigint").alias("store"), F.col("closed_on").cast("date").alias("_closed"))
+    ending = products.select(F.col("item").cast("bigint").alias("item"), F.col("discontinued_on").cast("date").alias("_ended"))
+    days = F.explode(F.sequence(F.date_add(last_day, 1), F.date_add(last_day, horizon))).alias("date")
+    return (
+        panel.select(*KEYS).distinct().join(closing, "store").join(ending, "item")
+        .select(*KEYS, "_closed", "_ended", days)
+        .filter((F.col("_closed").isNull() | (F.col("date") < F.col("_closed"))) & (F.col("_ended").isNull() | (F.col("date") < F.col("_ended"))))
+        .select(*KEYS, "date")
+    )
 
 
 def cutoff_date(panel: DataFrame, horizon: int) -> Column:
@@ -59,12 +68,6 @@ def holdout_cutoff(panel: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def holdout_split(panel: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
-    """History (before the cutoff) and holdout (on or after it) of the whole panel."""
-    cutoff = cutoff_date(panel, horizon)
-    return panel.filter(F.col("date") < cutoff), panel.filter(F.col("date") >= cutoff)
-
-
 def series_cohort(panel: DataFrame, start: int = 1, step: int = 4) -> DataFrame:
     """Systematic sample of whole series: in every store, items with (item - start) mod step = 0."""
     return (

@@ -75,6 +75,35 @@ def policy_table(stats: DataFrame, residuals: DataFrame, cfg: PlanConfig) -> Dat
     )
 
 
+def sized_by_errors(stats: DataFrame, errors: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """``errors`` (store, item, sigma_fcast, ...) with each series' ``mu``, safety stock and order-up-to level;
+    what a missing input feeds is null."""
+    buffer = safety_stock(F.lit(cfg.z), F.col("sigma_fcast"), F.lit(cfg.protection_days))
+    level = order_up_to(F.col("mu"), F.lit(cfg.protection_days), F.col("safety_stock"))
+    return errors.join(stats.select(*KEYS, "mu"), list(KEYS), "left").withColumn("safety_stock", buffer).withColumn("order_up_to", level)
+
+
+def replenishment_plan(forecasts: DataFrame, errors: DataFrame, last_day: Column, cfg: PlanConfig) -> DataFrame:
+    """Order-up-to level of every series at each coming review.
+
+    Reviews fall on ``last_day`` and every review period after it, as long as the days that an order must
+    cover lie within the horizon. Days without a forecast count as no demand. The buffer comes from
+    ``errors`` (store, item, sigma_fcast); without a sigma it is null, and so is the level.
+    """
+    ahead = F.datediff("date", last_day)
+    starts = range(0, cfg.horizon_days - cfg.protection_days + 1, cfg.review_days)
+    covered = [F.sum(F.when((ahead > s) & (ahead <= s + cfg.protection_days), F.col("forecast"))) for s in starts]
+    reviews = [F.struct(F.lit(s).alias("s"), F.coalesce(c, F.lit(0.0)).alias("expected_demand")) for s, c in zip(starts, covered)]
+    if not reviews:
+        raise ValueError("the horizon is shorter than the days that an order must cover")
+    demand = forecasts.groupBy(*KEYS).agg(F.array(*reviews).alias("_reviews")).select(*KEYS, F.inline("_reviews"))
+    buffer = safety_stock(F.lit(cfg.z), F.col("sigma_fcast"), F.lit(cfg.protection_days))
+    return demand.join(errors.select(*KEYS, buffer.alias("safety_stock")), list(KEYS), "left").select(
+        *KEYS, F.date_add(last_day, F.col("s")).alias("review_date"), "expected_demand", "safety_stock",
+        (F.col("expected_demand") + F.col("safety_stock")).alias("order_up_to"),
+    )
+
+
 def policy_summary(policies: DataFrame, baseline: str = "historical") -> DataFrame:
     """Per policy: series, mean safety stock, its reduction against the baseline (ratio of unrounded
     means), and the mean EOQ, rounded to 1 decimal half to even."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,14 +151,6 @@ def store_item_means(panel: DataFrame) -> DataFrame:
     return panel.groupBy(*KEYS).agg(F.avg("sales").alias("avg_sales"), F.count("sales").alias("days"))
 
 
-def demand_matrix(panel: DataFrame, items: Sequence[int]) -> DataFrame:
-    """The store by item matrix of mean daily units, one column per listed item.
-
-    The item list is required: it fixes the width of the result, which would otherwise grow with the data.
-    """
-    return panel.groupBy("store").pivot("item", list(items)).agg(F.avg("sales"))
-
-
 def region_category_year(panel: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly units, series and stores by store region and product category."""
     dims = panel.join(stores.select("store", "region"), "store").join(products.select("item", "category"), "item")

@@ -7,16 +7,21 @@ folder, so every job of the run scores, sizes and replays the same predictions.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan import KEYS
-from stockplan.operators import evaluate
+from stockplan.operators import evaluate, policy
 from stockplan.operators import features as feat
 from stockplan.operators.boosting import BoostingParams, fit_global_model, global_forecast
 from stockplan.operators.forecast import MODELS, baseline_forecasts, seasonal_column, to_long
+from stockplan.operators.panel import series_slice
 from stockplan.operators.smoothing import holt_winters_forecast as fit_smoother
 from stockplan.plans.loading import CUTOFF_CTE, PANEL_CTE
 from stockplan.plans.run import Run
@@ -37,21 +42,40 @@ def baselines(run: Run) -> DataFrame:
     return baseline_forecasts(run.daily, run.cutoff, 364, run.horizon)
 
 
+def fit_and_forecast(run: Run, daily: DataFrame, start: Column, params: BoostingParams) -> DataFrame:
+    """Fit the global model on the days before ``start`` and forecast (store, item, date, forecast) from there on.
+
+    The features are written once, so the fit and the forecast each read only their own days. With no day
+    to learn from, forecasts are null.
+    """
+    shared_dir(run.spark)
+    path = run.folder("features", uuid.uuid4().hex)
+    feat.feature_table(daily, horizon=run.horizon, extra=feat.fallback_columns(start)).write.parquet(path)
+    features = run.spark.read.parquet(path)
+    training, ahead = feat.training_rows(features, start), features.filter(F.col("date") >= start)
+    if training.isEmpty():
+        return ahead.select(*KEYS, "date", F.lit(None).cast("double").alias("forecast"))
+    mean = features.filter(F.col("date") < start).agg(F.avg("sales")).scalar()
+    scored = global_forecast(fit_global_model(training, params), feat.fill_missing_features(ahead, overall_mean=mean))
+    return scored.select(*KEYS, "date", F.col("forecast").cast("double"))
+
+
+def _tag(params: BoostingParams) -> str:
+    return hashlib.sha1(repr(astuple(params)).encode()).hexdigest()[:10]
+
+
 def global_ml(run: Run, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
     """The global model's holdout forecasts (store, item, date, forecast), fitted once per run."""
-    tag = hashlib.sha1(repr(astuple(params)).encode()).hexdigest()[:10]
+    return run.stored(f"global_ml_forecast_{_tag(params)}", lambda: fit_and_forecast(run, run.daily, run.cutoff, params))
+
+
+def future(run: Run, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """Forecasts (store, item, date, forecast) of the days after the panel's last, by a model of all its days."""
 
     def build() -> DataFrame:
-        shared_dir(run.spark)
-        cutoff = run.cutoff
-        extra = feat.fallback_columns(cutoff)
-        features = feat.feature_table(run.daily, horizon=run.horizon, extra=extra).checkpoint()
-        model = fit_global_model(feat.training_rows(features, cutoff), params)
-        holdout = feat.fill_missing_features(features.filter(F.col("date") >= cutoff))
-        scored = global_forecast(model, holdout)
-        return scored.select(*KEYS, "date", F.col("forecast").cast("double"))
+        return fit_and_forecast(run, run.daily_with_coming_days, F.date_add(run.last_day, 1), params)
 
-    return run.stored(f"global_ml_forecast_{tag}", build)
+    return run.stored(f"future_forecast_{_tag(params)}", build)
 
 
 def smoother(run: Run) -> DataFrame:
@@ -64,10 +88,19 @@ def smoother(run: Run) -> DataFrame:
     return run.stored("holt_winters_forecast", build)
 
 
-def aligned(run: Run) -> DataFrame:
+def smoother_of_all(run: Run) -> DataFrame:
+    """Holt-Winters holdout forecasts of every series with history, fitted once per run."""
+
+    def build() -> DataFrame:
+        return fit_smoother(run.panel.filter(F.col("date") < run.cutoff), run.cutoff, run.horizon, 7)
+
+    return run.stored("holt_winters_all_series", build)
+
+
+def aligned(run: Run, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
     """Every holdout panel row once per model with that model's forecast (null where it has none)."""
     ets = smoother(run).select(*KEYS, "date", F.col("forecast").alias("ets"))
-    ml = global_ml(run).select(*KEYS, "date", F.col("forecast").alias("ml"))
+    ml = global_ml(run, params).select(*KEYS, "date", F.col("forecast").alias("ml"))
     wide = baselines(run).join(ets, [*KEYS, "date"], "left").join(ml, [*KEYS, "date"], "left")
     return to_long(wide, {"Naive": "naive", "Seasonal naive": "seasonal_naive", "ETS": "ets", "Global ML": "ml"})
 
@@ -113,11 +146,57 @@ def best_model(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.best_model(forecast_scorecard(spark, root))
 
 
-def forecast_vs_actual(spark: SparkSession, root: str, lookback: int = 120) -> DataFrame:
-    """Recent actuals of every series beside the global model's holdout forecast."""
+def future_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of the coming days for every series still on sale, learned from all sales."""
+    return future(Run(spark, root))
+
+
+def rolling_runs(spark: SparkSession, root: str, folds: int = 4) -> dict[int, Run]:
+    """Runs over back-to-back holdouts, numbered from the oldest; the last is the standard run.
+
+    Holdouts that leave no day before them are left out, and the others keep their numbers.
+    """
+    run = Run(spark, root)
+    days = spark.range(1).select(F.datediff(run.last_day, run.first_day)).first()[0]
+    if days is None:
+        return {}
+    back = {fold: (folds - fold) * run.horizon for fold in range(1, folds + 1)}
+    return {fold: Run(spark, root, days_back=n) for fold, n in back.items() if n + run.horizon <= days}
+
+
+def fit_all(runs: dict[int, Run], params: BoostingParams = DEFAULT_BOOSTING) -> None:
+    """Fit the global model of every run that has none stored. A round of boosting is many short jobs, so
+    the fits go on side by side and fill the cores that each leaves idle."""
+    if runs:
+        fit = inheritable_thread_target(next(iter(runs.values())).spark)(lambda run: global_ml(run, params))
+        with ThreadPoolExecutor(len(runs)) as pool:
+            list(pool.map(fit, runs.values()))
+
+
+def rolling_backtest(spark: SparkSession, root: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """MAE and WMAPE of all four models on the cohort in each of the last four holdouts, each fitted afresh.
+
+    Writes the daily forecasts of all holdouts and models to the run folder as one table.
+    """
+    runs = rolling_runs(spark, root)
+    fit_all(runs, params)
+    path = Run(spark, root).folder("rolling_forecasts", uuid.uuid4().hex)
+    scores = spark.createDataFrame([], "fold int, fold_start date, model string, n_series bigint, n_rows bigint, mae double, wmape_pct double")
+    for fold, run in runs.items():
+        aligned(run, params).withColumn("fold", F.lit(fold)).write.partitionBy("fold").mode("append").parquet(path)
+        rows = spark.read.parquet(path).filter((F.col("fold") == fold) & in_cohort())
+        scored = evaluate.scorecard(rows, models=MODELS)
+        scores = scores.unionByName(scored.select(F.lit(fold).alias("fold"), run.cutoff.alias("fold_start"), *scored.columns))
+    return scores
+
+
+def forecast_vs_actual(
+    spark: SparkSession, root: str, lookback: int = 120, series: Iterable[tuple[int, int]] | None = None
+) -> DataFrame:
+    """Recent actuals of every series, or of the given (store, item) pairs, beside the global model's holdout forecast."""
     run = Run(spark, root)
     cutoff = run.cutoff
-    recent = run.panel.filter(F.col("date") >= F.date_sub(cutoff, lookback)).select(*KEYS, "date", "sales")
+    recent = series_slice(run.panel, series, F.date_sub(cutoff, lookback)).select(*KEYS, "date", "sales")
     return recent.join(global_ml(run), [*KEYS, "date"], "left").select(
         *KEYS, "date", "sales", "forecast", (F.col("date") >= cutoff).alias("is_holdout")
     )
@@ -147,13 +226,15 @@ def horizon_backtest_by_config(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.horizon_backtest(tail, configs, run.last_day)
 
 
-def residual_sigma_of(run: Run) -> DataFrame:
-    """Per series, the sample standard deviation of the global model's holdout errors."""
-    from stockplan.operators.policy import residual_sigma
+def holdout_errors(run: Run, forecasts: DataFrame) -> DataFrame:
+    """Per series with a holdout row, the number of errors of ``forecasts`` and their sample standard deviation."""
+    holdout = run.panel.filter(F.col("date") >= run.cutoff).select(*KEYS, "date", "sales")
+    return policy.residual_sigma(holdout.join(forecasts.select(*KEYS, "date", "forecast"), [*KEYS, "date"], "left"))
 
-    ml = global_ml(run).select(*KEYS, "date", "forecast")
-    rows = baselines(run).select(*KEYS, "date", "sales").join(ml, [*KEYS, "date"], "left")
-    return residual_sigma(rows)
+
+def residual_sigma_of(run: Run, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """Per series, the sample standard deviation of the global model's holdout errors."""
+    return holdout_errors(run, global_ml(run, params))
 
 
 def residual_sigma(spark: SparkSession, root: str) -> DataFrame:

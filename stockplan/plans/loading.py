@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.plans.run import Run
-from stockplan.sources.sales import PANEL_COLUMNS, load_quality
+from stockplan.sources.sales import PANEL_COLUMNS, load_quality, read_sales_csv
+from stockplan.workspace import table_dir
 
 PANEL_CTE = """
 known AS (
@@ -68,6 +71,17 @@ def load_sales_panel(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(panel_path).select(*PANEL_COLUMNS)
 
 
+def load_csv_panel(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Load a folder of CSV sales files and write it as one table ordered by store, item and date.
+
+    Reading spreads the table's files over tasks, so the returned rows are put in order again.
+    """
+    path = table_dir(spark, "csv_panels", uuid.uuid4().hex)
+    order = ["store", "item", "date"]
+    read_sales_csv(spark, csv_path).orderBy(*order).write.parquet(path)
+    return spark.read.parquet(path).orderBy(*order)
+
+
 def load_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per store: raw rows, keys, exact repeats, corrected keys, null and negative values, late loads."""
     raw = Run(spark, root).table("sales_daily").select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from stockplan.operators.panel import regularize_daily
+from stockplan.operators.panel import coming_days, regularize_daily
 from stockplan.settings import PlanConfig, config_table, load_config
 from stockplan.sources.sales import latest_loads, split_known, typed_sales
 from stockplan.sources.tables import read_table
@@ -25,13 +25,17 @@ RUN_TAG = "stockplan.run"
 
 
 class Run:
-    """One planning run over the tables in ``root`` with parameter set ``config_id``."""
+    """One planning run over the tables in ``root`` with parameter set ``config_id``.
 
-    def __init__(self, spark: SparkSession, root: str, config_id: int = 1, refresh: bool = False):
+    With ``days_back`` the run knows no sales of the last so many days, as if it had been made that much earlier.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, config_id: int = 1, refresh: bool = False, days_back: int = 0):
         self.spark = spark
         self.root = root
         self.config_id = config_id
         self.refresh = refresh
+        self.days_back = days_back
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -49,7 +53,7 @@ class Run:
     def input_signature(self) -> str:
         """Changes with the files of any table that forecasts read and with the run's parameters, so
         that stored learned results are fitted anew."""
-        parts = [repr(self.config)]
+        parts = [repr(self.config), *([f"{self.days_back} days back"] if self.days_back else [])]
         for name in ("sales_daily", "stores", "products"):
             file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
             found = self.table(name).select(file.alias("file")).distinct().agg(F.count("file"), F.bit_xor("file"))
@@ -61,13 +65,25 @@ class Run:
 
     @cached_property
     def _known_and_quarantine(self) -> tuple[DataFrame, DataFrame]:
-        return split_known(typed_sales(self.table("sales_daily")), self.table("stores"), self.table("products"))
+        known, bad = split_known(typed_sales(self.table("sales_daily")), self.table("stores"), self.table("products"))
+        if self.days_back:
+            known = known.filter(F.col("date") <= known.agg(F.date_sub(F.max("date"), self.days_back)).scalar())
+        return known, bad
 
     @cached_property
     def panel(self) -> DataFrame:
         """The clean panel (latest load per store-item-day, known ids only)."""
         return latest_loads(self._known_and_quarantine[0])
 
+    @property
+    def daily_with_coming_days(self) -> DataFrame:
+        """``daily`` followed by the days of the horizon after ``last_day`` on which each series is still on sale.
+
+        The coming days, without sales, join the raw rows before these are shuffled by series."""
+        known = self._known_and_quarantine[0]
+        days = coming_days(known, self.table("stores"), self.table("products"), self.last_day, self.horizon)
+        return regularize_daily(latest_loads(known.unionByName(days, allowMissingColumns=True)))
+
     @property
     def quarantine(self) -> DataFrame:
         return self._known_and_quarantine[1]

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from stockplan import KEYS
 from stockplan.operators import ledger as led
 from stockplan.operators import policy as pol
-from stockplan.plans.forecasting import baselines, residual_sigma_of
+from stockplan.functions import round_even
+from stockplan.operators.boosting import BoostingParams
+from stockplan.plans.forecasting import (
+    DEFAULT_BOOSTING, baselines, fit_all, future, holdout_errors, residual_sigma_of, rolling_runs, smoother_of_all,
+)
 from stockplan.plans.loading import CUTOFF_CTE, PANEL_CTE
 from stockplan.plans.run import Run
 
@@ -117,6 +121,50 @@ def differentiated_service(spark: SparkSession, root: str, plans: dict[str, tupl
     return led.service_by_tier(_arrays(run), pol.tiered_policies(sized, curve, plans, run.config), run.config)
 
 
+def holt_winters_all_series(spark: SparkSession, root: str) -> DataFrame:
+    """Holt-Winters fit status of every series, and the stock its holdout errors call for.
+
+    The daily forecasts are stored in the run folder.
+    """
+    run = Run(spark, root)
+    forecasts = smoother_of_all(run)
+    status = forecasts.groupBy(*KEYS).agg(F.max("status").alias("status"))
+    errors = status.join(holdout_errors(run, forecasts), list(KEYS), "left").na.fill(0, ["n_rows"])
+    return pol.sized_by_errors(_history_stats(run), errors, run.config).select(
+        *KEYS, "status", "n_rows", "mu", "sigma_fcast", "safety_stock", "order_up_to"
+    )
+
+
+def replenishment_plan(spark: SparkSession, root: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """Weekly order-up-to levels for the coming days, written to the run folder.
+
+    Demand comes from a model of all known sales, the buffer from the errors of one that did not see the holdout.
+    """
+    run = Run(spark, root)
+    path = run.folder("replenishment_plan")
+    plan = pol.replenishment_plan(future(run, params), residual_sigma_of(run, params), run.last_day, run.config)
+    plan.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def rolling_policy_pilot(spark: SparkSession, root: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """Both stock policies replayed on each of the last holdouts, sized on the forecast errors of the one before."""
+    runs = rolling_runs(spark, root)
+    fit_all(runs, params)
+    out = spark.createDataFrame(
+        [], "fold int, fold_start date, policy string, n_series bigint, avg_safety_stock double, fill_rate_pct double, avg_on_hand double"
+    )
+    for fold, run in runs.items():
+        if fold - 1 not in runs:
+            continue
+        policies = _policies(run, residual_sigma_of(runs[fold - 1], params))
+        replayed = policies.join(_arrays(run), list(KEYS), "left_semi")
+        stock = replayed.groupBy("policy").agg(round_even(F.avg("safety_stock"), 1).alias("avg_safety_stock"))
+        service = led.service_summary(_ledger(run, policies)).join(stock, "policy")
+        out = out.unionByName(service.withColumn("fold", F.lit(fold)).withColumn("fold_start", run.cutoff))
+    return out
+
+
 def policy_grid_by_config(spark: SparkSession, root: str) -> DataFrame:
     """Historical-sigma policy of every series under every parameter set."""
     run = Run(spark, root)

@@ -7,7 +7,6 @@ defaults of the standard planning run and is used where a caller passes no table
 from __future__ import annotations
 
 from dataclasses import dataclass
-from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,11 +40,6 @@ class PlanConfig:
         return self.review_days + self.lead_time_days
 
 
-def z_for_service(level: float) -> float:
-    """Normal quantile of a cycle service level, rounded to four decimals as planners quote it."""
-    return round(NormalDist().inv_cdf(level), 4)
-
-
 CONFIG_COLUMNS = (
     "config_id", "horizon_days", "lead_time_days", "review_days", "service_level", "z",
     "unit_cost", "holding_rate", "order_cost",

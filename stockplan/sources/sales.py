@@ -12,7 +12,10 @@ partitioning with no further exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan import KEYS
@@ -118,20 +121,33 @@ def load_quality(raw: DataFrame, late_hours: int = 48) -> DataFrame:
     )
 
 
-def read_sales_csv(spark, path: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Read headed CSV sales files (date, store, item, sales in any column order) as panel rows.
 
-    Columns are bound by header name, never by position, and every value is parsed strictly: a
-    malformed value fails the read instead of turning into null. Files whose headers differ from
-    each other fail too; read each group of files with one header by itself.
+    Every file is bound by its own header, never by position: files with equal headers are read
+    together. Values are parsed strictly: a malformed one fails the read instead of turning into null.
     """
-    raw = spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
+    lines = spark.read.option("recursiveFileLookup", True).text(path).filter(F.trim("value") != "")
+    starts = lines.filter("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("n")
+    )
+    headers = starts.groupBy("file").agg(F.min_by("value", "n").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in headers.collect():  # one row a file, like the list of files that Spark itself keeps
+        files.setdefault(row["header"], []).append(unquote(row["file"]))
+    if not files:
+        return spark.createDataFrame([], "date date, store bigint, item bigint, sales bigint")
+    return reduce(DataFrame.unionByName, [_read_alike(spark, files[h], date_format) for h in sorted(files)])
+
+
+def _read_alike(spark: SparkSession, paths: list[str], date_format: str) -> DataFrame:
+    raw = spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False).option("recursiveFileLookup", True).csv(paths)
     names = {c.strip().lower().lstrip("\ufeff"): c for c in raw.columns}
     missing = [n for n in ("date", "store", "item", "sales") if n not in names]
     if missing:
         raise ValueError(f"CSV header lacks {missing}")
 
-    def col(n: str):
+    def col(n: str) -> Column:
         return F.trim(F.col(f"`{names[n]}`"))
 
     return raw.select(

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stockplan.plans.loading import load_csv_panel
 from stockplan.plans.run import Run
 from stockplan.operators.restatements import feed_winners, merge_restatements, restatement_changes
 from stockplan.sources.feed import ingest_feed_lines
@@ -141,6 +142,18 @@ def test_csv_sales_bind_columns_by_header(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(D(2017, 1, 1), 1, 10, 5), (D(2017, 1, 2), 2, 11, 7)]
 
 
+def test_a_folder_of_csv_files_is_bound_file_by_file_and_loaded_in_order(spark, tmp_path):
+    folder = tmp_path / "year=all, sorted"
+    folder.mkdir()
+    (folder / "a.csv").write_text("store,item,date,sales\n2,1,2017-01-02,\n1,10,2017-01-02,-3\n")
+    (folder / "b.csv").write_text("date,store,item,sales\n2017-01-01,1,10,5\n")
+    (folder / "c.csv").write_text("store,item,date,sales\n1,2,2017-01-03,7\n")
+    rows = load_csv_panel(spark, str(folder)).select("date", "store", "item", "sales").collect()
+    assert [tuple(r) for r in rows] == [
+        (D(2017, 1, 3), 1, 2, 7), (D(2017, 1, 1), 1, 10, 5), (D(2017, 1, 2), 1, 10, -3), (D(2017, 1, 2), 2, 1, None),
+    ]
+
+
 def test_only_one_json_object_is_a_document(spark):
     good = '{"forecast": {"models": {}}}'
     texts = [good, f" {good}\n", f"{good} tail", f"{good}, {good}", f"{good} {good}", good[:-1], "[]"]
