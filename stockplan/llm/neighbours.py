@@ -3,7 +3,8 @@
 Every vector is described by its nearest reference vectors (pivots) in order. Vectors at a wide
 angle hardly share any of their first pivots, near ones share most. Each vector is listed under its
 first pivots; two vectors are compared if they share enough of them, and only in the list of the
-lowest one they share. Lists are cut into tiles and compared tile by tile, so that a list of any length
+lowest one they share. Pivots lie well apart, so the members of a dense group have the same first pivots,
+however many they are. Lists are cut into tiles and compared tile by tile, so that a list of any length
 spreads over many tasks. What is compared is checked by its exact cosine.
 """
 
@@ -25,7 +26,10 @@ COSINE = 0.9
 LISTED = 8
 SHARED = 2
 MOST_PIVOTS = 16_384
-"""Pivots are a sample of 2 * sqrt(n) vectors, but no more than this; all n vectors are indexed."""
+"""Pivots are 2 * sqrt(n) sampled vectors at most, and no more than this; all n vectors are indexed."""
+
+SPACING = 0.8
+"""Cosine that two pivots stay below. A group too loose to be thinned by it holds hardly any links."""
 
 TILE = 1024
 
@@ -38,6 +42,20 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spaced(vectors: np.ndarray, cosine: float = SPACING) -> np.ndarray:
+    """Of unit vectors, each that has a cosine below ``cosine`` to all those taken before it."""
+    taken = vectors[:0]
+    for at in range(0, len(vectors), TILE):
+        part = vectors[at : at + TILE]
+        part = part[(part @ taken.T).max(axis=1, initial=-1) < cosine]
+        near, free = part @ part.T >= cosine, np.ones(len(part), dtype=bool)
+        for i in range(len(part)):
+            if free[i]:
+                free[i + 1 :] &= ~near[i, i + 1 :]
+        taken = np.concatenate([taken, part[free]])
+    return taken
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, n: int = LISTED) -> np.ndarray:
     """The ``n`` nearest pivots of each unit vector, nearest first."""
     cosine, n = vectors @ pivots.T, min(n, len(pivots))
@@ -86,8 +104,9 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """
     spark = vectors.sparkSession
     n_pivots = min(2 * ceil(sqrt(vectors.count())), MOST_PIVOTS)
-    sample = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(n_pivots).toArrow()
-    shared = spark.sparkContext.broadcast(matrix(sample["vector"]) if len(sample) else np.zeros((0, 1)))
+    sample = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(2 * n_pivots).toArrow()
+    pivots = spaced(matrix(sample["vector"]))[:n_pivots] if len(sample) else np.zeros((0, 1))
+    shared, least = spark.sparkContext.broadcast(pivots), min(SHARED, len(pivots))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +135,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         tile = rows["tile"].to_numpy()
         a = rows.filter(pa.array(tile == first))
         b = a if first == second else rows.filter(pa.array(tile == second))
-        ids, links, roots = compare_tiles(pivot, a, b, cosine, SHARED)
+        ids, links, roots = compare_tiles(pivot, a, b, cosine, least)
         return pa.table({"id": ids, "links": links.astype(np.int64), "root": roots})
 
     return dealt.groupBy("pivot", "first", "second").applyInArrow(compare, "id long, links long, root long")

@@ -198,6 +198,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[len(vectors) + i] == 0 for i in range(len(odd)))
 
 
+@pytest.mark.parametrize(("n", "members", "cosine"), [(10_000, 3_333, 0.95), (10_000, 3_333, 0.85), (300, 300, 0.99)])
+def test_near_vectors_of_a_large_group_are_found(spark, n, members, cosine):
+    rng = np.random.default_rng(3)
+    unit = rng.normal(size=(n + 1, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    centre, unit = unit[-1], unit[:-1]
+    unit[:members] = cosine**0.5 * centre + (1 - cosine) ** 0.5 * unit[:members]
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
+    found = neighbours.near_duplicate_vectors(rows, "vec_id", "embedding").agg(F.sum("n_links")).first()[0]
+    exact = sum(int((part @ unit.T >= neighbours.COSINE).sum()) for part in np.array_split(unit, 10)) - n
+    assert 0.9 * exact <= found <= exact
+
+
 # Made-up pages.
 PAGES = [
     ("<nav><a>Home</a></nav><article><h1>Title</h1><p>One &amp; <b>t</b>wo.<p>x<aside>ad</aside></article><footer>f</footer>", "Title One & two. x"),
