@@ -1,21 +1,20 @@
-"""Remove runs of sentences that repeat across documents.
+"""Remove passages of several sentences that repeat across documents.
 
-Every run of consecutive sentences is hashed, and runs meet on their hash over the whole corpus. The first
-place of a run, by document and position, keeps it; everywhere else its sentences go. A run has two
-sentences, or more where they are short.
+Every pair of consecutive sentences is hashed, and pairs meet on their hash over the whole corpus. Pairs cover
+all longer runs. The first place of a pair, by document and position, keeps it. Elsewhere neighbouring pairs are
+joined to the whole repeated span, and its sentences go unless it is very short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockplan.sources.tables import read_table
 from stockplan.workspace import shared_dir
 
-RUNS = (2, 4, 8)
 LEAST_CHARS = 60
-"""Length a run must have; shorter ones are stock phrases that documents share by chance."""
+"""Length a whole repeated span must have; shorter ones are stock phrases that documents share by chance."""
 
 SENTENCE_END = r"(?<=[.!?])[\s]+|\n+"
 
@@ -25,33 +24,28 @@ def sentences(text: str) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda s: F.length(s) > 0)
 
 
-def sentence_runs(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, at, n, run): from every sentence on, the shortest run of RUNS that is long enough, hashed."""
-    hashed = rows.select(F.col(key).alias("key"), sentences(text).alias("s")).select(
-        "key", F.transform("s", lambda s: F.xxhash64(s)).alias("h"), F.transform("s", F.length).alias("n")
-    )
-
-    def run(at: Column, n: int) -> Column:
-        chars = sum((F.get("n", at + k) for k in range(n)), F.lit(0))  # null beyond the last sentence
-        return F.when(chars >= LEAST_CHARS, F.struct(F.lit(n).alias("n"), F.xxhash64(*[F.get("h", at + k) for k in range(n)]).alias("run")))
-
-    starts = F.when(F.size("h") >= RUNS[0], F.sequence(F.lit(0), F.size("h") - RUNS[0])).otherwise(F.array().cast("array<int>"))
-    runs = F.transform(starts, lambda at: F.coalesce(*[run(at, n) for n in RUNS]))
-    return hashed.select("key", F.posexplode(runs).alias("at", "found")).where("found is not null").select("key", "at", "found.*")
+def sentence_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, at, pair): from every sentence but the last on, the hash of it and the next."""
+    hashed = rows.select(F.col(key).alias("key"), F.transform(sentences(text), lambda s: F.xxhash64(s)).alias("h"))
+    starts = F.when(F.size("h") > 1, F.sequence(F.lit(0), F.size("h") - 2)).otherwise(F.array().cast("array<int>"))
+    return hashed.select("key", F.posexplode(F.transform(starts, lambda at: F.xxhash64(F.get("h", at), F.get("h", at + 1)))).alias("at", "pair"))
 
 
-def repeated_sentences(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, sentences, first_keys) for rows with repeated runs: which sentences go and who keeps them.
+def repeated_spans(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, spans) for rows with repeated pairs: spans of (start, end, first_keys), of any length.
 
-    A run in thousands of rows is reduced to its first place before it meets them again.
+    ``start`` and ``end`` are a span's first and last sentence, and ``first_keys`` lists the rows that keep them.
+    A pair in thousands of rows is reduced to its first place before it meets them again.
     """
-    runs = sentence_runs(rows, key, text).checkpoint()
+    pairs = sentence_pairs(rows, key, text).checkpoint()
     place = F.struct("key", "at")
-    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places").checkpoint()
-    again = runs.join(firsts, "run").where(place != F.col("first"))
-    return again.groupBy("key").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence(F.col("at"), F.col("at") + F.col("n") - 1))))).alias("sentences"),
-        F.array_sort(F.collect_set("first.key")).alias("first_keys"),
+    firsts = pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places").checkpoint()
+    again = pairs.join(firsts, "pair").where(place != F.col("first")).select("key", "at", F.col("first.key").alias("first_key"))
+    joined = F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at"))  # the same for pairs without a gap
+    return (
+        again.withColumn("span", joined).groupBy("key", "span")
+        .agg(F.min("at").alias("start"), (F.max("at") + 1).alias("end"), F.collect_set("first_key").alias("first_keys"))
+        .groupBy("key").agg(F.collect_list(F.struct("start", "end", "first_keys")).alias("spans"))
     )
 
 
@@ -61,11 +55,16 @@ def without_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
     ``removed`` counts the sentences that go, and ``first_keys`` lists the rows that keep them. Texts
     without later repeats, null and empty ones have no row. Keys are unique.
     """
-    gone = repeated_sentences(rows, key, text)
     texts = rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kept = F.filter(sentences("text"), lambda s, i: ~F.array_contains("sentences", i))
-    return texts.join(gone, "key").select(
-        F.col("key").alias(key), F.array_join(kept, " ").alias(text), F.size("sentences").alias("removed"), "first_keys"
+    found = texts.join(repeated_spans(rows, key, text), "key").select("key", sentences("text").alias("s"), "spans")
+    size = lambda span: span["end"] - span["start"] + 1
+    chars = lambda span: F.length(F.array_join(F.slice("s", span["start"] + 1, size(span)), ""))
+    found = found.withColumn("spans", F.filter("spans", lambda span: chars(span) >= LEAST_CHARS)).where(F.size("spans") > 0)
+    kept = F.filter("s", lambda s, i: ~F.exists("spans", lambda span: i.between(span["start"], span["end"])))
+    return found.select(
+        F.col("key").alias(key), F.array_join(kept, " ").alias(text),
+        F.aggregate("spans", F.lit(0), lambda n, span: n + size(span)).alias("removed"),
+        F.array_sort(F.array_distinct(F.flatten("spans.first_keys"))).alias("first_keys"),
     )
 
 

@@ -162,6 +162,16 @@ def test_later_sentence_runs_go(spark):
     assert set(found) == {2} and found[2]["first_keys"] == [1] and found[2]["text"] == prose(3, 30)
 
 
+@pytest.mark.parametrize("sizes", [(25, 25, 25), (108, 45, 8, 26, 37, 5, 46), (6,) * 12, (70, 3)])
+def test_short_sentences_go_with_the_passage_they_repeat_in(spark, sizes):
+    passage = " ".join(chr(97 + i) * (n - 1) + "." for i, n in enumerate(sizes))
+    texts = [passage, f"Before it. {passage} After it.", passage, "Yes. No. One.", "Yes. No. Two."]
+    found = {r["doc_id"]: r for r in sentences.without_repeats(documents(spark, texts), "doc_id", "text").collect()}
+    assert {k: (r["text"], r["removed"], r["first_keys"]) for k, r in found.items()} == {
+        1: ("Before it. After it.", len(sizes), [0]), 2: ("", len(sizes), [0])
+    }
+
+
 def test_huffman_round_trip():
     rng = np.random.default_rng(1)
     for ids in (np.array([5]), np.zeros(300, int), rng.zipf(1.3, 40_000) % 60_000, np.repeat(np.arange(40), 2 ** np.minimum(np.arange(40), 16))):
