@@ -77,12 +77,12 @@ def award_blocks(targets: DataFrame, blocks: int = BLOCKS, shards: int = SHARDS)
 
 
 def mix_sources(rows: DataFrame, source: str, size: str, key: str, seed: int = 0) -> DataFrame:
-    """Add _source_size, _target, _taken and _shard: how many of each row's words the mix takes.
+    """Add _source_size, _target, _taken and _shards: how many of each row's words the mix takes.
 
     A source's awarded blocks hold target / quota words each, so they add up to its target. Words
     taken count repeats: where a target is over the source's size, the line of documents starts over.
-    At most one row of each source is taken in part, and none more than MOST_REPEATS times. The shard is
-    the one of the mix that holds the row's first words, null if nothing is taken.
+    At most one row of each source is taken in part, and none more than MOST_REPEATS times. ``_shards`` has
+    an entry for each time the row is taken, the shard of the mix that holds its first words then.
 
     A null source is a source of its own, and a null size counts as 0. Repeated rows are taken row by
     row. All input columns stay as they are; an empty table stays empty.
@@ -111,15 +111,20 @@ def mix_sources(rows: DataFrame, source: str, size: str, key: str, seed: int = 0
     goal = F.round("_target").cast("long")
     times = F.when(F.col("_source_size") > 0, F.call_function("div", goal, F.col("_source_size"))).otherwise(F.lit(0))
     rest = goal - F.col("_times") * F.col("_source_size")
-    block = F.floor(F.col("_at") * F.size("_blocks") / F.col("_target")).cast("int")
+
+    def shard(time: Column) -> Column:
+        block = F.floor((F.col("_at") + time * F.col("_source_size")) * F.size("_blocks") / F.col("_target")).cast("int")
+        return F.get(F.col("_blocks"), F.least(block, F.size("_blocks") - 1))["shard"]
+
+    last = F.ceil(F.col("_taken") / F.col("_words")) - 1
     return (
         rows.join(starts, ["_source", "_range"])
         .withColumn("_at", F.col("_start") + position)
         .join(plan, "_source")
         .withColumn("_times", times)
         .withColumn("_taken", F.col("_times") * F.col("_words") + F.greatest(F.lit(0), F.least(F.col("_words"), rest - F.col("_at"))))
-        .withColumn("_shard", F.when(F.col("_taken") > 0, F.get(F.col("_blocks"), F.least(block, F.size("_blocks") - 1))["shard"]))
-        .select(*columns, "_source_size", "_target", "_taken", "_shard")
+        .withColumn("_shards", F.when(F.col("_taken") > 0, F.transform(F.sequence(F.lit(0).cast("long"), last), shard)).otherwise(F.array().cast("array<int>")))
+        .select(*columns, "_source_size", "_target", "_taken", "_shards")
     )
 
 
@@ -136,11 +141,11 @@ def count_words(text: str) -> Column:
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target.
 
-    Returns doc_id, size, source_size, target, taken and shard.
+    Returns doc_id, size, source_size, target, taken and shards, one for each time the document is taken.
     """
     shared_dir(spark)
     documents = read_table(spark, tables_dir, "documents")
     sizes = documents.select("doc_id", "source", count_words("text").alias("size")).checkpoint()  # counts words once
     return mix_sources(sizes, "source", "size", "doc_id").select(
-        "doc_id", "size", *[F.col(f"_{c}").alias(c) for c in ("source_size", "target", "taken", "shard")]
+        "doc_id", "size", *[F.col(f"_{c}").alias(c) for c in ("source_size", "target", "taken", "shards")]
     )

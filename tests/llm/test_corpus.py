@@ -77,6 +77,16 @@ def test_mix_meets_targets_within_repeats(spark):
     assert all(target[s] <= 3 * total[s] for s in total)
 
 
+def test_repeats_of_a_small_source_reach_every_shard(spark):
+    sizes = [(i, "small" if i < 400 else "large", 10 if i < 400 else 1000) for i in range(800)]
+    mixed = mixing.mix_sources(spark.createDataFrame(sizes, "id long, source string, size long"), "source", "size", "id").collect()
+    assert all(len(r["_shards"]) == -(-r["_taken"] // r["size"]) for r in mixed)
+    small = [r["_shards"] for r in mixed if r["source"] == "small"]
+    assert all(len(s) == 3 and s[0] < s[1] < s[2] for s in small)
+    found = Counter(shard for s in small for shard in s)
+    assert set(found) == set(range(mixing.SHARDS)) and max(found.values()) <= 2 * min(found.values())
+
+
 def test_awards_follow_highest_quotients(spark):
     targets = {"a": 53.0, "b": 24.0, "c": 23.0}
     rows = [(s, 100, t) for s, t in targets.items()]
