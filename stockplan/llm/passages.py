@@ -1,34 +1,29 @@
 """Passages of LEAST_WORDS or more words that occur word for word in several places of a corpus.
 
-A suffix array over every word would be many times the corpus. This one is sparse: it keeps the suffixes
-that start where the hash of a few words is the lowest for some way around (minimisers). Such places depend
-on the text alone, so equal passages keep equal suffixes, the first of them within the first WINDOW words.
-Suffixes whose first KEY_WORDS words occur once are dropped. The others are sorted, each is compared with the
-next, and the match is followed to the left and to the right. They are sorted by what follows and again by
-what comes before, as the longest match on one side need not be the longest on both.
+Comparing every run of LEAST_WORDS words would take many times the corpus. Each such window belongs to one suffix,
+the one in its first WINDOW words that starts where the hash of a few words is the lowest (a minimiser). That
+depends on the window's text alone, so equal windows belong to equal suffixes, and the windows of suffixes whose
+first KEY_WORDS words occur once are dropped. Neighbouring windows of one suffix make a block. Equal blocks are
+reduced to their first place. Where a suffix has different blocks, their windows meet on their hash, and each is kept
+where it stands first.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockplan.sources.tables import read_table
-from stockplan.workspace import shared_dir, table_dir
+from stockplan.workspace import shared_dir
 
 LEAST_WORDS = 50
 GRAM = 8
 WINDOW = 32
 KEY_WORDS = LEAST_WORDS - WINDOW + 1
-BEFORE = WINDOW - 1
-"""Words kept to the left of a suffix; LEAST_WORDS are kept from its start on."""
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -61,145 +56,99 @@ def word_hashes(text: str | None) -> np.ndarray:
     return span_hashes(data, change[::2], change[1::2])
 
 
-def kept_suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the suffixes to keep, and the hash of the first KEY_WORDS words of each."""
-    n = len(words) - GRAM + 1
-    if n < WINDOW:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    grams = span_hashes(words, np.arange(n), np.arange(n) + GRAM)
-    lowest = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(axis=1)
-    at = np.unique(lowest + np.arange(len(lowest)))
-    at = at[at + KEY_WORDS <= len(words)]
-    return at, span_hashes(words, at, at + KEY_WORDS)
+def window_blocks(words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Blocks of a text's windows: hash of their suffix's first words, hash of all their words, first window, windows."""
+    n = len(words) - LEAST_WORDS + 1
+    if n < 1:
+        return (np.zeros(0, dtype=np.uint64),) * 2 + (np.zeros(0, dtype=np.int64),) * 2
+    starts = np.arange(n + WINDOW - 1)
+    grams = span_hashes(words, starts, starts + GRAM)
+    lowest = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(axis=1) + np.arange(n)
+    suffix, at, size = np.unique(lowest, return_index=True, return_counts=True)
+    return span_hashes(words, suffix, suffix + KEY_WORDS), span_hashes(words, at, at + size + LEAST_WORDS - 1), at, size
 
 
-def suffixes(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """Kept suffixes of every text: (suffix, key, at)."""
+def blocks(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """Blocks of every text: (suffix, block, key, at, size)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [kept_suffixes(word_hashes(t.as_py())) for t in batch.column(1)]
-            sizes = [len(at) for at, _ in found]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([k for _, k in found] or [[]]).astype(np.uint64).view(np.int64)),
-                batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), sizes))),
-                pa.array(np.concatenate([at for at, _ in found] or [[]]).astype(np.int32)),
-            ], ["suffix", "key", "at"])
+            found = [window_blocks(word_hashes(t.as_py())) for t in batch.column(1)]
+            if found:
+                suffix, block, at, size = map(np.concatenate, zip(*found, strict=True))
+                keys = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
+                columns = [pa.array(suffix.view(np.int64)), pa.array(block.view(np.int64)), keys, pa.array(at.astype(np.int32)), pa.array(size.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["suffix", "block", "key", "at", "size"])
 
-    return rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(run, "suffix long, key long, at int")
+    schema = "suffix long, block long, key long, at int, size int"
+    return rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(run, schema)
 
 
-def with_context(rows: DataFrame) -> DataFrame:
-    """For rows (key, text, places of (at, suffix)): each suffix with two bytes for each word around it.
+def windows(rows: DataFrame) -> DataFrame:
+    """For rows (key, text, blocks of (at, size, block, places)): each window as (window, block, step, key, at, places).
 
-    ``after`` has the suffix's first words, ``before`` those to its left, nearest first.
+    ``step`` counts the windows of a block from 0.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: tuple[list, ...] = ([], [], [], [], [])
-            for key, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-                words = word_hashes(text.as_py()).astype(">u2")
-                for place in places:
-                    at = place["at"]
-                    before = words[max(0, at - BEFORE) : at][::-1].tobytes()
-                    for column, value in zip(out, (place["suffix"], key, at, words[at : at + LEAST_WORDS].tobytes(), before), strict=True):
-                        column.append(value)
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], ["suffix", "key", "at", "after", "before"])
+            for key, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                at, size, block, places = (found.values.field(i).to_numpy() for i in range(4))
+                step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                start = np.repeat(at, size) + step
+                hashes = span_hashes(word_hashes(text.as_py()), start, start + LEAST_WORDS).view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(hashes), pa.array(np.repeat(block, size)), pa.array(step.astype(np.int32)),
+                    pa.array(np.full(len(step), key, dtype=np.int64)), pa.array(start.astype(np.int32)), pa.array(np.repeat(places, size)),
+                ], ["window", "block", "step", "key", "at", "places"])
 
-    return rows.mapInArrow(run, "suffix long, key long, at int, after binary, before binary")
-
-
-def common_words(a: bytes, b: bytes) -> int:
-    """Words that two contexts have in common from their start on."""
-    n = min(len(a), len(b)) // 2
-    differ = np.flatnonzero(np.frombuffer(a, dtype="<u2", count=n) != np.frombuffer(b, dtype="<u2", count=n))
-    return int(differ[0]) if len(differ) else n
-
-
-MATCH = "key long, first int, last int, other long"
-
-
-def compare_neighbours(ordered: list[tuple]) -> list[tuple]:
-    """Matches of LEAST_WORDS or more words between neighbours in sorted rows (suffix, key, at, after, before).
-
-    Each match gives a row (key, first word, last word, key of the other place) for either place.
-    """
-    found = []
-    for (suffix, key, at, after, before), (suffix2, key2, at2, after2, before2) in zip(ordered, ordered[1:], strict=False):
-        if suffix == suffix2:
-            right = LEAST_WORDS if after == after2 and len(after) == 2 * LEAST_WORDS else common_words(after, after2)
-            left = BEFORE if before == before2 and len(before) == 2 * BEFORE else common_words(before, before2)
-            if left + right >= LEAST_WORDS:
-                found += [(key, at - left, at + right - 1, key2), (key2, at2 - left, at2 + right - 1, key)]
-    return found
+    return rows.mapInArrow(run, "window long, block long, step int, key long, at int, places long")
 
 
 def repeated_passages(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """Repeated passages of every text: (key, first_word, last_word, other_key), words counted from 0.
+    """Repeated passages of every text: (key, first_word, last_word, first_key), words counted from 0.
 
-    Passages that touch or overlap are one row, and ``other_key`` is the smallest key that some of it was
-    matched with; it is the text's own key if it repeats itself. Texts without repeated passages, null and
-    short ones have no row. Keys are unique long integers. A passage in very many texts is sorted by its
-    context and key, so its suffixes spread over many tasks.
+    ``first_key`` is the text where the passage stands first in the corpus, by key and position. A
+    stretch whose parts stand first in different places has a row for each, and these may overlap. Texts without
+    repeated passages, null and short ones have no row. Keys are unique long integers.
     """
-    found = suffixes(rows, key, text).checkpoint()
-    repeated = found.groupBy("suffix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("suffix").checkpoint()
-    places = found.join(repeated, "suffix").groupBy("key").agg(F.collect_list(F.struct("at", "suffix")).alias("places"))
+    found = blocks(rows, key, text).checkpoint()
+    repeated = found.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), (F.min("block") != F.max("block")).alias("mixed")).where("n > 1")
+    distinct = (
+        found.join(repeated, "suffix").groupBy("block", "mixed")
+        .agg(F.min(F.struct("key", "at", "size")).alias("first"), F.count(F.lit(1)).alias("places")).checkpoint()
+    )
+    mixed = distinct.where("mixed").groupBy("first.key").agg(F.collect_list(F.struct("first.at", "first.size", "block", "places")).alias("blocks"))
     texts = rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    stored = table_dir(rows.sparkSession, "passages", uuid.uuid4().hex)  # contexts of one text overlap and compress well
-    with_context(texts.join(places, "key").select("key", "text", "places")).write.option("compression", "zstd").parquet(stored)
-    contexts = rows.sparkSession.read.parquet(stored)
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: list[tuple] = []
-        first: list[tuple] = []
-        for batch in batches:
-            ordered = last + list(zip(*(c.to_pylist() for c in batch.columns), strict=True))
-            first, last = first or ordered[:1], ordered[-1:]
-            yield matches(compare_neighbours(ordered), [])
-        if last:
-            yield matches([], first + last)
-
-    ends = "array<struct<suffix:long,key:long,at:int,after:binary,before:binary>>"
-    spans = []
-    for order in (["suffix", "after", "before", "key", "at"], ["suffix", "before", "after", "key", "at"]):
-        compared = (
-            contexts.select("suffix", "key", "at", "after", "before").repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(neighbours, f"{MATCH}, part int, ends {ends}").checkpoint()
-        )
-        borders = compared.where("ends is not null").orderBy("part").select("ends").collect()  # two suffixes a task
-        across = compare_neighbours([(r[0], r[1], r[2], bytes(r[3]), bytes(r[4])) for row in borders for r in row["ends"]])
-        spans += [compared.where("ends is null").select("key", "first", "last", "other"), rows.sparkSession.createDataFrame(across, MATCH)]
-
-    by_place = Window.partitionBy("key").orderBy("first", "last")
+    compared = windows(texts.join(mixed, "key").select("key", "text", "blocks")).checkpoint()
+    firsts = (
+        compared.groupBy("window").agg(F.min(F.struct("key", "at")).alias("first"), F.sum("places").alias("n"))
+        .where("n > 1").select("window", "first").checkpoint()
+    )
+    spans = (  # windows of a block overlap, so those that stand first in one place have no gap between them
+        compared.select("window", "block", "step").join(firsts, "window")
+        .groupBy("block", F.col("first.key").alias("first_key"), (F.col("first.at") - F.col("step")).alias("origin"))
+        .agg(F.min("step").alias("start"), F.max("step").alias("end"))
+    ).union(distinct.where("not mixed").select("block", "first.key", "first.at", F.lit(0), F.col("first.size") - 1))
+    by_place = Window.partitionBy("key", "first_key", "shift").orderBy("first", "last")
     reach = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        reduce(DataFrame.union, spans).distinct()
+        found.select("block", "key", "at").join(spans, "block")
+        .select(
+            "key", "first_key", (F.col("origin") - F.col("at")).alias("shift"),
+            (F.col("at") + F.col("start")).alias("first"), (F.col("at") + F.col("end") + LEAST_WORDS - 1).alias("last"),
+        )
         .withColumn("new", F.coalesce((F.col("first") > reach + 1).cast("int"), F.lit(1)))
         .withColumn("passage", F.sum("new").over(by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("key", "passage").agg(F.min("first").alias("first_word"), F.max("last").alias("last_word"), F.min("other").alias("other_key"))
-        .select(F.col("key").alias(key), "first_word", "last_word", "other_key")
+        .groupBy("key", "first_key", "shift", "passage").agg(F.min("first").alias("first_word"), F.max("last").alias("last_word"))
+        .select(
+            F.col("key").alias(key), "first_word", "last_word", "first_key",
+        )
     )
 
 
-def matches(found: list[tuple], ends: list[tuple]) -> pa.RecordBatch:
-    """Matches as a batch; or one row with a task's first and last suffix, to compare with other tasks'."""
-    names = ["suffix", "key", "at", "after", "before"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-    end = pa.list_(pa.struct(list(zip(names, kinds, strict=True))))
-    if ends:
-        found = [(None,) * 4]
-    columns = list(zip(*found, strict=True)) if found else [[]] * 4
-    arrays = [pa.array(c, k) for c, k in zip(columns, [pa.int64(), pa.int32(), pa.int32(), pa.int64()], strict=True)]
-    given = [[dict(zip(names, e, strict=True)) for e in ends]] if ends else [None] * len(found)
-    part = pa.array([TaskContext.get().partitionId()] * len(found), pa.int32())
-    return pa.RecordBatch.from_arrays([*arrays, part, pa.array(given, end)], ["key", "first", "last", "other", "part", "ends"])
-
-
 def find_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repeated passages of all documents: doc_id, first_word, last_word, other_doc_id."""
+    """Repeated passages of all documents: doc_id, first_word, last_word, first_doc_id."""
     shared_dir(spark)
     found = repeated_passages(read_table(spark, tables_dir, "documents"), "doc_id", "text")
-    return found.withColumnRenamed("other_key", "other_doc_id")
+    return found.withColumnRenamed("first_key", "first_doc_id")

@@ -165,6 +165,25 @@ def test_repeated_passages_equal_brute_force(spark):
     assert {(r["doc_id"], k) for r in found for k in range(r["first_word"], r["last_word"] + 1)} == expected
 
 
+def test_passages_among_many_edited_copies_are_kept_once(spark):
+    rng, base, texts = random.Random(4), prose(60, 300).split(), []
+    for i in range(80):  # made-up edits leave runs of 30 to 75 words
+        copy, at = list(base), rng.randrange(60)
+        while at < len(copy):
+            copy[at] = f"edit{i}x{at}"
+            at += rng.randrange(31, 77)
+        texts.append(" ".join(copy))
+    places = defaultdict(list)
+    for i, t in enumerate(texts):
+        w = t.split()
+        for at in range(len(w) - passages.LEAST_WORDS + 1):
+            places[tuple(w[at : at + passages.LEAST_WORDS])].append((i, at))
+    repeated = [p for p in places.values() if len(p) > 1]
+    found = passages.repeated_passages(documents(spark, texts), "doc_id", "text").collect()
+    covered = {(r["doc_id"], k) for r in found for k in range(r["first_word"], r["last_word"] + 1)}
+    assert covered == {(i, at + k) for p in repeated for i, at in p for k in range(passages.LEAST_WORDS)}
+
+
 def test_later_sentence_runs_go(spark):
     notice = "This notice stands below every page of the site. All rights to it are kept by nobody at all."
     texts = [prose(1, 30) + ".", prose(2, 30) + ". " + notice, notice + " " + prose(3, 30), None, ""]
