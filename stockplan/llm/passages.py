@@ -106,9 +106,10 @@ def windows(rows: DataFrame) -> DataFrame:
 
 
 def repeated_passages(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """Repeated passages of every text: (key, first_word, last_word, first_key), words counted from 0.
+    """Repeated passages of every text: (key, first_word, last_word, first_key, first_at, kept), words counted from 0.
 
-    ``first_key`` is the text where the passage stands first in the corpus, by key and position. A
+    ``first_key`` and ``first_at`` are the text and word where the passage stands first in the corpus, by key and
+    position. ``kept`` marks that place; a corpus without repeats lacks the words of all other rows. A
     stretch whose parts stand first in different places has a row for each, and these may overlap. Texts without
     repeated passages, null and short ones have no row. Keys are unique long integers.
     """
@@ -142,13 +143,14 @@ def repeated_passages(rows: DataFrame, key: str, text: str) -> DataFrame:
         .withColumn("passage", F.sum("new").over(by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy("key", "first_key", "shift", "passage").agg(F.min("first").alias("first_word"), F.max("last").alias("last_word"))
         .select(
-            F.col("key").alias(key), "first_word", "last_word", "first_key",
+            F.col("key").alias(key), "first_word", "last_word", "first_key", (F.col("first_word") + F.col("shift")).alias("first_at"),
+            ((F.col("key") == F.col("first_key")) & (F.col("shift") == 0)).alias("kept"),
         )
     )
 
 
 def find_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repeated passages of all documents: doc_id, first_word, last_word, first_doc_id."""
+    """Repeated passages of all documents: doc_id, first_word, last_word, first_doc_id, first_at, kept."""
     shared_dir(spark)
     found = repeated_passages(read_table(spark, tables_dir, "documents"), "doc_id", "text")
     return found.withColumnRenamed("first_key", "first_doc_id")

@@ -182,6 +182,11 @@ def test_passages_among_many_edited_copies_are_kept_once(spark):
     found = passages.repeated_passages(documents(spark, texts), "doc_id", "text").collect()
     covered = {(r["doc_id"], k) for r in found for k in range(r["first_word"], r["last_word"] + 1)}
     assert covered == {(i, at + k) for p in repeated for i, at in p for k in range(passages.LEAST_WORDS)}
+    starts = {
+        (r["doc_id"], r["first_word"] + k, r["first_key"], r["first_at"] + k, r["kept"])
+        for r in found for k in range(r["last_word"] - r["first_word"] - passages.LEAST_WORDS + 2)
+    }
+    assert starts >= {(*place, *min(p), place == min(p)) for p in repeated for place in p}
 
 
 def test_later_sentence_runs_go(spark):
