@@ -39,6 +39,9 @@ FRAME_NAMES = re.compile(
 )
 """Words in class, id and role that mark page furniture and reader comments."""
 
+OWN_PROSE = re.compile(r"(?<![a-z])(comments?|commentlist|respond|disqus\w*|replies|cookies?|consent|gdpr|notice|popup|modal|overlay)(?![a-z])")
+"""Frame names of parts that can hold more prose than the article; others that do are wrappers around it."""
+
 LAYOUT_NAMES = re.compile(r"\S*(?<![a-z])(has|with|no|without)-\S*")
 """Names that say what an element's page layout has, not what the element is."""
 
@@ -59,15 +62,18 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag; whether its text is silent, framed, in an article
+        self.open: list[tuple[str, bool, tuple[int, ...], int | None]] = []  # tag; if silent; frames; how many are around its article
+        self.places: list[tuple[tuple[int, ...], int | None]] = []  # of each block: frames; how many are around its article
+        self.wrappers: list[bool] = []  # of each frame: whether it may be a wrapper around the content
         self.text: list[str] = []
         self.links = self.linked = 0
 
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            _, _, framed, article = self.open[-1] if self.open else ("", False, False, False)
-            self.blocks.append(Block(" ".join(words), len(words), min(self.linked, len(words)), framed, article))
+            _, _, frames, article = self.open[-1] if self.open else ("", False, (), None)
+            self.blocks.append(Block(" ".join(words), len(words), min(self.linked, len(words)), bool(frames), article is not None))
+            self.places.append((frames, article))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -77,12 +83,17 @@ class _Reader(HTMLParser):
             return
         if tag == "a" and self.links:
             self.handle_endtag("a")
-        _, silent, framed, article = self.open[-1] if self.open else ("", False, False, False)
+        _, silent, frames, article = self.open[-1] if self.open else ("", False, (), None)
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         hidden = any(k == "hidden" or (k == "style" and v and re.search(r"display\s*:\s*none", v)) for k, v in attrs)
-        headed = not article and (tag == "header" or re.search(r"(?<![a-z])header(?![a-z])", names))  # an article may have its own
+        headed = article is None and (tag == "header" or re.search(r"(?<![a-z])header(?![a-z])", names))  # an article may have its own
         frame = tag not in ("html", "body") and bool(tag in FRAME or headed or FRAME_NAMES.search(LAYOUT_NAMES.sub("", names)))
-        self.open.append((tag, silent or tag in SILENT or hidden, framed or frame, article or tag in ARTICLE))
+        if tag in ARTICLE and article is None:
+            article = len(frames)
+        if frame:
+            frames = (*frames, len(self.wrappers))
+            self.wrappers.append(tag not in FRAME - {"form"} and not OWN_PROSE.search(names))
+        self.open.append((tag, silent or tag in SILENT or hidden, frames, article))
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -99,6 +110,24 @@ class _Reader(HTMLParser):
             if self.links:
                 self.linked += len(data.split())
 
+    def framed_blocks(self) -> list[Block]:
+        """The blocks, framed only by what frames them and not the page's content.
+
+        A form or named wrapper with most of the page's unlinked words is no frame. If every article still
+        stands in a frame, what is around the articles is none either.
+        """
+        prose = [b.words - b.linked for b in self.blocks]
+        total, held = sum(prose), [0] * len(self.wrappers)
+        for (frames, _), words in zip(self.places, prose, strict=True):
+            for frame in frames:
+                held[frame] += words
+        real = [not wrapper or 2 * words <= total for wrapper, words in zip(self.wrappers, held, strict=True)]
+        wrapped = all(any(real[f] for f in frames[:article]) for frames, article in self.places if article is not None)
+        return [
+            block._replace(framed=any(real[f] for f in frames[(article or 0) if wrapped else 0 :]))
+            for block, (frames, article) in zip(self.blocks, self.places, strict=True)
+        ]
+
 
 def read_blocks(html: str | None) -> list[Block]:
     """Text blocks of a page in page order."""
@@ -106,7 +135,7 @@ def read_blocks(html: str | None) -> list[Block]:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader.framed_blocks()
 
 
 LABELLED = """

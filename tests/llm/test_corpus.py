@@ -257,10 +257,16 @@ def test_near_vectors_of_a_large_group_are_found(spark, n, members, cosine):
 
 
 # Made-up pages.
+STORY = "A long enough paragraph of text that tells a story in plain words, and goes on for a while."
 PAGES = [
     ("<nav><a>Home</a></nav><article><h1>Title</h1><p>One &amp; <b>t</b>wo.<p>x<aside>ad</aside></article><footer>f</footer>", "Title One & two. x"),
     ("<div class='menu'><a href=1>Home</a></div><div><p>A long enough paragraph of text that tells a story in plain words.</p><p>So.</p></div>"
      "<div id=comments><p>I liked this story very much, thanks for writing it down.</p></div>", "A long enough paragraph of text that tells a story in plain words. So."),
+    *((f"<{tag}><div class=menu><a href=1>Home</a></div><p>{STORY}</p><p>{STORY}</p><div class=sidebar><p>Short note on the side.</p></div></{tag.split()[0]}>",
+       f"{STORY} {STORY}") for tag in ("form id=aspnetForm", "div class='layout sidebar-right'", "div class=menu-open")),
+    (f"<div class=menu-open><article><p>{STORY}</p></article></div><aside><p>{STORY}</p><p>{STORY}</p></aside>", STORY),
+    (f"<article><p>{STORY}</p></article><div class=related><article><p>Another story in a few words.</p></article></div>", STORY),
+    (f"<div><p>{STORY}</p></div><div id=comments><p>{STORY}</p><p>{STORY}</p></div>", STORY),
     ("<script>var a = '<p>';</script><style>p{}</style>", ""), ("", ""), (None, ""),
 ]
 
