@@ -21,11 +21,11 @@ from stockplan.workspace import shared_dir, table_dir
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null, empty and letterless texts.
 
-    The model learns from the documents that name their language. If none does, all stay.
+    The model learns from the documents that name their language. If none does, all with letters stay.
     """
     model = language.train(docs, "text", "lang", "doc_id")
     if not model.languages:
-        return docs
+        return docs.where(language.has_letters("text"))
     found = language.language_of(spark, "text", model)["lang"]
     return docs.where(found != language.UNKNOWN)
 

@@ -153,6 +153,16 @@ def language_of(spark: SparkSession, text: str, model: LanguageModel) -> Column:
     return predict(F.col(text))
 
 
+def has_letters(text: str) -> Column:
+    """Whether column ``text`` has a letter, and so a language; false for null."""
+
+    @F.pandas_udf("boolean")
+    def find(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+    return find(F.col(text))
+
+
 def is_held_out(key: str) -> Column:
     """True for the fifth of the rows that training leaves out, chosen by a checksum of the key."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % 5 == 0

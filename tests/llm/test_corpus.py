@@ -276,6 +276,15 @@ def test_main_text(html, text):
     assert pages.main_text(html, pages.learn()) == text
 
 
+def test_letterless_texts_go_whether_or_not_languages_are_named(spark):
+    docs = documents(spark, [*ODD, "12 34", "\u00e9"])
+    kept = [
+        sorted(r["doc_id"] for r in corpus_pipeline.keep_identified(spark, d, "").collect())
+        for d in (docs, docs.withColumn("lang", F.lit(None).cast("string")))
+    ]
+    assert kept == [[4, 5, 6, 7, 9]] * 2
+
+
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     item = prose(500, 40)
     texts = [*ODD, prose(6, 200), prose(7, 100) + " " + item, prose(8, 150)]
