@@ -13,17 +13,19 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.sources.tables import read_table
+from stockplan.workspace import shared_dir
 
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
@@ -62,14 +64,27 @@ class Index(NamedTuple):
     span: int
 
 
-def build_index(items: list[tuple[int | None, list[str], list[str]]]) -> Index:
-    """Index items (id, question words, answer words); items without words are left out."""
+class Statistics(NamedTuple):
+    """What term weights depend on: items with words, their mean length, and in how many of them each term occurs."""
+
+    items: int
+    mean: float
+    found_in: dict[str, int]
+
+
+def build_index(items: list[tuple[int | None, list[str], list[str]]], whole: Statistics | None = None) -> Index:
+    """Index items (id, question words, answer words); items without words are left out.
+
+    If the items are a part of a benchmark, ``whole`` has the statistics of all of it.
+    """
     items = sorted((i for i in items if i[1] or i[2]), key=lambda i: len(i[1]) + len(i[2]))
     terms: dict[str, int] = {}
     counts = [Counter(terms.setdefault(w, len(terms)) for w in chain(q, a)) for _, q, a in items]
     found_in = np.bincount(np.fromiter(chain.from_iterable(counts), dtype=np.int64), minlength=len(terms)) if items else np.zeros(0)
-    idf = np.log(1 + (len(items) - found_in + 0.5) / (found_in + 0.5))
-    mean = np.mean([c.total() for c in counts]) if items else 1.0
+    n_items, mean, holders = len(items), np.mean([c.total() for c in counts]) if items else 1.0, found_in
+    if whole:
+        n_items, mean, holders = whole.items, whole.mean, np.array([whole.found_in[t] for t in terms], dtype=float)
+    idf = np.log(1 + (n_items - holders + 0.5) / (holders + 0.5))
     gains = []
     for c in counts:
         norm = K1 * (1 - B + B * c.total() / mean)
@@ -181,17 +196,41 @@ def leaks(spark: SparkSession, text: str, index: Index) -> Column:
     return search(F.col(text))
 
 
+def statistics(items: DataFrame) -> Callable[[list[tuple]], Statistics]:
+    """Count the terms of all rows (question, answer) once; returns the statistics for the terms of given items."""
+
+    @F.pandas_udf("array<string>")
+    def split(questions: pd.Series, answers: pd.Series) -> pd.Series:
+        return pd.Series([words(q) + words(a) for q, a in zip(questions, answers, strict=True)], dtype=object)
+
+    shared_dir(items.sparkSession)
+    held = items.select(split("question", "answer").alias("terms")).where(F.size("terms") > 0).checkpoint()
+    n_items, mean = held.agg(F.count(F.lit(1)), F.avg(F.size("terms"))).first()
+    counts = held.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+
+    def of(batch: list[tuple]) -> Statistics:
+        terms = pa.table({"term": pa.array(sorted({w for _, q, a in batch for w in chain(q, a)}), pa.string())})
+        found = counts.join(items.sparkSession.createDataFrame(terms), "term").select("term", "n").toArrow()
+        return Statistics(n_items, mean, dict(zip(*(c.to_pylist() for c in found.columns), strict=True)))
+
+    return of
+
+
 def indexes(items: DataFrame) -> Iterator[Index]:
-    """Indexes over all rows (item_id, question, answer), each of about INDEX_WORDS words at most."""
-    batch, total = [], 0
+    """Indexes over all rows (item_id, question, answer), each of about INDEX_WORDS words at most.
+
+    Weights are those of one index over all rows, however many there are.
+    """
+    batch, total, whole = [], 0, None
     for row in items.select("item_id", "question", "answer").toLocalIterator():
-        batch.append((row["item_id"], words(row["question"]), words(row["answer"])))
-        total += len(batch[-1][1]) + len(batch[-1][2])
         if total >= INDEX_WORDS:
-            yield build_index(batch)
+            whole = whole or statistics(items)
+            yield build_index(batch, whole(batch))
             batch, total = [], 0
+        batch.append((row["item_id"], words(row["question"]), words(row["answer"])))
+        total += len(batch[-1][1]) + len(batch[-1][2])
     if batch:
-        yield build_index(batch)
+        yield build_index(batch, whole and whole(batch))
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:

@@ -152,6 +152,17 @@ def test_benchmark_items_are_found_whole_or_lightly_changed(spark):
     assert found == [[], [3], [4]] + [[]] * len(ODD)
 
 
+def test_item_weights_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rows = [(i, prose(i, 12) + " the same", "or not" * (i % 2)) for i in range(20)] + [(20, None, "")]
+    items, found = spark.createDataFrame(rows, "item_id long, question string, answer string"), []
+    for most in (decontamination.INDEX_WORDS, 60):
+        monkeypatch.setattr(decontamination, "INDEX_WORDS", most)
+        made = list(decontamination.indexes(items))
+        names = [list(index.terms) for index in made]
+        found.append({(item[0], n[t]): g for index, n in zip(made, names) for item, gain in zip(index.items, index.gains) for t, g in gain.items()})
+    assert len(made) > 1 and found[1] == pytest.approx(found[0])
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared_text = prose(50, 70)
     texts = [prose(i, 120) + " " + shared_text * (i % 2) + " " + prose(900 + i, 60) for i in range(8)] + ODD[:5] + [prose(77, 60) + " " + prose(77, 60)]
