@@ -11,5 +11,8 @@ Each module holds one operator on DataFrames and the job that applies it to a fo
 * ``decontamination``  documents that hold benchmark items;
 * ``neighbours``       near-duplicate embedding vectors;
 * ``pages``            main text of web pages;
-* ``tokens``           token ids in a compressed block format.
+* ``negatives``        hard negatives for training embedding models;
+* ``filter_audit``     what quality filters remove in every order;
+* ``tokens``           token ids in a compressed block format;
+* ``pieces``           token ids of SentencePiece models, and texts from ids.
 """
