@@ -1,8 +1,11 @@
-"""The global model: one gradient-boosted tree regressor over all series' training rows.
+"""The global model: gradient-boosted regression trees over all series' training rows.
 
 Store and item enter as plain numbers next to the lags, rolling means and calendar parts. Every
 holdout day is scored directly from its own features, never from other forecasts. Training runs on
 MLlib, which bins features into histograms and aggregates them per tree level across the cluster.
+
+Boosting goes on in blocks of rounds. Each block learns what the blocks before it leave of the sales, and the
+error on rows kept out of the training says when another block isn't worth its time.
 """
 
 from __future__ import annotations
@@ -11,10 +14,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockplan import KEYS
@@ -26,39 +28,65 @@ from stockplan.operators.forecast import clip_forecast
 class BoostingParams:
     """Squared-error boosting settings.
 
-    MLlib fits each tree to twice the residual and gives the first tree full weight, so a step size of
-    0.025 here matches a learning rate of 0.05 in libraries that fit the plain residual. Histogram
-    boosters that cap a tree at 31 leaves grow trees of about 2^5 leaves whatever their depth limit,
-    so depth 5 is the matching tree size in MLlib, which grows trees level by level.
+    MLlib fits each tree to twice the residual, so a step size here matches a learning rate of twice its size
+    in libraries that fit the plain residual. Histogram boosters that cap a tree at 31 leaves grow trees of about
+    2^5 leaves whatever their depth limit, so depth 5 is the matching tree size in MLlib, which grows trees
+    level by level. ``max_iter`` bounds the rounds of all blocks together. Boosting stops at the first block that
+    lowers the mean absolute error on the rows kept out by less than the share ``least_gain``, and a block that
+    raises it is dropped. (Squared errors there hang on a few days of exceptional sales.)
     """
 
     max_iter: int = 400
+    block: int = 30
+    least_gain: float = 0.005
     max_depth: int = 5
-    step_size: float = 0.025
+    step_size: float = 0.1
     min_instances_per_node: int = 20
     max_bins: int = 255
     seed: int = 42
     checkpoint_interval: int = 10
 
 
-def fit_global_model(training: DataFrame, params: BoostingParams = BoostingParams(), features: Sequence[str] | None = None) -> PipelineModel:
-    """Fit the assembler and boosted trees on ``training`` (target ``sales``)."""
+HELD_OUT_ONE_IN = 10
+"""One training row in so many measures the error instead of being learned from."""
+
+
+class GlobalModel:
+    """The assembler and the fitted blocks; a forecast is the sum of the blocks' predictions."""
+
+    def __init__(self, assembler: VectorAssembler, step_size: float):
+        self.assembler, self.step_size = assembler, step_size
+        self.blocks: list[GBTRegressionModel] = []
+
+    def predicted_by(self, rows: DataFrame, block: GBTRegressionModel, first: bool) -> DataFrame:
+        """``rows`` with the prediction of a block added to ``_prediction``.
+
+        MLlib gives the first tree of a fit its full weight. Only the first block needs that to reach the level
+        of sales; in later ones that tree is weighted like any other.
+        """
+        block.setPredictionCol("_block")
+        whole, columns = block.transform(rows), [*rows.columns]
+        added = F.col("_block")
+        if not first:
+            tree = block.trees[0]
+            tree.setFeaturesCol("_features").setPredictionCol("_first")
+            whole, added = tree.transform(whole), added - (1 - self.step_size * 2) * F.col("_first")
+        return whole.withColumn("_prediction", F.col("_prediction") + added).select(columns)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``_prediction``."""
+        out = self.assembler.transform(rows).withColumn("_prediction", F.lit(0.0))
+        for at, block in enumerate(self.blocks):
+            out = self.predicted_by(out, block, at == 0)
+        return out.drop("_features")
+
+
+def fit_global_model(training: DataFrame, params: BoostingParams = BoostingParams(), features: Sequence[str] | None = None) -> GlobalModel:
+    """Fit the boosted trees on ``training`` (target ``sales``)."""
     names = list(features) if features is not None else feature_names()
     assembler = VectorAssembler(inputCols=names, outputCol="_features", handleInvalid="keep")
-    gbt = GBTRegressor(
-        featuresCol="_features",
-        labelCol="_label",
-        predictionCol="_prediction",
-        lossType="squared",
-        maxIter=params.max_iter,
-        maxDepth=params.max_depth,
-        stepSize=params.step_size,
-        minInstancesPerNode=params.min_instances_per_node,
-        maxBins=params.max_bins,
-        seed=params.seed,
-        checkpointInterval=params.checkpoint_interval,
-    )
-    data = training.select(*names, F.col("sales").cast("double").alias("_label"))
+    held_out: Column = F.pmod(F.xxhash64(*names, "sales"), F.lit(HELD_OUT_ONE_IN)) == 0
+    data = training.select(*names, F.col("sales").cast("double").alias("_sales"), held_out.alias("_held_out"))
     # Every boosting round makes several passes over the rows; spread them over at least one task
     # per core so no pass waits on a few large partitions.
     cores = training.sparkSession.sparkContext.defaultParallelism
@@ -67,19 +95,34 @@ def fit_global_model(training: DataFrame, params: BoostingParams = BoostingParam
     # Assemble the feature vectors once and keep them (spilling to disk if memory is short): the
     # booster's set-up passes (split candidates, metadata, counts) would otherwise each recompute
     # the feature windows and the repartition.
-    vectors = assembler.transform(data).select("_features", "_label").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        booster = gbt.fit(vectors)
-    finally:
-        vectors.unpersist()
-    return PipelineModel(stages=[assembler, booster])
+    rows = assembler.transform(data).select("_features", "_sales", "_held_out", F.lit(0.0).alias("_prediction")).persist(StorageLevel.MEMORY_AND_DISK)
+    model, left, best = GlobalModel(assembler, params.step_size), params.max_iter, None
+    while left > 0:
+        booster = GBTRegressor(
+            featuresCol="_features", labelCol="_label", predictionCol="_block", lossType="squared", maxIter=min(params.block, left),
+            maxDepth=params.max_depth, stepSize=params.step_size, minInstancesPerNode=params.min_instances_per_node,
+            maxBins=params.max_bins, seed=params.seed + len(model.blocks), checkpointInterval=params.checkpoint_interval,
+        )
+        missed = F.col("_sales") - F.col("_prediction")
+        learned = rows.where("not _held_out")
+        block = booster.fit((rows if learned.isEmpty() else learned).select("_features", missed.alias("_label")))
+        after = model.predicted_by(rows, block, not model.blocks).persist(StorageLevel.MEMORY_AND_DISK)
+        error = after.where("_held_out").agg(F.avg(F.abs(missed))).first()[0]
+        rows.unpersist()
+        rows, left = after, left - params.block
+        if best is None or error is None or error < best:
+            model.blocks.append(block)
+        if best is not None and error is not None and error > best * (1 - params.least_gain):
+            break
+        best = error
+    rows.unpersist()
+    return model
 
 
-def global_forecast(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def global_forecast(model: GlobalModel, rows: DataFrame) -> DataFrame:
     """``rows`` (feature table rows) with ``forecast``: the model's prediction floored at 0.
 
     Fill missing inputs first (``features.fill_missing_features``); any that remain reach the trees
     as NaN, so every row still gets a forecast.
     """
-    scored = model.transform(rows)
-    return scored.withColumn("forecast", clip_forecast(F.col("_prediction"))).drop("_features", "_prediction")
+    return model.transform(rows).withColumn("forecast", clip_forecast(F.col("_prediction"))).drop("_prediction")

@@ -7,6 +7,9 @@ in one job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,33 @@ from stockplan.workspace import shared_dir
 DAYS_A_YEAR = 365
 
 
+CENTRAL = (
+    (-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00),
+    (-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02, 6.680131188771972e01, -1.328068155288572e01, 1.0),
+)
+TAIL = (
+    (-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00, -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00),
+    (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00, 1.0),
+)
+"""Coefficients, highest power first, of Acklam's rational approximation of the inverse normal distribution.
+
+Its relative error is below 1.2e-9.
+"""
+
+
+def service_z(level: Column) -> Column:
+    """z of a cycle service level: what a standard normal variable stays below with that probability.
+
+    Null for levels that aren't between 0 and 1.
+    """
+    ratio = lambda x, tables: reduce(lambda acc, c: acc * x + c, map(F.lit, tables[0])) / reduce(lambda acc, c: acc * x + c, map(F.lit, tables[1]))
+    off = level - 0.5
+    tail = F.least(level, 1 - level)
+    outer = ratio(F.sqrt(-2 * F.ln(tail)), TAIL)
+    inner = off * ratio(off * off, CENTRAL)
+    return F.when((level > 0) & (level < 1), F.when(tail >= 0.02425, inner).otherwise(F.when(off < 0, outer).otherwise(-outer)))
+
+
 def demand_stats(history: DataFrame) -> DataFrame:
     """Per series: non-null history days, their mean ``mu`` and sample standard deviation ``sigma_hist``."""
     return history.groupBy(*KEYS).agg(
@@ -176,7 +206,21 @@ def top_rank(count: Column, fraction: float = 0.2, strict: bool = False) -> Colu
     return F.least(F.greatest(cut, F.lit(1)), count).cast("bigint")
 
 
-def tiered_policies(policies: DataFrame, pareto: DataFrame, plans: dict[str, tuple[float, float]], cfg: PlanConfig) -> DataFrame:
+def policies_by_level(policies: DataFrame, levels: Sequence[float], cfg: PlanConfig) -> DataFrame:
+    """Each policy row sized for every service level: (store, item, plan, tier, z, safety_stock, order_up_to).
+
+    ``plan`` is the policy and ``tier`` the service level; z is rounded to 4 decimals, as in parameter tables.
+    """
+    wrong = [level for level in levels if not 0 < level < 1]
+    if wrong:
+        raise ValueError(f"service levels {wrong} are not between 0 and 1")
+    prot, tier = F.lit(cfg.protection_days), F.explode(F.array(*map(F.lit, map(float, sorted(set(levels))))))
+    buffer = safety_stock(F.col("z"), F.col("sigma"), prot)
+    sized = policies.select(*KEYS, F.col("policy").alias("plan"), "mu", "sigma", tier.alias("tier")).withColumn("z", F.round(service_z(F.col("tier")), 4))
+    return sized.select(*KEYS, "plan", "tier", "z", buffer.alias("safety_stock"), order_up_to(F.col("mu"), prot, buffer).alias("order_up_to"))
+
+
+def tiered_policies(policies: DataFrame, pareto: DataFrame, plans: dict[str, tuple[float | Column, float | Column]], cfg: PlanConfig) -> DataFrame:
     """Each series' policy under several service plans, with (plan, tier) in place of ``policy``.
 
     ``pareto`` is a curve with ``n_series``: series up to its top rank are 'vital', the others 'rest'.
@@ -218,18 +262,24 @@ def top_share(pareto: DataFrame, fraction: float = 0.2, strict: bool = False) ->
     )
 
 
-def history_moments(panel: DataFrame, first_cutoff: Column) -> DataFrame:
-    """Per series and day from ``first_cutoff`` on, plus one row for everything before it (``day`` null):
-    count, sum and sum of squares of non-null sales, as exact integers.
+def history_moments(panel: DataFrame, cutoffs: DataFrame, first_day: Column) -> DataFrame:
+    """Per series and cutoff: count ``n``, sum ``s`` and sum of squares ``ss`` of the non-null sales before it, exact.
 
-    Summing these over the rows before any later cutoff gives that cutoff's history mean and
-    variance without rescanning the panel once per cutoff.
+    Each day belongs to the first cutoff after it. A series' sums for that stretch are added up from cutoff to
+    cutoff, and go on to the cutoffs before which it has no new days. ``cutoffs`` are distinct days after ``first_day``.
     """
-    day = F.when(F.col("date") >= first_cutoff, F.col("date"))
-    s = F.col("sales").cast("decimal(20,0)")
-    return panel.groupBy(*KEYS, day.alias("day")).agg(
-        F.count("sales").alias("n"), F.sum(s).alias("s"), F.sum(s * s).alias("ss")
+    previous = F.coalesce(F.lag("cutoff").over(Window.orderBy("cutoff")), first_day)  # at most the days of the panel
+    days = cutoffs.withColumn("previous", previous).select("cutoff", F.explode(F.sequence("previous", F.date_sub("cutoff", 1))).alias("date"))
+    sales = F.col("sales").cast("decimal(20,0)")
+    stretches = panel.join(F.broadcast(days), "date").groupBy(*KEYS, "cutoff").agg(
+        F.count("sales").alias("n"), F.sum(sales).alias("s"), F.sum(sales * sales).alias("ss")
     )
+    series = Window.partitionBy(*KEYS).orderBy("cutoff")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every, following = cutoffs.agg(F.collect_list("cutoff")).scalar(), F.lead("cutoff").over(series)
+    added = stretches.select(*KEYS, "cutoff", every.alias("_every"), following.alias("_next"), *[F.sum(c).over(so_far).alias(c) for c in ("n", "s", "ss")])
+    valid = F.filter("_every", lambda c: (c >= F.col("cutoff")) & (F.col("_next").isNull() | (c < F.col("_next"))))
+    return added.withColumn("cutoff", F.explode(valid)).drop("_every", "_next")
 
 
 def policy_grid(panel: DataFrame, configs: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
@@ -244,11 +294,7 @@ def policy_grid(panel: DataFrame, configs: DataFrame, first_day: Column, last_da
     horizon = F.greatest(F.col("horizon_days"), F.lit(0))
     cfg = configs.select("*", F.date_sub(last_day, horizon - 1).alias("cutoff"))
     cutoffs = cfg.select("cutoff").filter(F.col("cutoff") > first_day).distinct()
-    moments = history_moments(panel, cutoffs.agg(F.min("cutoff")).scalar())
-    joined = moments.join(F.broadcast(cutoffs), F.col("day").isNull() | (F.col("day") < F.col("cutoff")))
-    sums = joined.groupBy("cutoff", *KEYS).agg(
-        F.sum("n").cast("decimal(20,0)").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss")
-    ).filter(F.col("n") >= 2)
+    sums = history_moments(panel, cutoffs, first_day).filter(F.col("n") >= 2).withColumn("n", F.col("n").cast("decimal(20,0)"))
     num = (F.col("n") * F.col("ss") - F.col("s") * F.col("s")).cast("double")
     var = num / (F.col("n") * (F.col("n") - 1)).cast("double")
     stats = sums.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from stockplan import KEYS
 from stockplan.functions import day_name, safe_ratio, weekday
 
 
-def panel_profile(panel: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+def panel_profile(panel: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Rows, distinct stores and items, date range, ``series`` (stores x items, as usually reported,
     which overstates a ragged panel) and ``observed_series`` (distinct pairs).
 
@@ -151,6 +153,15 @@ def store_item_means(panel: DataFrame) -> DataFrame:
     return panel.groupBy(*KEYS).agg(F.avg("sales").alias("avg_sales"), F.count("sales").alias("days"))
 
 
+def demand_matrix(means: DataFrame, items: Sequence[int]) -> DataFrame:
+    """The demand matrix in wide form: a row for each store with a mean, and a column ``item_<id>`` for each of ``items``.
+
+    Items that a store doesn't sell are null. Naming the items keeps the columns the same from run to run.
+    """
+    cells = means.groupBy("store").pivot("item", list(items)).agg(F.first("avg_sales"))
+    return cells.select("store", *[F.col(f"`{item}`").alias(f"item_{item}") for item in items])
+
+
 def region_category_year(panel: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly units, series and stores by store region and product category."""
     dims = panel.join(stores.select("store", "region"), "store").join(products.select("item", "category"), "item")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockplan.plans.run import Run
 from stockplan.sources.reports import model_win_counts as win_counts
+from stockplan.sources.reports import parse_documents, read_documents, write_documents
 from stockplan.sources.reports import report_scorecards as scorecards
+from stockplan.workspace import table_dir
 
 SCORECARDS_CTE = r"""
 docs AS (
@@ -60,3 +65,19 @@ def model_win_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each model had the lowest WMAPE of its run, and its mean scores."""
     rows, _ = scorecards(Run(spark, root).table("run_reports"))
     return win_counts(rows)
+
+
+def load_metrics_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per-model scores of a folder of JSON metrics files: file_name, model, mae, wmape_pct, horizon_days.
+
+    A file is one document. Broken ones don't stop the load: their path and the reason go to the table ``quarantine``
+    of ``out``, and the valid ones are written to its folder ``documents`` as they are, null fields included.
+    ``out`` is a new folder in the shared one unless given.
+    """
+    out = out or table_dir(spark, "metrics_files", uuid.uuid4().hex)
+    read_documents(spark, folder).write.parquet(f"{out}/read")
+    documents = spark.read.parquet(f"{out}/read")
+    rows, bad = scorecards(documents, ("path", "file_name"))
+    bad.write.parquet(f"{out}/quarantine")
+    write_documents(parse_documents(documents).filter(F.col("reason").isNull()), f"{out}/documents")
+    return rows.drop("path")

@@ -83,6 +83,16 @@ def store_item_mean_matrix(spark: SparkSession, root: str) -> DataFrame:
     return profile.store_item_means(_panel(spark, root))
 
 
+def store_item_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The demand matrix with a row for each store and a column for each item of the product table.
+
+    The items' ids become column names, so there can be as many as Spark pivots (10,000 unless set otherwise).
+    """
+    run = Run(spark, root)
+    items = [r[0] for r in run.table("products").select(F.col("item").cast("bigint")).distinct().orderBy("item").collect()]
+    return profile.demand_matrix(profile.store_item_means(run.panel), items)
+
+
 def sales_by_region_category(spark: SparkSession, root: str) -> DataFrame:
     """Yearly units by store region and product category."""
     run = Run(spark, root)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,8 +111,21 @@ def top_share(spark: SparkSession, root: str) -> DataFrame:
     return pol.top_share(pol.pareto_curve(_history_stats(run), run.config.unit_cost, with_total=True), 0.2)
 
 
-SERVICE_PLANS = {"uniform": (1.6449, 1.6449), "differentiated": (2.3263, 1.2816)}
-"""z of the vital few and of the rest: 95% service for all, or 99% and 90%."""
+SERVICE_PLANS = {"uniform": (0.95, 0.95), "differentiated": (0.99, 0.90)}
+"""Service levels of the vital few and of the rest."""
+
+SERVICE_LEVELS = (0.8, 0.85, 0.9, 0.95, 0.975, 0.99, 0.995)
+
+
+def service_cost_curve(spark: SparkSession, root: str, levels: Sequence[float] = SERVICE_LEVELS) -> DataFrame:
+    """What each service target costs in stock and money, and the fill rate it brings, for both policies."""
+    run = Run(spark, root)
+    sized = pol.policies_by_level(_policies(run), levels, run.config)
+    z = F.round(pol.service_z(F.col("tier")), 4).alias("z")
+    return led.service_by_tier(_arrays(run), sized, run.config).select(
+        F.col("plan").alias("policy"), F.col("tier").alias("service_level"), z, "n_series",
+        "avg_safety_stock", "fill_rate_pct", "avg_on_hand", "annual_holding_cost",
+    )
 
 
 def differentiated_service(spark: SparkSession, root: str, plans: dict[str, tuple[float, float]] = SERVICE_PLANS) -> DataFrame:
@@ -118,7 +133,8 @@ def differentiated_service(spark: SparkSession, root: str, plans: dict[str, tupl
     run = Run(spark, root)
     curve = pol.pareto_curve(_history_stats(run), run.config.unit_cost, with_total=True)
     sized = _policies(run).filter(F.col("policy") == "forecast")
-    return led.service_by_tier(_arrays(run), pol.tiered_policies(sized, curve, plans, run.config), run.config)
+    z_of = {name: tuple(F.round(pol.service_z(F.lit(level)), 4) for level in levels) for name, levels in plans.items()}
+    return led.service_by_tier(_arrays(run), pol.tiered_policies(sized, curve, z_of, run.config), run.config)
 
 
 def holt_winters_all_series(spark: SparkSession, root: str) -> DataFrame:
