@@ -27,7 +27,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-FRAME = frozenset("nav footer aside form menu dialog".split())
+FRAME = frozenset("nav footer aside menu dialog".split())
 """Elements that frame the content of a page."""
 
 ARTICLE = frozenset("article main".split())
@@ -40,11 +40,28 @@ FRAME_NAMES = re.compile(
 """Words in class, id and role that mark page furniture and reader comments."""
 
 OWN_PROSE = re.compile(r"(?<![a-z])(comments?|commentlist|respond|disqus\w*|replies|cookies?|consent|gdpr|notice|popup|modal|overlay)(?![a-z])")
-"""Frame names of parts that can hold more prose than the article; others that do are wrappers around it."""
+"""Frame names of parts that can hold more prose than the article, whatever else is in the name."""
+
+WHOLE_NAMES = re.compile(r"ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|header|related|recommended|newsletter")
+"""Names that mean a frame if they stand alone. As a part of a name they may also describe the layout of what is inside."""
 
 LAYOUT_NAMES = re.compile(r"\S*(?<![a-z])(has|with|no|without)-\S*")
 """Names that say what an element's page layout has, not what the element is."""
 
+WRAPPED = 0.8
+"""Share of the page's prose above which a form or an element with a frame word in its name is taken for a wrapper around the content."""
+
+ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+}
+"""Start tags that end elements left open before them, and the elements within which they do."""
+
+ENDS_NO_PARAGRAPH = INLINE | SILENT | VOID - {"hr"}
+PARAGRAPH_WITHIN = {"td", "th", "caption", "button", "object"}
+
 
 class Block(NamedTuple):
     """Text of a block, its words, the words in links, and whether it stands in a frame or an article."""
@@ -56,56 +73,83 @@ class Block(NamedTuple):
     article: bool
 
 
+class Element(NamedTuple):
+    """An open element: its tag, whether its text is shown, and its frames; ``article`` counts those around its article."""
+
+    tag: str = ""
+    silent: bool = False
+    frames: tuple[int, ...] = ()
+    article: int | None = None
+
+
 class _Reader(HTMLParser):
     """Collects the blocks of one page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, tuple[int, ...], int | None]] = []  # tag; if silent; frames; how many are around its article
-        self.places: list[tuple[tuple[int, ...], int | None]] = []  # of each block: frames; how many are around its article
-        self.wrappers: list[bool] = []  # of each frame: whether it may be a wrapper around the content
+        self.open = [Element()]
+        self.places: list[Element] = []  # where each block stands
+        self.certain: list[bool] = []  # of each frame: whether it can't be a wrapper around the content
         self.text: list[str] = []
         self.links = self.linked = 0
 
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            _, _, frames, article = self.open[-1] if self.open else ("", False, (), None)
-            self.blocks.append(Block(" ".join(words), len(words), min(self.linked, len(words)), bool(frames), article is not None))
-            self.places.append((frames, article))
+            place = self.open[-1]
+            self.blocks.append(Block(" ".join(words), len(words), min(self.linked, len(words)), bool(place.frames), place.article is not None))
+            self.places.append(place)
         self.text, self.linked = [], 0
 
+    def close_from(self, at: int) -> None:
+        self.links -= sum(e.tag == "a" for e in self.open[at:])
+        del self.open[at:]
+
+    def end_open(self, tags: set[str], within: set[str]) -> None:
+        """Close the outermost open element of ``tags`` that the innermost of ``within`` holds."""
+        first = max((i for i, e in enumerate(self.open) if e.tag in within), default=0)
+        at = next((i for i in range(first, len(self.open)) if self.open[i].tag in tags), None)
+        if at is not None:
+            self.close_from(at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        if tag not in ENDS_NO_PARAGRAPH:
+            self.end_open({"p"}, PARAGRAPH_WITHIN)
+        if tag in ENDED_BY:
+            self.end_open(*ENDED_BY[tag])
         if tag in VOID:
             return
         if tag == "a" and self.links:
             self.handle_endtag("a")
-        _, silent, frames, article = self.open[-1] if self.open else ("", False, (), None)
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        _, silent, frames, article = self.open[-1]
+        names = LAYOUT_NAMES.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower())
         hidden = any(k == "hidden" or (k == "style" and v and re.search(r"display\s*:\s*none", v)) for k, v in attrs)
         headed = article is None and (tag == "header" or re.search(r"(?<![a-z])header(?![a-z])", names))  # an article may have its own
-        frame = tag not in ("html", "body") and bool(tag in FRAME or headed or FRAME_NAMES.search(LAYOUT_NAMES.sub("", names)))
+        whole = any(WHOLE_NAMES.fullmatch(name) and (name != "header" or article is None) for name in names.split())
+        certain = bool(tag in FRAME or whole or (headed and tag == "header") or OWN_PROSE.search(names))
         if tag in ARTICLE and article is None:
             article = len(frames)
-        if frame:
-            frames = (*frames, len(self.wrappers))
-            self.wrappers.append(tag not in FRAME - {"form"} and not OWN_PROSE.search(names))
-        self.open.append((tag, silent or tag in SILENT or hidden, frames, article))
+        if tag not in ("html", "body") and (certain or headed or tag == "form" or FRAME_NAMES.search(names)):
+            frames = (*frames, len(self.certain))
+            self.certain.append(certain)
+        self.open.append(Element(tag, silent or tag in SILENT or hidden, frames, article))
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None:
-            self.links -= sum(t == "a" for t, *_ in self.open[at:])
-            del self.open[at:]
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
+                self.close_from(at)
+                return
+            if tag in INLINE and self.open[at].tag not in INLINE:  # a stray tag ends no block around it
+                return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if not self.open[-1].silent:
             self.text.append(data)
             if self.links:
                 self.linked += len(data.split())
@@ -113,19 +157,20 @@ class _Reader(HTMLParser):
     def framed_blocks(self) -> list[Block]:
         """The blocks, framed only by what frames them and not the page's content.
 
-        A form or named wrapper with most of the page's unlinked words is no frame. If every article still
-        stands in a frame, what is around the articles is none either.
+        What may be a wrapper is no frame if it holds nearly all prose outside the certain frames. If every article
+        still stands in a frame, what is around the articles is none either.
         """
-        prose = [b.words - b.linked for b in self.blocks]
-        total, held = sum(prose), [0] * len(self.wrappers)
-        for (frames, _), words in zip(self.places, prose, strict=True):
-            for frame in frames:
-                held[frame] += words
-        real = [not wrapper or 2 * words <= total for wrapper, words in zip(self.wrappers, held, strict=True)]
-        wrapped = all(any(real[f] for f in frames[:article]) for frames, article in self.places if article is not None)
+        held, total = [0] * len(self.certain), 0
+        for block, place in zip(self.blocks, self.places, strict=True):
+            if not any(self.certain[f] for f in place.frames[place.article or 0 :]):
+                total += block.words - block.linked
+                for frame in place.frames:
+                    held[frame] += block.words - block.linked
+        real = [certain or words <= WRAPPED * total for certain, words in zip(self.certain, held, strict=True)]
+        wrapped = all(any(real[f] for f in p.frames[: p.article]) for p in self.places if p.article is not None)
         return [
-            block._replace(framed=any(real[f] for f in frames[(article or 0) if wrapped else 0 :]))
-            for block, (frames, article) in zip(self.blocks, self.places, strict=True)
+            block._replace(framed=any(real[f] for f in place.frames[(place.article or 0) if wrapped else 0 :]))
+            for block, place in zip(self.blocks, self.places, strict=True)
         ]
 
 
@@ -139,58 +184,61 @@ def read_blocks(html: str | None) -> list[Block]:
 
 
 LABELLED = """
-place framed words links words_before links_before words_after links_after main
-2 0 8 0.0 0 0.0 60 0.0 1
-2 0 60 0.0 8 0.0 45 0.0 1
-2 0 45 0.1 60 0.0 1 0.0 1
-2 0 1 0.0 45 0.1 30 0.0 1
-2 0 2 0.0 1 0.0 2 0.0 1
-2 0 3 1.0 40 0.0 25 0.1 1
-2 0 12 0.9 5 0.0 6 1.0 1
-2 0 25 0.0 12 0.9 0 0.0 1
-2 0 1 1.0 2 1.0 1 1.0 1
-2 1 9 0.2 50 0.0 40 0.0 0
-2 1 55 0.0 50 0.0 40 0.0 0
-2 1 3 1.0 30 0.0 3 1.0 0
-2 1 20 0.1 2 0.0 35 0.0 0
-0 0 30 0.0 4 1.0 8 0.0 0
-0 0 6 0.0 0 0.0 3 1.0 0
-0 0 2 1.0 2 1.0 2 1.0 0
-0 0 70 0.1 40 0.0 20 0.3 0
-0 1 2 1.0 2 1.0 2 1.0 0
-0 1 25 0.0 1 1.0 9 0.0 0
-0 1 12 0.2 60 0.0 0 0.0 0
-1 0 9 0.0 2 1.0 55 0.0 1
-1 0 50 0.0 9 0.0 38 0.1 1
-1 0 38 0.1 50 0.0 4 0.0 1
-1 0 4 0.0 38 0.1 60 0.0 1
-1 0 3 0.0 25 0.0 19 0.0 1
-1 0 19 0.2 3 0.0 14 0.0 1
-1 0 80 0.0 0 0.0 0 0.0 1
-1 0 22 0.0 14 0.0 2 1.0 1
-1 0 7 0.0 33 0.0 12 0.1 1
-1 0 28 0.3 11 0.0 31 0.0 1
-1 0 2 1.0 2 1.0 1 1.0 0
-1 0 1 1.0 0 0.0 2 1.0 0
-1 0 14 0.8 3 1.0 5 0.9 0
-1 0 6 0.7 40 0.0 5 1.0 0
-1 0 3 1.0 45 0.0 30 0.0 0
-1 0 24 0.9 6 0.7 8 1.0 0
-1 0 3 0.0 2 1.0 2 1.0 0
-1 0 2 0.0 0 0.0 1 1.0 0
-1 0 5 0.0 4 1.0 0 0.0 0
-1 1 40 0.0 50 0.0 20 0.0 0
-1 1 2 1.0 1 1.0 2 1.0 0
-1 1 9 0.0 0 0.0 60 0.0 0
-1 1 15 0.3 2 1.0 6 1.0 0
+1/1- 1/1- 2/2- 1/1- 8+ 45/2+ 30+ 3+ 60/1+ 2/2- 3/3- 2/2-
+2/2- 1/1- 3/3- 5+ 3+ 38+ 2+ 52/4+ 25+ 4/4- 6/6- 5/5- 4-
+7+ 40+ 2/2-
+4+ 90+ 12/12- 9/9- 11/10-
+6+ 14+ 22+ 1+ 17+ 9+ 31+ 3/3- 1/1-
+3/3- 4/4- 2- 3/3- 2/2- 2- 1/1- 3/3- 4-
+1/1- 1/1- 1/1- 1/1- 28+ 1/1- 1/1- 3-
+120+
+1- 2/2- 2/2- 9+ 70/6+ 4+ 12+ 8+ 11+ 44+ 5/5- 3- 4/4- 4/4- 4/4- 6-
+5+ 33/3+ 48/2+ 6/5- 41+ 29/2+ 7/7- 8/8- 7/7-
+2/2- 3/3- 10+ 4+ 18+ 20/5+ 16+ 24+ 2/2- 14/9- 2/2-
+6+ 55+ 4+ 10/1+ 12/1+ 9+ 47+ 1/1- 1/1- 5- 1/1-
+12+ 3/3- 80+ 65+ 2+ 2/2-
+3/3- 8/8- 7/6- 9/9- 8/7- 6/6- 2/2-
+1/1- 5+ 26+ 2+ 3/3- 2/2-
+5+ 21+ 1+ 15/12- 13/13- 2/2-
+7+ 40+ 25+
+5+ 60+ 12+ 33+
+1/1- 2/2- 3/3- 6+ 50+ 20+
+4+ 28+ 9+ 3+
+2/2- 8+ 45/3+ 70/2+
+9+ 35+ 6+
+1/1- 2/2- 1/1- 1+ 40+ 25+
+3/3- 1/1- 2+ 33+ 20+ 1/1- 1/1-
+2/2- 2/2- 3+ 50+ 12+ 2/2-
+1/1- 4+ 19+ 60+ 3/3- 1- 2/2- 3/3-
+7/7- 60+ 40+ 2/2-
+1/1- 9/9- 35+ 20+ 8+
+6/6- 5+ 70+ 8/8- 30+ 25+
+8/8- 7/7- 5/5- 12+ 45+ 30+
+5/5- 18+ 22+ 6/6- 50+ 9/9- 26+
+1/1- 1/1- 5+ 18+ 24+ 15+
+[ 4+ 50+ 22+ ]
+6- [ 3+ 1+ 2+ 35+ ]
+2/2- 30- [ 5+ 60+ 45/4+ 1+ 30+ 2+ 3/3+ 40+ 25+ 12/11+ ] 20- 3/3-
+9- 2- 70- [ 8+ 60+ 2+ ] 40- 12- 1/1- 25-
+[ 1+ 1+ 2+ 1/1+ 50+ 14/14+ 6+ ] 55/3- 8/8- 60-
+2/2- 1/1- [ 30+ ] 4- 33/5-
 """
-"""Blocks and whether they belong to the main text.
+"""Made-up pages without their frames, block by block, and whether each block belongs to the main text (+) or not (-).
 
-``place`` is 2 inside an article element, 1 on pages that have none, and 0 outside it on pages that have one;
-``links`` is the share of a block's words that are in links.
+A block is written as its words, and after a slash those in links. Brackets stand around an article element.
 """
 
 
+def describe(sizes: list[tuple[int, int]], within: list[bool]) -> np.ndarray:
+    """Features of blocks in page order: place, then words and link density of each block, the one before and the one after.
+
+    The place is 2 within an article element, 0 outside it, and 1 on pages that have none.
+    """
+    place = [2.0 * inside for inside in within] if any(within) else [1.0] * len(within)
+    density = np.array([(0, 0.0), *((words, linked / words) for words, linked in sizes), (0, 0.0)])
+    return np.column_stack([place, density[1:-1], density[:-2], density[2:]])
+
+
 class Split(NamedTuple):
     """A tree node: rows with ``feature`` up to ``most`` go to ``low``, the others to ``high``."""
 
@@ -219,12 +267,23 @@ def fit_tree(features: np.ndarray, main: np.ndarray, depth: int = 6) -> Split |
 
 
 def learn(labelled: str = LABELLED) -> Split | bool:
-    """Tree for a labelled table in text form."""
-    table = np.array([line.split() for line in labelled.split("\n")[2:] if line], dtype=float)
-    return fit_tree(table[:, :-1], table[:, -1] > 0)
-
-
-def is_main(features: tuple[float, ...], tree: Split | bool) -> bool:
+    """Tree for labelled pages in text form."""
+    features, main = [], []
+    for page in labelled.strip().split("\n"):
+        sizes, within, inside = [], [], False
+        for block in page.split():
+            if block in "[]":
+                inside = block == "["
+                continue
+            words, _, linked = block[:-1].partition("/")
+            sizes.append((int(words), int(linked or 0)))
+            within.append(inside)
+            main.append(block[-1] == "+")
+        features.append(describe(sizes, within))
+    return fit_tree(np.concatenate(features), np.array(main))
+
+
+def is_main(features: np.ndarray, tree: Split | bool) -> bool:
     """Whether the tree takes a block into the main text."""
     while isinstance(tree, Split):
         tree = tree.low if features[tree.feature] <= tree.most else tree.high
@@ -232,16 +291,15 @@ def is_main(features: tuple[float, ...], tree: Split | bool) -> bool:
 
 
 def main_text(html: str | None, tree: Split | bool) -> str:
-    """Main text of a page, its blocks joined by one space; empty if there is none."""
-    blocks = read_blocks(html)
-    has_article = any(b.article for b in blocks)
-    sizes = [(0, 0.0), *((b.words, b.linked / b.words) for b in blocks), (0, 0.0)]
-    kept = []
-    for i, block in enumerate(blocks):
-        place = (2.0 if block.article else 0.0) if has_article else 1.0
-        if is_main((place, float(block.framed), *sizes[i + 1], *sizes[i], *sizes[i + 2]), tree):
-            kept.append(block.text)
-    return " ".join(kept)
+    """Main text of a page, its blocks joined by one space; empty if there is none.
+
+    Frames go first. Of what remains, the tree decides by the words and links of each block and its neighbours.
+    """
+    blocks = [b for b in read_blocks(html) if not b.framed]
+    if not blocks:
+        return ""
+    features = describe([(b.words, b.linked) for b in blocks], [b.article for b in blocks])
+    return " ".join(b.text for b, row in zip(blocks, features.tolist()) if is_main(row, tree))
 
 
 def extracted(html: str) -> Column:
