@@ -12,6 +12,7 @@ counts the ids of the part before the block, and ``lengths`` (id, length).
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -31,9 +32,21 @@ from stockplan.sources.tables import read_table
 from stockplan.workspace import table_dir
 
 DECODED_AT_ONCE = 1_000_000
-MOST_CACHED = 1_000_000
+MOST_CACHED_BYTES = 1 << 27
+LONGEST_CACHED = 64
 END_ID = 1
 
+WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"},
+    ]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]},
+}
+"""Rules of tokenizer files under which what lies between spaces has the same ids alone as within its text."""
+
 _AROUND = re.compile(r"([!-&(-/:-@\[-`{-~]*)([^\W_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
@@ -53,32 +66,41 @@ class _Characters(dict):
 class WordIds(dict):
     """Token ids, as little-endian 32-bit bytes, of text pieces without spaces.
 
-    For tokenizers that normalize character by character, drop white space and take a run of letters
-    as one piece. Then a word can be looked up, or given to the model, apart from the text and the
-    punctuation around it. Pieces with an apostrophe, a special token or composed characters go
-    through the whole tokenizer. A full cache starts anew.
+    Under WORD_RULES a word can be looked up, or given to the model, apart from the text and the punctuation
+    around it. Pieces with an apostrophe, a special token, composed characters or letters that
+    lower-casing takes apart go through the whole tokenizer. With other rules whole texts do. A full cache starts
+    anew, and long pieces aren't kept.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.model, self.characters = tokenizer, tokenizer.model, _Characters(tokenizer)
-        self.special = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
+        self.tokenizer, self.model, self.characters, self.size = tokenizer, tokenizer.model, _Characters(tokenizer), 0
+        rules, added = json.loads(tokenizer.to_str()), tokenizer.get_added_tokens_decoder().values()
+        self.by_word = all(rules[k] == v for k, v in WORD_RULES.items()) and not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
+        self.special = tuple(t.content for t in added)
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MOST_CACHED:
-            self.clear()
         if piece.lower().isalpha() and is_normalized("NFC", piece):
-            ids = [t.id for t in self.model.tokenize(piece.translate(self.characters))]
-        elif (around := _AROUND.fullmatch(piece)) and (around[1] or around[3]) and not any(s in piece for s in self.special):
-            self[piece] = b"".join([self[part] for part in around.groups() if part])
-            return self[piece]
+            ids = array("I", [t.id for t in self.model.tokenize(piece.translate(self.characters))]).tobytes()
+        elif (
+            (around := _AROUND.fullmatch(piece)) and (around[1] or around[3]) and around[2].lower().isalnum()
+            and not any(s in piece for s in self.special)
+        ):
+            ids = b"".join([self[part] for part in around.groups() if part])
         else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = array("I", ids).tobytes()
-        return self[piece]
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(piece) <= LONGEST_CACHED:
+            self.size += 200 + len(ids)  # with what Python adds to a string, a result and their entry
+            if self.size > MOST_CACHED_BYTES:
+                self.clear()
+                self.size = 0
+            self[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
+        if not self.by_word:
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
