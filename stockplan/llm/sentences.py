@@ -1,8 +1,7 @@
 """Remove passages of several sentences that repeat across documents.
 
-Every pair of consecutive sentences is hashed, and pairs meet on their hash over the whole corpus. Pairs cover
-all longer runs. The first place of a pair, by document and position, keeps it. Elsewhere neighbouring pairs are
-joined to the whole repeated span, and its sentences go unless it is very short.
+Every run of RUN consecutive sentences is hashed, and runs meet on their hash over the whole corpus. They cover
+all longer ones. The first place of a run, by document and position, keeps it. Everywhere else its sentences go.
 """
 
 from __future__ import annotations
@@ -13,57 +12,61 @@ from pyspark.sql import functions as F
 from stockplan.sources.tables import read_table
 from stockplan.workspace import shared_dir
 
-LEAST_CHARS = 60
-"""Length a whole repeated span must have; shorter ones are stock phrases that documents share by chance."""
+RUN = 3
+"""Sentences in a run. Two short ones in a row are often the same by chance."""
 
-SENTENCE_END = r"(?<=[.!?])[\s]+|\n+"
+SENTENCE = r"(?s)\s*\S.*?(?:(?<=[.!?])\s+|\n\s*|\z)"
+"""A sentence or line with the white space after it."""
+
+SPACE = " \t\n\r\x0b\x0c"
 
 
 def sentences(text: str) -> Column:
-    """Sentences of a text column; null and empty texts have none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda s: F.length(s) > 0)
+    """Sentences of a text column with the white space after each, so that joined they are the text.
+
+    Null, empty and blank texts have none.
+    """
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
 
 
-def sentence_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, at, pair): from every sentence but the last on, the hash of it and the next."""
-    hashed = rows.select(F.col(key).alias("key"), F.transform(sentences(text), lambda s: F.xxhash64(s)).alias("h"))
-    starts = F.when(F.size("h") > 1, F.sequence(F.lit(0), F.size("h") - 2)).otherwise(F.array().cast("array<int>"))
-    return hashed.select("key", F.posexplode(F.transform(starts, lambda at: F.xxhash64(F.get("h", at), F.get("h", at + 1)))).alias("at", "pair"))
+def sentence_runs(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, at, run): the hash of the RUN sentences from each one on that has enough after it."""
+    hashed = rows.select(F.col(key).alias("key"), F.transform(sentences(text), lambda s: F.xxhash64(F.btrim(s, F.lit(SPACE)))).alias("h"))
+    starts = F.when(F.size("h") >= RUN, F.sequence(F.lit(0), F.size("h") - RUN)).otherwise(F.array().cast("array<int>"))
+    run = lambda at: F.xxhash64(*[F.get("h", at + i) for i in range(RUN)])
+    return hashed.select("key", F.posexplode(F.transform(starts, run)).alias("at", "run"))
 
 
 def repeated_spans(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, spans) for rows with repeated pairs: spans of (start, end, first_keys), of any length.
+    """(key, spans) for rows with repeated runs: spans of (start, end, first_keys), of any length.
 
     ``start`` and ``end`` are a span's first and last sentence, and ``first_keys`` lists the rows that keep them.
-    A pair in thousands of rows is reduced to its first place before it meets them again.
+    A run in thousands of rows is reduced to its first place before it meets them again.
     """
-    pairs = sentence_pairs(rows, key, text).checkpoint()
+    runs = sentence_runs(rows, key, text).checkpoint()
     place = F.struct("key", "at")
-    firsts = pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places").checkpoint()
-    again = pairs.join(firsts, "pair").where(place != F.col("first")).select("key", "at", F.col("first.key").alias("first_key"))
-    joined = F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at"))  # the same for pairs without a gap
+    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places").checkpoint()
+    again = runs.join(firsts, "run").where(place != F.col("first")).select("key", "at", F.col("first.key").alias("first_key"))
+    joined = F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at"))  # the same for runs without a gap
     return (
         again.withColumn("span", joined).groupBy("key", "span")
-        .agg(F.min("at").alias("start"), (F.max("at") + 1).alias("end"), F.collect_set("first_key").alias("first_keys"))
+        .agg(F.min("at").alias("start"), (F.max("at") + RUN - 1).alias("end"), F.collect_set("first_key").alias("first_keys"))
         .groupBy("key").agg(F.collect_list(F.struct("start", "end", "first_keys")).alias("spans"))
     )
 
 
 def without_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """Texts that lose sentences: (key, text, removed, first_keys), the text joined anew from what stays.
+    """Texts that lose sentences: (key, text, removed, first_keys). What stays keeps its white space.
 
     ``removed`` counts the sentences that go, and ``first_keys`` lists the rows that keep them. Texts
-    without later repeats, null and empty ones have no row. Keys are unique.
+    without later repeats, null and empty ones have no row, and an empty table has none. Keys are unique; copies
+    of a row are in the same place as the row, so they don't repeat it.
     """
     texts = rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = texts.join(repeated_spans(rows, key, text), "key").select("key", sentences("text").alias("s"), "spans")
-    size = lambda span: span["end"] - span["start"] + 1
-    chars = lambda span: F.length(F.array_join(F.slice("s", span["start"] + 1, size(span)), ""))
-    found = found.withColumn("spans", F.filter("spans", lambda span: chars(span) >= LEAST_CHARS)).where(F.size("spans") > 0)
-    kept = F.filter("s", lambda s, i: ~F.exists("spans", lambda span: i.between(span["start"], span["end"])))
+    found = found.withColumn("kept", F.filter("s", lambda s, i: ~F.exists("spans", lambda span: i.between(span["start"], span["end"]))))
     return found.select(
-        F.col("key").alias(key), F.array_join(kept, " ").alias(text),
-        F.aggregate("spans", F.lit(0), lambda n, span: n + size(span)).alias("removed"),
+        F.col("key").alias(key), F.array_join("kept", "").alias(text), (F.size("s") - F.size("kept")).alias("removed"),
         F.array_sort(F.array_distinct(F.flatten("spans.first_keys"))).alias("first_keys"),
     )
 

@@ -200,21 +200,34 @@ def test_passages_among_many_edited_copies_are_kept_once(spark):
     assert starts >= {(*place, *min(p), place == min(p)) for p in repeated for place in p}
 
 
-def test_later_sentence_runs_go(spark):
-    notice = "This notice stands below every page of the site. All rights to it are kept by nobody at all."
-    texts = [prose(1, 30) + ".", prose(2, 30) + ". " + notice, notice + " " + prose(3, 30), None, ""]
-    found = {r["doc_id"]: r for r in sentences.without_repeats(documents(spark, texts), "doc_id", "text").collect()}
-    assert set(found) == {2} and found[2]["first_keys"] == [1] and found[2]["text"] == prose(3, 30)
-
-
-@pytest.mark.parametrize("sizes", [(25, 25, 25), (108, 45, 8, 26, 37, 5, 46), (6,) * 12, (70, 3)])
-def test_short_sentences_go_with_the_passage_they_repeat_in(spark, sizes):
-    passage = " ".join(chr(97 + i) * (n - 1) + "." for i, n in enumerate(sizes))
-    texts = [passage, f"Before it. {passage} After it.", passage, "Yes. No. One.", "Yes. No. Two."]
-    found = {r["doc_id"]: r for r in sentences.without_repeats(documents(spark, texts), "doc_id", "text").collect()}
-    assert {k: (r["text"], r["removed"], r["first_keys"]) for k, r in found.items()} == {
-        1: ("Before it. After it.", len(sizes), [0]), 2: ("", len(sizes), [0])
-    }
+def split_sentences(text):
+    """Sentences with the white space after them, by a plain loop."""
+    out, now = [], ""
+    for i, char in enumerate(text or ""):
+        if now.strip() and not char.isspace() and text[i - 1].isspace():
+            last = now.rstrip()
+            if last[-1] in ".!?" or "\n" in now[len(last):]:
+                out, now = [*out, now], ""
+        now += char
+    return [*out, now] if now.strip() else out
+
+
+def test_every_later_run_of_sentences_goes(spark):
+    rng = random.Random(5)
+    parts = [f"{'Abc'[i % 3]}{i}{end}" for i, end in enumerate(["\n", ". ", "!\n\n", "? ", ".\t", " x.y. ", "\n  "] * 2)]
+    texts = [rng.choice(["", " ", "\n"]) + "".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(120)]
+    passage = "This notice stands below every page. So it is.\n\n- All rights\n- to it. "
+    texts += [None, "", " \n", passage, f"Before it.\n\n{passage}After it.", passage]
+    found = {r["doc_id"]: tuple(r)[1:] for r in sentences.without_repeats(documents(spark, texts), "doc_id", "text").collect()}
+    split, first, covered, keepers = [split_sentences(t) for t in texts], {}, defaultdict(set), defaultdict(set)
+    for i, s in enumerate(split):
+        for at in range(len(s) - sentences.RUN + 1):
+            run = tuple(x.strip() for x in s[at : at + sentences.RUN])
+            if first.setdefault(run, i) != i or run in [tuple(x.strip() for x in s[k : k + sentences.RUN]) for k in range(at)]:
+                covered[i].update(range(at, at + sentences.RUN))
+                keepers[i].add(first[run])
+    assert found == {i: ("".join(x for k, x in enumerate(split[i]) if k not in c), len(c), sorted(keepers[i])) for i, c in covered.items()}
+    assert found[124][0] == "Before it.\n\nAfter it." and sentences.without_repeats(documents(spark, texts).limit(0), "doc_id", "text").count() == 0
 
 
 def test_huffman_round_trip():
