@@ -1,9 +1,9 @@
 """Mix the sources of a corpus to target weights.
 
-Each source gets a target number of words. The mix is a fixed number of blocks, shared out to the
-sources by highest quotients (Sainte-Lague), so that every source has a whole number of blocks in every
-shard of the mix. A source's documents lie one after the other in a seeded random order, and its
-blocks are cut from that line, starting over when the source is used up.
+Each source gets a target number of words. The mix consists of blocks of one equal number of words, which are
+awarded to the sources by highest quotients (Sainte-Lague), so that every source has a whole number of blocks in
+every shard of the mix. A source's documents lie one after the other in a seeded random order, and the blocks
+it won are cut from that line, starting over when the source is used up.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from stockplan.workspace import shared_dir
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-BLOCKS = 2000
+BLOCKS = 20_000
+"""Blocks of a mix. A source misses its target by one of them at most."""
+
 SHARDS = 20
 ORDER_BUCKETS = 1024
 """Hash ranges of the random order in which a source's running totals are taken side by side."""
@@ -76,45 +78,49 @@ def award_blocks(targets: DataFrame, blocks: int = BLOCKS, shards: int = SHARDS)
     )
 
 
-def mix_sources(rows: DataFrame, source: str, size: str, key: str, seed: int = 0) -> DataFrame:
+def mix_sources(rows: DataFrame, source: str, size: str, key: str, seed: int = 0, blocks: int = BLOCKS) -> DataFrame:
     """Add _source_size, _target, _taken and _shards: how many of each row's words the mix takes.
 
-    A source's awarded blocks hold target / quota words each, so they add up to its target. Words
-    taken count repeats: where a target is over the source's size, the line of documents starts over.
-    At most one row of each source is taken in part, and none more than MOST_REPEATS times. ``_shards`` has
-    an entry for each time the row is taken, the shard of the mix that holds its first words then.
+    A source's words come from the blocks it was awarded, but none is taken more than MOST_REPEATS times. Words
+    taken count repeats: where the blocks hold more than the source, the line of documents starts over.
+    At most one row of each source is taken in part. ``_shards`` has an entry for each time the row is taken, the
+    shard of the mix that holds its first words then.
 
     A null source is a source of its own, and a null size counts as 0. Repeated rows are taken row by
-    row. All input columns stay as they are; an empty table stays empty.
+    row. All input columns stay as they are, but for those of the four names above; an empty table stays empty.
     """
-    columns = rows.columns
-    rows = rows.withColumns({
-        "_source": source_key(F.col(source)),
-        "_words": F.coalesce(F.col(size), F.lit(0)).cast("long"),
-        "_order": F.xxhash64(F.lit(seed), F.col(key)),
-    }).withColumn("_range", F.shiftright("_order", 64 - (ORDER_BUCKETS.bit_length() - 1)))
-
-    ranges = rows.groupBy("_source", "_range").agg(F.first(source).alias("source"), F.sum("_words").alias("_words"))
+    rows = rows.drop("_source_size", "_target", "_taken", "_shards").select(
+        F.struct("*").alias("_row"), F.col(source).alias("source"), source_key(F.col(source)).alias("_source"),
+        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("_words"), F.xxhash64(F.lit(seed), F.col(key)).alias("_order"),
+    ).withColumn("_range", F.shiftright("_order", 64 - (ORDER_BUCKETS.bit_length() - 1)))
+
+    ranges = rows.groupBy("_source", "_range").agg(F.first("source").alias("source"), F.sum("_words").alias("_words"))
     before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.select("_source", "_range", F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_start"))
 
     sizes = ranges.groupBy("_source").agg(F.first("source").alias("source"), F.sum("_words").alias("source_size"))
     targets = source_targets(sizes.select("source", "source_size")).checkpoint()
-    quotas = award_blocks(targets).groupBy("source").agg(F.sort_array(F.collect_list(F.struct("block", "shard"))).alias("_blocks"))
-    plan = targets.select(source_key(F.col("source")).alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"))
-    plan = plan.join(quotas.select(source_key(F.col("source")).alias("_source"), "_blocks"), "_source", "left")
+    quotas = award_blocks(targets, blocks).groupBy("source", "shard").agg(F.count(F.lit(1)).alias("won"), F.min("block").alias("first")).groupBy("source").agg(
+        F.sum("won").alias("won"), F.sort_array(F.collect_list(F.struct("first", "shard"))).alias("_firsts")  # an entry a shard
+    )
+    block_words = F.greatest(F.sum("target").over(Window.partitionBy()) / blocks, F.lit(1e-9))
+    plan = targets.withColumn("_block_words", block_words).select(
+        source_key(F.col("source")).alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), "_block_words"
+    )
+    plan = plan.join(quotas.select(source_key(F.col("source")).alias("_source"), "won", "_firsts"), "_source", "left").withColumn(
+        "_goal", F.least(F.round(F.coalesce("won", F.lit(0)) * F.col("_block_words")), MOST_REPEATS * F.col("_source_size")).cast("long")
+    )
     if targets.count() <= MOST_BROADCAST:
         plan = F.broadcast(plan)
 
-    within = Window.partitionBy("_source", "_range").orderBy("_order", F.xxhash64(*columns))
+    within = Window.partitionBy("_source", "_range").orderBy("_order", F.xxhash64("_row"))
     position = F.sum("_words").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_words")
-    goal = F.round("_target").cast("long")
-    times = F.when(F.col("_source_size") > 0, F.call_function("div", goal, F.col("_source_size"))).otherwise(F.lit(0))
-    rest = goal - F.col("_times") * F.col("_source_size")
+    times = F.when(F.col("_source_size") > 0, F.call_function("div", F.col("_goal"), F.col("_source_size"))).otherwise(F.lit(0))
+    rest = F.col("_goal") - F.col("_times") * F.col("_source_size")
 
     def shard(time: Column) -> Column:
-        block = F.floor((F.col("_at") + time * F.col("_source_size")) * F.size("_blocks") / F.col("_target")).cast("int")
-        return F.get(F.col("_blocks"), F.least(block, F.size("_blocks") - 1))["shard"]
+        block = F.floor((F.col("_at") + time * F.col("_source_size")) / F.col("_block_words"))
+        return F.element_at(F.filter("_firsts", lambda s: s["first"] <= block), -1)["shard"]
 
     last = F.ceil(F.col("_taken") / F.col("_words")) - 1
     return (
@@ -124,7 +130,7 @@ def mix_sources(rows: DataFrame, source: str, size: str, key: str, seed: int = 0
         .withColumn("_times", times)
         .withColumn("_taken", F.col("_times") * F.col("_words") + F.greatest(F.lit(0), F.least(F.col("_words"), rest - F.col("_at"))))
         .withColumn("_shards", F.when(F.col("_taken") > 0, F.transform(F.sequence(F.lit(0).cast("long"), last), shard)).otherwise(F.array().cast("array<int>")))
-        .select(*columns, "_source_size", "_target", "_taken", "_shards")
+        .select("_row.*", "_source_size", "_target", "_taken", "_shards")
     )
 
 

@@ -62,6 +62,34 @@ def test_shards_are_even_gapless_and_repeatable(spark):
     assert sharding.assign_shards(rows.limit(0), "doc_id", 7).count() == 0
 
 
+def plain_targets(sizes):
+    """Shares by weight; what is above a source's limit goes to the others by weight, until none is above."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight, target, free, left = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}, {}, set(order), sum(sizes.values())
+    while free:
+        share = {s: left * weight[s] / sum(weight[f] for f in free) for s in free}
+        above = {s for s in free if share[s] > 3 * sizes[s]}
+        target |= {s: 3 * sizes[s] for s in above} or share
+        left -= sum(3 * sizes[s] for s in above)
+        free = free - above if above else set()
+    return target
+
+
+def test_what_is_taken_comes_from_awarded_blocks(spark):
+    rows = [(i, "abc"[i % 3] if i % 5 else "a", 100 + i % 7, "old") for i in range(400)]
+    table = spark.createDataFrame(rows, "id long, source string, size long, _words string")
+    mixed = mixing.mix_sources(table, "source", "size", "id", blocks=40).collect()
+    targets = {r["source"]: r["_target"] for r in mixed}
+    seats, taken = Counter(dict.fromkeys(targets, 1)), Counter()
+    while sum(seats.values()) < 40:
+        seats[max(targets, key=lambda s: targets[s] / (2 * seats[s] + 1))] += 1
+    for r in mixed:
+        taken[r["source"]] += r["_taken"]
+    block = sum(r["size"] for r in mixed) / 40
+    assert {s: taken[s] / block for s in taken} == pytest.approx(dict(seats), abs=0.01)
+    assert {r["_words"] for r in mixed} == {"old"}
+
+
 def test_mix_meets_targets_within_repeats(spark):
     rng = random.Random(3)
     sizes = [(i, rng.choice(["a", "a", "a", "b", "c", "tiny", None]), rng.choice([0, 1, 50, 900])) for i in range(600)]
@@ -72,8 +100,9 @@ def test_mix_meets_targets_within_repeats(spark):
         total[r["source"]] += r["size"]
         taken[r["source"]] += r["_taken"]
         target[r["source"]] = r["_target"]
-    assert all(abs(taken[s] - target[s]) <= 1 for s in total)
+    assert all(abs(taken[s] - target[s]) <= sum(total.values()) / mixing.BLOCKS + 1 for s in total)
     assert sum(target.values()) == pytest.approx(sum(total.values()))
+    assert target == pytest.approx(plain_targets(total))
     assert all(target[s] <= 3 * total[s] for s in total)
 
 
