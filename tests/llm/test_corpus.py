@@ -338,6 +338,22 @@ def test_letterless_texts_go_whether_or_not_languages_are_named(spark):
     assert kept == [[4, 5, 6, 7, 9]] * 2
 
 
+def test_documents_that_no_language_claims_go(spark, monkeypatch):
+    texts = [" ".join([stem + str(i % 7)] * 30) for i in range(60) for stem in (("the", "die", "les")[i % 3],)] + ["the1 die1 les1", "the2 the3 the4"]
+    rows = [(i, t, ("en", "de", "fr")[i % 3] if i < 60 else None, "a", 0, 7, 9) for i, t in enumerate(texts)]
+    model = language.train(spark.createDataFrame(rows, DOCS), "text", "lang", "doc_id")
+    scores = language.classify(texts[-2:], model)[1]
+    monkeypatch.setattr(corpus_pipeline, "LEAST_SCORE", (scores[0] + scores[1]) / 2)
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_identified(spark, spark.createDataFrame(rows, DOCS), "").collect()}
+    assert scores[0] < scores[1] and kept >= set(range(60)) | {61} and 60 not in kept
+
+
+def test_copies_of_a_row_are_reduced_to_one(spark):
+    docs = documents(spark, [prose(1, 50), prose(2, 50)])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs.union(docs).union(docs), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     item = prose(500, 40)
     texts = [*ODD, prose(6, 200), prose(7, 100) + " " + item, prose(8, 150)]
