@@ -18,28 +18,33 @@ from stockplan.sources.tables import read_table
 from stockplan.workspace import shared_dir, table_dir
 
 
+LEAST_SCORE = 0.5
+"""Probability that a document's language needs to be told from the others."""
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null, empty and letterless texts.
+    """Drop documents whose language can't be told.
 
-    The model learns from the documents that name their language. If none does, all with letters stay.
+    These are null, empty and letterless texts, and those where no language is as likely as all others together. The model
+    learns from the documents that name their language. If none does, all with letters stay.
     """
     model = language.train(docs, "text", "lang", "doc_id")
     if not model.languages:
         return docs.where(language.has_letters("text"))
-    found = language.language_of(spark, "text", model)["lang"]
-    return docs.where(found != language.UNKNOWN)
+    found = language.language_of(spark, "text", model)
+    return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= LEAST_SCORE))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicate texts, keep the document with the smallest doc_id.
 
-    Rows that share a doc_id stay or go together; rows without one stay.
+    Rows that share a doc_id stay or go together, and rows without one stay. Copies of a whole row are reduced to one.
     """
     shared_dir(spark)
     hashed = docs.select("doc_id", simhash.fingerprint("text").alias("fingerprint")).checkpoint()
     groups = simhash.near_duplicate_groups(hashed, "doc_id")
     copies = hashed.join(groups, "fingerprint").where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates()
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
