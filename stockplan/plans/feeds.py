@@ -6,8 +6,6 @@ touches (dynamic partition overwrite) and leaves the rest of the table in place.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,21 +115,28 @@ def feed_restatement_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_feed_restatements(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the parsed feed into the clean panel by key and return the whole merged panel.
+    """Merge the parsed feed into the run's panel table by key and return the table.
 
-    The feed value of every key is kept in a table of its own, and each merge applies them all to the
-    panel as it is now. Later loads therefore show, earlier feeds go on to count as feeds, and
-    repeating a merge changes nothing. Of several files for a key, the last by name wins.
+    The feed value of a key replaces the loaded one; of several files for a key, the last by name wins. The table
+    follows the loads and files at hand, so later loads show and a file that was withdrawn has no effect. Only months
+    that differ from what the table holds are written, so repeating a merge changes nothing.
     """
     run = Run(spark, root)
-    path = run.folder("feed_values")
-    winners = _winners(run).withColumn("_new", F.lit(1))
-    kept = read_published(spark, path, "month")
-    if kept is not None:
-        winners = winners.unionByName(kept.drop("month").withColumn("_new", F.lit(0)))
-    latest = winners.groupBy("store", "item", "date").agg(F.max(F.struct("file_name", "_new", "sales")).alias("w"))
-    staging = run.folder("staging", f"merge-{uuid.uuid4().hex}")
-    latest.select("store", "item", "date", "w.sales", "w.file_name", F.trunc("date", "month").alias("month")).write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    publish(staged, path, "month")
-    return merge_restatements(run.panel, staged).select(*MERGED_COLUMNS)
+    path = run.folder("panel_table")
+    merged = merge_restatements(run.panel, _winners(run)).select(*MERGED_COLUMNS, F.trunc("date", "month").alias("month"))
+    found, stored = month_checksums(merged), read_published(spark, path, "month")
+    if stored is not None:
+        known = month_checksums(stored)
+        found = found.join(known, found.columns, "left_anti")
+    changed = [r.month for r in found.select("month").collect()]  # at most the months of the panel
+    if changed:
+        publish(merged.where(F.col("month").isin(changed)), path, "month")
+    table = read_published(spark, path, "month")
+    if table is None:
+        return merged.drop("month")
+    return table.join(F.broadcast(merged.select("month").distinct()), "month", "left_semi").select(*MERGED_COLUMNS)  # months that are gone stay unread
+
+
+def month_checksums(panel: DataFrame) -> DataFrame:
+    """(month, n, checksum) of the rows of a panel with ``month``, whatever their order."""
+    return panel.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*MERGED_COLUMNS).cast("decimal(38,0)")).alias("checksum"))
