@@ -51,10 +51,12 @@ def later_copies(texts: DataFrame) -> DataFrame:
     """Rows of (id, hash, text, ...) whose text a smaller id has too.
 
     Copies are reduced to their smallest id before they meet the others, so a row of a large group is compared once.
+    Only texts that occur again are written for that, and Spark can split the rows of a large group over tasks.
     """
-    firsts = texts.groupBy("hash", "text").agg(F.min("id").alias("first_id"))
-    same = (texts["hash"] == firsts["hash"]) & (texts["text"] == firsts["text"]) & (firsts["first_id"] < texts["id"])
-    return texts.join(firsts, same, "left_semi")
+    shared_dir(texts.sparkSession)
+    firsts = texts.groupBy("hash", "text").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    earlier = F.expr("t.hash = f.hash AND t.text = f.text AND f.first_id < t.id")
+    return texts.alias("t").join(firsts.alias("f"), earlier, "left_semi")
 
 
 def failures(rows: DataFrame, key: str, text: str, part: str) -> DataFrame:
@@ -122,5 +124,4 @@ def audit_filters(rows: DataFrame, labels: DataFrame, key: str, text: str, part:
 
 def audit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The filters on all documents, by source, as ``audit_filters`` returns it."""
-    shared_dir(spark)
     return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), "doc_id", "text", "source")
