@@ -6,7 +6,7 @@ Each module holds one operator on DataFrames and the job that applies it to a fo
 * ``mixing``           mix sources to target weights;
 * ``language``         language identification;
 * ``simhash``          near-duplicate documents by SimHash fingerprints;
-* ``passages``         passages repeated word for word, by a sparse suffix array;
+* ``passages``         passages repeated word for word, found from selected positions;
 * ``sentences``        runs of sentences repeated across documents;
 * ``decontamination``  documents that hold benchmark items;
 * ``neighbours``       near-duplicate embedding vectors;
