@@ -123,20 +123,24 @@ def upsert_feed_restatements(spark: SparkSession, root: str) -> DataFrame:
     """
     run = Run(spark, root)
     path = run.folder("panel_table")
-    merged = merge_restatements(run.panel, _winners(run)).select(*MERGED_COLUMNS, F.trunc("date", "month").alias("month"))
-    found, stored = month_checksums(merged), read_published(spark, path, "month")
-    if stored is not None:
-        known = month_checksums(stored)
-        found = found.join(known, found.columns, "left_anti")
-    changed = [r.month for r in found.select("month").collect()]  # at most the months of the panel
-    if changed:
-        publish(merged.where(F.col("month").isin(changed)), path, "month")
+    merged = merge_restatements(run.panel, _winners(run)).select(*MERGED_COLUMNS)
+    publish_changed_months(merged, path)
     table = read_published(spark, path, "month")
-    if table is None:
-        return merged.drop("month")
-    return table.join(F.broadcast(merged.select("month").distinct()), "month", "left_semi").select(*MERGED_COLUMNS)  # months that are gone stay unread
+    return merged if table is None else table.select(*MERGED_COLUMNS)
 
 
 def month_checksums(panel: DataFrame) -> DataFrame:
     """(month, n, checksum) of the rows of a panel with ``month``, whatever their order."""
     return panel.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*MERGED_COLUMNS).cast("decimal(38,0)")).alias("checksum"))
+
+
+def publish_changed_months(merged: DataFrame, path: str) -> None:
+    """Make the panel table at ``path`` equal to ``merged``, writing only the months that differ."""
+    merged = merged.withColumn("month", F.trunc("date", "month"))
+    sums, stored = month_checksums(merged), read_published(merged.sparkSession, path, "month")
+    if stored is not None:
+        sums = sums.union(month_checksums(stored))
+    differing = sums.groupBy("month", "n", "checksum").count().filter("count = 1").select("month").distinct()
+    changed = [r.month for r in differing.collect()]  # at most the months of the panel
+    if changed:
+        publish(merged.where(F.col("month").isin(changed)), path, "month", changed)

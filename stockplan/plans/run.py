@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockplan.operators.panel import coming_days, regularize_daily
 from stockplan.settings import PlanConfig, config_table, load_config
 from stockplan.sources.sales import latest_loads, split_known, typed_sales
-from stockplan.sources.tables import read_table
+from stockplan.sources.tables import read_table, table_path
 from stockplan.workspace import table_dir
 
 
@@ -55,9 +55,9 @@ class Run:
         that stored learned results are fitted anew."""
         parts = [repr(self.config), *([f"{self.days_back} days back"] if self.days_back else [])]
         for name in ("sales_daily", "stores", "products"):
-            file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-            found = self.table(name).select(file.alias("file")).distinct().agg(F.count("file"), F.bit_xor("file"))
-            parts.append(str(tuple(found.first())))
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(self.root, name))
+            file = F.xxhash64("path", "length", "modificationTime")  # without ``content``, files are listed, not read
+            parts.append(str(tuple(files.agg(F.count(file), F.bit_xor(file)).first())))
         return hashlib.sha1("|".join(parts).encode()).hexdigest()[:10]
 
     def folder(self, *parts: str) -> str:

@@ -80,10 +80,13 @@ def policy_cost_comparison(spark: SparkSession, root: str) -> DataFrame:
 def policy_comparison_seasonal_naive(spark: SparkSession, root: str) -> DataFrame:
     """The whole policy comparison with the forecast policy's sigma taken from seasonal naive errors.
 
-    Writes the per-series policy table and the daily ledger to the run folder, then summarises them.
+    Writes the panel, the per-series policy table and the daily ledger to the run folder, then summarises them.
     """
     run = Run(spark, root)
     cfg = run.config
+    panel_path = run.folder("snaive_panel")
+    run.panel.write.mode("overwrite").parquet(panel_path)
+    run.panel = spark.read.parquet(panel_path)  # history, errors and demand all read the stored rows
     errors = baselines(run).select(*KEYS, "date", "sales", F.col("seasonal_naive").alias("forecast"))
     policies_path, ledger_path = run.folder("snaive_policy_table"), run.folder("snaive_stock_ledger")
     _policies(run, pol.residual_sigma(errors)).write.mode("overwrite").parquet(policies_path)

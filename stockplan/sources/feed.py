@@ -28,21 +28,24 @@ def _header_names(header: Column) -> Column:
     return F.transform(F.split(cleaned, ","), lambda n: F.lower(_strip(n)))
 
 
-def bind_lines(lines: DataFrame) -> DataFrame:
-    """Feed lines with their file's header: file_name, line_no, line, and ``pos_<field>`` (1-based, 0 if absent).
+def file_headers(lines: DataFrame) -> DataFrame:
+    """(file_name, header_no, header): the line with the smallest number of each file."""
+    return lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
 
-    The header is the line with the smallest line number of each file; it is dropped from the output.
+
+def bind_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Data lines with their file's header: file_name, line_no, line, header_no and ``pos_<field>`` (1-based, 0 if absent).
+
+    ``headers`` come from ``file_headers``, by default of these lines. The headers themselves are dropped.
     """
-    headers = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("_header_no"), F.min_by("line", "line_no").alias("_header")
-    )
-    names = _header_names(F.col("_header"))
+    headers = file_headers(lines) if headers is None else headers
+    names = _header_names(F.col("header"))
     headers = headers.select(
-        "file_name", "_header_no",
+        "file_name", "header_no",
         *[F.array_position(names, f).cast("int").alias(f"pos_{f}") for f in FEED_FIELDS],
         F.size(names).alias("header_fields"),
     )
-    return lines.join(headers, "file_name").filter(F.col("line_no") > F.col("_header_no")).drop("_header_no")
+    return lines.join(headers, "file_name").filter(F.col("line_no") > F.col("header_no"))
 
 
 def parse_bound(bound: DataFrame) -> DataFrame:
@@ -77,12 +80,22 @@ def parse_bound(bound: DataFrame) -> DataFrame:
         .when(sales.isNull(), F.lit("bad sales"))
     )
     return rows.select(
-        "file_name", "line_no", "line",
+        "file_name", "line_no", "line", "header_no",
         store.alias("store"), item.alias("item"), date.alias("date"), sales.alias("sales"),
         reason.alias("reason"),
     )
 
 
+def last_lines(valid: DataFrame) -> DataFrame:
+    """One row per (file_name, store, item, date): the valid line with the largest number."""
+    return valid.groupBy("file_name", "store", "item", "date").agg(
+        F.max(F.struct(F.col("line_no"), F.col("sales"))).alias("_w")
+    ).select(
+        "file_name", "store", "item", "date",
+        F.col("_w.sales").alias("sales"), F.col("_w.line_no").cast("int").alias("line_no"),
+    )
+
+
 def ingest_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed feed rows and the quarantine of invalid lines.
 
@@ -90,12 +103,6 @@ def ingest_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     within a file. Quarantine: file_name, line_no, line and reason.
     """
     parsed = parse_bound(bind_lines(lines))
-    valid = parsed.filter(F.col("reason").isNull())
-    rows = valid.groupBy("file_name", "store", "item", "date").agg(
-        F.max(F.struct(F.col("line_no"), F.col("sales"))).alias("_w")
-    ).select(
-        "file_name", "store", "item", "date",
-        F.col("_w.sales").alias("sales"), F.col("_w.line_no").cast("int").alias("line_no"),
-    )
+    rows = last_lines(parsed.filter(F.col("reason").isNull()))
     bad = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return rows, bad

@@ -30,19 +30,18 @@ def _ids(dim: DataFrame, column: str) -> DataFrame:
 def split_known(raw: DataFrame, stores: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into those with known ids and a quarantine of the rest with a ``reason``.
 
-    Both sides are semi / anti joins against the dimension ids, so raw rows are never duplicated and
-    a small dimension table is broadcast by adaptive execution.
+    Known rows pass two semi joins, so they are never duplicated. The quarantine marks each row with what both
+    dimension tables know of it, in one pass. Adaptive execution broadcasts a dimension table that is small.
     """
     store_ids, item_ids = _ids(stores, "store"), _ids(products, "item")
     good = raw.join(store_ids, "store", "left_semi").join(item_ids, "item", "left_semi")
-    no_store = raw.join(store_ids, "store", "left_anti")
-    no_item = raw.join(store_ids, "store", "left_semi").join(item_ids, "item", "left_anti")
-    no_both = no_store.join(item_ids, "item", "left_anti")
-    bad = (
-        no_store.join(item_ids, "item", "left_semi").withColumn("reason", F.lit("unknown store"))
-        .unionByName(no_item.withColumn("reason", F.lit("unknown item")))
-        .unionByName(no_both.withColumn("reason", F.lit("unknown store and item")))
+    marked = (
+        raw.join(store_ids.distinct().withColumn("_store_known", F.lit(True)), "store", "left")
+        .join(item_ids.distinct().withColumn("_item_known", F.lit(True)), "item", "left")
     )
+    no_store, no_item = F.col("_store_known").isNull(), F.col("_item_known").isNull()
+    reason = F.when(no_store & no_item, "unknown store and item").when(no_store, "unknown store").when(no_item, "unknown item")
+    bad = marked.withColumn("reason", reason).filter(no_store | no_item)
     return good.select(*raw.columns), bad.select(*raw.columns, "reason")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -43,9 +44,11 @@ def month_of(date: str = "date"):
     return F.trunc(F.col(date), "month")
 
 
-def publish(df: DataFrame, path: str, column: str) -> None:
+def publish(df: DataFrame, path: str, column: str, values: Sequence | None = None) -> None:
     """Replace the partitions of ``column`` that ``df`` has in the table at ``path``; the rest stay.
 
+    With ``values``, these are the partitions replaced, and those without rows are emptied.
+
     The rows go to a new folder, and one small file, written last, names the partitions it replaces.
     A write that is stopped at any point therefore changes nothing that readers see.
     """
@@ -54,8 +57,11 @@ def publish(df: DataFrame, path: str, column: str) -> None:
     last = newest.agg(F.max("version")).first()[0] if newest is not None else None
     version = f"v{int(last[1:10]) + 1 if last else 0:09d}-{uuid.uuid4().hex}"
     df.write.partitionBy(column).parquet(f"{path}/data/version={version}")
-    values = df.select(F.col(column).cast("string").alias("value")).distinct()
-    values.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/published")
+    if values is None:
+        named = df.select(F.col(column).cast("string").alias("value")).distinct()
+    else:
+        named = spark.createDataFrame([(str(v),) for v in values], "value string")
+    named.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/published")
 
 
 def _published(spark: SparkSession, path: str) -> DataFrame | None:

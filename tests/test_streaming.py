@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -79,6 +80,32 @@ def test_feed_stream_equals_the_batch_merge(spark, staged):
     assert got.exceptAll(bad).count() == 0 and bad.exceptAll(got).count() == 0
 
 
+def test_lines_may_come_before_their_header_and_twice(spark, tmp_path):
+    root = str(tmp_path)
+    spark.createDataFrame([(1,)], "store bigint").write.parquet(f"{root}/stores.parquet")
+    spark.createDataFrame([(1,), (2,)], "item bigint").write.parquet(f"{root}/products.parquet")
+    loads = [(dt.date(2017, m, 5), 1, 1, m, dt.datetime(2018, 1, 1)) for m in (10, 11, 12)]
+    spark.createDataFrame(loads, "date date, store bigint, item bigint, sales bigint, ingested_at timestamp_ntz").write.parquet(f"{root}/sales_daily.parquet")
+    path, schema = f"{root}/sales_feed_lines.parquet", "file_name string, line_no int, line string"
+    # Made-up feed files. Without its header, the first line that arrives of b.csv is taken for one.
+    batches = [
+        [("a.csv", 1, "store,item,date,sales"), ("a.csv", 2, "1,1,2017-11-05,50"), ("b.csv", 3, "x"), ("b.csv", 4, "2017-12-05,1,1,60")],
+        [("a.csv", 2, "1,1,2017-11-05,50"), ("b.csv", 2, "2017-09-01,1,2,70"), ("b.csv", 1, "date,store,item,sales")],
+        [("a.csv", 3, "1,2,2017-11-05"), ("b.csv", 5, "2017-12-05,1,1,61")],
+    ]
+    for lines in batches:
+        _append(spark.createDataFrame(lines, schema), path)
+        streamed = feed_ingest.streaming_feed_ingest(spark, root)
+        # The batch jobs read each line once.
+        once = spark.read.parquet(path).distinct()
+        rows, bad = ingest_feed_lines(once)
+        assert sorted(feed_ingest.feed_quarantine(spark, root).collect()) == sorted(bad.collect())
+        winners = {(r.date, r.item): r.sales for r in rows.orderBy("file_name").collect()}
+        want = {(d, i): (s, "load") for d, _, i, s, _ in loads} | {k: (s, "feed") for k, s in winners.items()}
+        assert {(r.date, r.item): (r.sales, r.source) for r in streamed.collect()} == want
+    assert len(want) == 4 and want[dt.date(2017, 12, 5), 1] == (61, "feed")
+
+
 def test_a_write_stopped_before_publishing_changes_nothing(spark, tmp_path):
     path, rows = str(tmp_path / "table"), [(1, "a"), (1, "b"), (2, "c")]
     assert read_published(spark, path, "part") is None
