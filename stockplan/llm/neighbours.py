@@ -5,7 +5,8 @@ angle hardly share any of their first pivots, near ones share most. Each vector
 first pivots; two vectors are compared if they share enough of them, and only in the list of the
 lowest one they share. Pivots lie well apart, so the members of a dense group have the same first pivots,
 however many they are. Lists are cut into tiles and compared tile by tile, so that a list of any length
-spreads over many tasks. What is compared is checked by its exact cosine.
+spreads over many tasks. Tiles are large, since a vector is sent once for each tile of its lists, and are
+compared in parts, which bounds the memory. What is compared is checked by its exact cosine.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ MOST_PIVOTS = 16_384
 SPACING = 0.8
 """Cosine that two pivots stay below. A group too loose to be thinned by it holds hardly any links."""
 
-TILE = 1024
+TILE = 8192
+PART = 1024
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -45,8 +47,8 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def spaced(vectors: np.ndarray, cosine: float = SPACING) -> np.ndarray:
     """Of unit vectors, each that has a cosine below ``cosine`` to all those taken before it."""
     taken = vectors[:0]
-    for at in range(0, len(vectors), TILE):
-        part = vectors[at : at + TILE]
+    for at in range(0, len(vectors), PART):
+        part = vectors[at : at + PART]
         part = part[(part @ taken.T).max(axis=1, initial=-1) < cosine]
         near, free = part @ part.T >= cosine, np.ones(len(part), dtype=bool)
         for i in range(len(part)):
@@ -63,10 +65,19 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, n: int = LISTED) ->
     return np.take_along_axis(near, np.argsort(-np.take_along_axis(cosine, near, axis=1), axis=1, kind="stable"), axis=1)
 
 
-def compare_tiles(pivot: int, a: pa.Table, b: pa.Table, cosine: float, shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links between two tiles of one list, or within a tile if both are the same.
+def parts_of(a: pa.Table, b: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Pairs of parts that cover all pairs of rows of two tiles; within a tile, each pair of parts comes once."""
+    left = [a.slice(at, PART) for at in range(0, len(a), PART)]
+    right = left if a is b else [b.slice(at, PART) for at in range(0, len(b), PART)]
+    for i, part in enumerate(left):
+        for other in right[i:] if a is b else right:
+            yield part, other
 
-    Returns ids, the rows each is linked to, and the smallest id it reaches within these tiles.
+
+def compare_parts(pivot: int, a: pa.Table, b: pa.Table, cosine: float, shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links between two parts of one list, or within a part if both are the same.
+
+    Returns ids, the rows each is linked to, and the smallest id it reaches within these parts.
     """
     lists = [np.stack(t["pivots"].combine_chunks().flatten().to_numpy().reshape(len(t), -1).T) for t in (a, b)]
     common = np.zeros((len(a), len(b)), dtype=np.int8)
@@ -119,7 +130,9 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     kind = vectors.schema["vector"].dataType.simpleString()
     listed = (
         vectors.select("id", "vector", "size").mapInArrow(describe, f"id long, vector {kind}, size long, pivots array<int>")
-        .checkpoint().withColumn("pivot", F.explode("pivots"))
+        .checkpoint()
+        # The lowest of several shared pivots is never among the last ones of a vector's own.
+        .withColumn("pivot", F.explode(F.slice(F.array_sort("pivots"), 1, F.size("pivots") - (least - 1))))
     )
     tiles = listed.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
     own, other = F.col("tile"), F.col("other")
@@ -135,8 +148,9 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         tile = rows["tile"].to_numpy()
         a = rows.filter(pa.array(tile == first))
         b = a if first == second else rows.filter(pa.array(tile == second))
-        ids, links, roots = compare_tiles(pivot, a, b, cosine, least)
-        return pa.table({"id": ids, "links": links.astype(np.int64), "root": roots})
+        found = [compare_parts(pivot, x, y, cosine, least) for x, y in parts_of(a, b)]
+        ids, links, roots = (np.concatenate([f[i] for f in found] or [np.zeros(0)]).astype(np.int64) for i in range(3))
+        return pa.table({"id": ids, "links": links, "root": roots})
 
     return dealt.groupBy("pivot", "first", "second").applyInArrow(compare, "id long, links long, root long")
 

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -309,6 +310,27 @@ def test_near_vectors_of_a_large_group_are_found(spark, n, members, cosine):
     assert 0.9 * exact <= found <= exact
 
 
+def test_near_pairs_are_found_among_many_vectors(spark):
+    n, twins = 100_000, 5_000
+    rng = np.random.default_rng(5)
+    unit = rng.normal(size=(n, 64)).astype(np.float32)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    unit[:twins] = unit[-twins:] + 0.45 * unit[:twins]  # cosines around 0.91; others stay far below
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    exact = int(((unit[:twins].astype(float) * unit[-twins:]).sum(axis=1) >= neighbours.COSINE).sum())
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": pa.FixedSizeListArray.from_arrays(unit.ravel(), 64).cast(pa.list_(pa.float32()))}))
+    found = neighbours.near_duplicate_vectors(rows, "vec_id", "embedding").agg(F.sum("n_links")).first()[0]
+    assert 0.9 * 2 * exact <= found <= 2 * exact and exact > twins / 2
+
+
+def test_a_tile_is_compared_with_itself_and_others_in_parts(monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 4)
+    a, b = pa.table({"id": range(10)}), pa.table({"id": range(20, 25)})
+    pairs = lambda x, y: sorted((i, j) for p, q in neighbours.parts_of(x, y) for i in p["id"].to_pylist() for j in q["id"].to_pylist() if p is not q or i < j)
+    assert pairs(a, a) == [(i, j) for i in range(10) for j in range(i + 1, 10)]
+    assert pairs(a, b) == [(i, j) for i in range(10) for j in range(20, 25)]
+
+
 # Made-up pages.
 STORY = "A long enough paragraph of text that tells a story in plain words, and goes on for a while."
 PAGES = [
