@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockplan import KEYS
 from stockplan.operators import features as feat
 from stockplan.operators import profile
+from stockplan.operators import promotions as promo
 from stockplan.operators.panel import holdout_cutoff as cutoff_summary
 from stockplan.operators.panel import series_cohort as cohort_of
 from stockplan.plans.loading import CUTOFF_CTE, PANEL_CTE
@@ -105,6 +106,12 @@ def category_month_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile.category_month_profile(run.panel, run.table("products"))
 
 
+def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, how much more promoted days sell than comparable days, and what the lower price does to revenue."""
+    run = Run(spark, root)
+    return promo.promotion_uplift(run.daily, run.table("promotions"), run.table("products"))
+
+
 def holdout_cutoff(spark: SparkSession, root: str) -> DataFrame:
     """Last date, cutoff of the standard horizon and the rows on each side."""
     run = Run(spark, root)
@@ -263,3 +270,25 @@ SELECT f.* FROM features f, cut
 WHERE f.date < cut.cutoff AND f.sales IS NOT NULL
   AND lag_90 IS NOT NULL AND lag_180 IS NOT NULL AND lag_364 IS NOT NULL AND lag_728 IS NOT NULL
   AND roll_90 IS NOT NULL AND roll_364 IS NOT NULL"""
+
+PROMOTION_UPLIFT_SQL = f"""WITH {PANEL_CTE},
+usable AS (
+    SELECT promo_id, store, item, promo_date AS date,
+           CASE WHEN regular_price > 0 AND isfinite(regular_price) THEN regular_price END AS regular_price,
+           CASE WHEN promo_price > 0 AND isfinite(promo_price) THEN promo_price END AS promo_price
+    FROM promotions
+),
+offers AS (
+    SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY store, item, date ORDER BY promo_price NULLS LAST, promo_id) = 1
+),
+plain AS (SELECT * FROM panel ANTI JOIN offers USING (store, item, date)),
+compared AS (
+    SELECT p.store, p.item, p.date, p.sales, o.regular_price, o.promo_price, avg(n.sales) AS expected
+    FROM panel p JOIN offers o USING (store, item, date)
+    JOIN plain n ON n.store = p.store AND n.item = p.item AND abs(n.date - p.date) IN (7, 14, 21, 28)
+    WHERE p.sales IS NOT NULL GROUP BY ALL HAVING avg(n.sales) IS NOT NULL
+)
+SELECT category, count(*) AS n_days, CAST(sum(sales) AS BIGINT) AS units, sum(expected) AS expected_units,
+       CASE WHEN sum(expected) > 0 THEN 100 * (sum(sales) / sum(expected) - 1) END AS uplift_pct,
+       sum(promo_price * sales - regular_price * expected) AS revenue_change
+FROM compared JOIN products USING (item) GROUP BY category"""

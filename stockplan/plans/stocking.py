@@ -184,6 +184,12 @@ def rolling_policy_pilot(spark: SparkSession, root: str, params: BoostingParams
     return out
 
 
+def multi_year_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Service and stock of every series in each past year under the historical policy, resized each January."""
+    run = Run(spark, root)
+    return led.replay_by_year(run.daily, run.config)
+
+
 def policy_grid_by_config(spark: SparkSession, root: str) -> DataFrame:
     """Historical-sigma policy of every series under every parameter set."""
     run = Run(spark, root)
@@ -366,3 +372,37 @@ SELECT a.config_id, a.n_series,
        round_even(a.on_hand, 2) AS avg_on_hand,
        round_even(a.on_hand * a.n_series * c.unit_cost * c.holding_rate, 0) AS annual_holding_cost
 FROM agg a JOIN cfg c USING (config_id)"""
+
+MULTI_YEAR_REPLAY_SQL = f"""WITH RECURSIVE {PANEL_CTE},
+cfg AS (SELECT * FROM plan_configs WHERE config_id = 1),
+sized AS (
+    SELECT store, item, year(date) + 1 AS year,
+           greatest(avg(sales) * (review_days + lead_time_days) + z * stddev_samp(sales) * sqrt(review_days + lead_time_days), 0) AS s_level
+    FROM panel, cfg GROUP BY store, item, year(date), review_days, lead_time_days, z HAVING count(sales) >= 2
+),
+spans AS (
+    SELECT s.store, s.item, make_date(min(s.year), 1, 1) AS first, l.last
+    FROM sized s JOIN (SELECT store, item, max(date) AS last FROM panel GROUP BY store, item) l USING (store, item) GROUP BY s.store, s.item, l.last
+),
+days AS (SELECT store, item, first, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS date FROM spans WHERE first <= last),
+hd AS (
+    SELECT d.store, d.item, year(d.date) AS year, CAST(d.date - d.first AS INTEGER) AS t, s.s_level,
+           CAST(greatest(coalesce(p.sales, 0), 0) AS DOUBLE) AS demand
+    FROM (SELECT *, year(date) AS year FROM days) d
+    ASOF JOIN sized s ON s.store = d.store AND s.item = d.item AND d.year >= s.year
+    LEFT JOIN panel p ON p.store = d.store AND p.item = d.item AND p.date = d.date
+),
+led AS (
+    SELECT store, item, NULL::BIGINT AS year, s_level, -1 AS t, s_level AS on_hand,
+           list_transform(range((SELECT lead_time_days FROM cfg)), lambda x: 0.0::DOUBLE) AS pipe, NULL::DOUBLE AS demand, NULL::DOUBLE AS lost
+    FROM hd WHERE t = 0
+    UNION ALL
+    SELECT x.store, x.item, d.year, d.s_level, d.t, x.on_hand + x.pipe[1] - least(x.on_hand + x.pipe[1], d.demand),
+           list_concat(x.pipe[2:], [CASE WHEN d.t % (SELECT review_days FROM cfg) = 0 THEN greatest(
+               d.s_level - (x.on_hand + x.pipe[1] - least(x.on_hand + x.pipe[1], d.demand)) - coalesce(list_sum(x.pipe[2:]), 0), 0) ELSE 0 END]),
+           d.demand, d.demand - least(x.on_hand + x.pipe[1], d.demand)
+    FROM led x JOIN hd d ON d.store = x.store AND d.item = x.item AND d.t = x.t + 1
+)
+SELECT store, item, CAST(year AS INTEGER) AS year, any_value(s_level) AS order_up_to, count(*) AS n_days, sum(demand) AS demand,
+       sum(lost) AS lost, avg(on_hand) AS avg_on_hand, arg_max(on_hand, t) AS end_on_hand
+FROM led WHERE t >= 0 GROUP BY store, item, year"""

@@ -46,6 +46,8 @@ CASES = {
     "policy_grid_by_config": (stocking.policy_grid_by_config, stocking.POLICY_GRID_BY_CONFIG_SQL),
     "policy_comparison_seasonal_naive": (stocking.policy_comparison_seasonal_naive, stocking.POLICY_COMPARISON_SEASONAL_NAIVE_SQL),
     "service_by_config": (stocking.service_by_config, stocking.SERVICE_BY_CONFIG_SQL),
+    "multi_year_replay": (stocking.multi_year_replay, stocking.MULTI_YEAR_REPLAY_SQL),
+    "promotion_uplift": (profiling.promotion_uplift, profiling.PROMOTION_UPLIFT_SQL),
     "ingest_feed_files": (feeds.ingest_feed_files, feeds.INGEST_FEED_FILES_SQL),
     "feed_restatement_changes": (feeds.feed_restatement_changes, feeds.FEED_RESTATEMENT_CHANGES_SQL),
     "upsert_feed_restatements": (feeds.upsert_feed_restatements, feeds.UPSERT_FEED_RESTATEMENTS_SQL),
