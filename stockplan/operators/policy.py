@@ -220,6 +220,33 @@ def policies_by_level(policies: DataFrame, levels: Sequence[float], cfg: PlanCon
     return sized.select(*KEYS, "plan", "tier", "z", buffer.alias("safety_stock"), order_up_to(F.col("mu"), prot, buffer).alias("order_up_to"))
 
 
+def policies_by_z(policies: DataFrame, z: Sequence[float], cfg: PlanConfig) -> DataFrame:
+    """Each policy row sized for every z: (store, item, plan, tier, safety_stock, order_up_to), ``tier`` being the z."""
+    prot = F.lit(cfg.protection_days)
+    buffer = safety_stock(F.col("tier"), F.col("sigma"), prot)
+    sized = policies.select(*KEYS, F.col("policy").alias("plan"), "mu", "sigma", F.explode(F.array(*map(F.lit, map(float, z)))).alias("tier"))
+    return sized.select(*KEYS, "plan", "tier", buffer.alias("safety_stock"), order_up_to(F.col("mu"), prot, buffer).alias("order_up_to"))
+
+
+def order_cases(levels: DataFrame, stock: DataFrame, products: DataFrame) -> DataFrame:
+    """Whole cases to order so that stock and open orders reach each series' order-up-to level.
+
+    ``levels`` has (store, item, order_up_to), ``stock`` (store, item, on_hand, on_order); series without stock have
+    none. A case holds at least one unit. Without a level, ``cases`` and ``units`` are null.
+    """
+    pack = F.greatest(F.coalesce(F.col("case_pack"), F.lit(1)), F.lit(1)).cast("int")
+    packs = products.select(F.col("item").cast("bigint").alias("item"), pack.alias("case_pack"))
+    rows = levels.select(*KEYS, "order_up_to").join(stock, list(KEYS), "left").join(packs, "item", "left").na.fill(0.0, ["on_hand", "on_order"])
+    reaches = lambda cases: F.col("on_hand") + F.col("on_order") + cases * F.col("case_pack") >= F.col("order_up_to")
+    near = F.ceil((F.col("order_up_to") - F.col("on_hand") - F.col("on_order")) / F.col("case_pack"))
+    # The division may round across a whole number of cases.
+    exact = F.when(reaches(near - 1), near - 1).when(reaches(near), near).otherwise(near + 1)
+    cases = F.when(F.col("order_up_to").isNotNull(), F.greatest(exact, F.lit(0))).cast("bigint")
+    return rows.withColumn("cases", cases).select(
+        *KEYS, "on_hand", "on_order", "order_up_to", "case_pack", "cases", (F.col("cases") * F.col("case_pack")).alias("units")
+    )
+
+
 def tiered_policies(policies: DataFrame, pareto: DataFrame, plans: dict[str, tuple[float | Column, float | Column]], cfg: PlanConfig) -> DataFrame:
     """Each series' policy under several service plans, with (plan, tier) in place of ``policy``.
 

@@ -166,6 +166,36 @@ def replenishment_plan(spark: SparkSession, root: str, params: BoostingParams =
     return spark.read.parquet(path)
 
 
+def store_order_list(spark: SparkSession, root: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """Today's orders in whole cases for every series still on sale, written to the run folder.
+
+    Stock at hand and on order is what the replay of the forecast policy leaves after the last day of sales.
+    """
+    plan = replenishment_plan(spark, root, params)
+    run = Run(spark, root)
+    ledger = _ledger(run, _policies(run, residual_sigma_of(run, params)).filter(F.col("policy") == "forecast"))
+    path = run.folder("store_order_list")
+    today = plan.filter(F.col("review_date") == run.last_day)
+    orders = pol.order_cases(today, led.stock_position(ledger, run.config.lead_time_days), run.table("products"))
+    orders.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def equal_service_comparison(spark: SparkSession, root: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """Stock and money the forecast policy saves at the fill rate of the historical policy.
+
+    The policies and the demand, which each step of the search reads, are written to the run folder first.
+    """
+    run = Run(spark, root)
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(run.folder(name))
+        return spark.read.parquet(run.folder(name))
+
+    policies = stored("equal_service_policies", _policies(run, residual_sigma_of(run, params)))
+    return led.equal_service(stored("equal_service_demand", _arrays(run)), policies, run.config)
+
+
 def rolling_policy_pilot(spark: SparkSession, root: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
     """Both stock policies replayed on each of the last holdouts, sized on the forecast errors of the one before."""
     runs = rolling_runs(spark, root)

@@ -32,7 +32,7 @@ def root(spark, tmp_path_factory):
     ).write.parquet(f"{path}/sales_daily.parquet")
     closed, ended = LAST + dt.timedelta(days=11), LAST + dt.timedelta(days=1)
     spark.createDataFrame([(1, None), (2, closed)], "store bigint, closed_on date").write.parquet(f"{path}/stores.parquet")
-    spark.createDataFrame([(1, None), (2, None), (3, ended)], "item bigint, discontinued_on date").write.parquet(f"{path}/products.parquet")
+    spark.createDataFrame([(1, None), (2, None), (3, ended)], "item bigint, discontinued_on date").withColumn("case_pack", F.lit(6)).write.parquet(f"{path}/products.parquet")
     names = "config_id int, horizon_days int, lead_time_days int, review_days int, service_level double, z double"
     costs = "unit_cost double, holding_rate double, order_cost double"
     spark.createDataFrame([(1, HORIZON, 7, 7, 0.95, 1.6449, 8.0, 0.25, 60.0)], f"{names}, {costs}").write.parquet(f"{path}/plan_configs.parquet")
@@ -81,6 +81,13 @@ def test_policies_are_replayed_after_the_period_they_were_sized_on(spark, root):
     assert {r.n_series for r in rows} == {6} and all(0 < r.fill_rate_pct <= 100 for r in rows)
     plan = stocking.replenishment_plan(spark, root, SMALL)
     assert plan.count() == 4 * 3 and plan.filter("order_up_to < expected_demand").count() == 0
+    orders = stocking.store_order_list(spark, root, SMALL).collect()
+    assert len(orders) == 4
+    for r in orders:
+        stock = r.on_hand + r.on_order
+        assert r.units == 6 * r.cases and stock + r.units >= r.order_up_to and (not r.cases or stock + r.units - 6 < r.order_up_to)
+    equal = {r.policy: r for r in stocking.equal_service_comparison(spark, root, SMALL).collect()}
+    assert equal["historical"].z == 1.6449 and equal["historical"].savings == 0 and equal["forecast"].n_series == 6
 
 
 def test_every_series_is_smoothed_as_in_the_cohort(spark, root):

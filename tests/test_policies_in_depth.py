@@ -55,6 +55,38 @@ def test_long_replays_equal_a_plain_loop(spark, days):
     assert [tuple(day) for day in got] == plain_replay(demand, 120.0, 7, 5)
 
 
+def test_equal_service_takes_the_least_z_that_serves_as_well(spark):
+    rng = random.Random(4)
+    cfg, series = PlanConfig(), {i: [float(rng.choice([0, 3, 9, 30])) for _ in range(90)] for i in range(5)}
+    arrays = spark.createDataFrame([(1, i, d) for i, d in series.items()], "store long, item long, demand array<double>")
+    sized = [(1, i, p, 10.0, sigma) for i in series for p, sigma in (("historical", 6.0 + i), ("forecast", 4.0 + 2 * i))]
+    policies = spark.createDataFrame(sized, "store long, item long, policy string, mu double, sigma double")
+
+    def lost(policy, z):
+        levels = {i: mu * 14 + z * sigma * 14**0.5 for _, i, p, mu, sigma in sized if p == policy}
+        return sum(day[3] for i, d in series.items() for day in plain_replay(d, levels[i], cfg.review_days, cfg.lead_time_days))
+
+    rows = {r.policy: r for r in ledger.equal_service(arrays, policies, cfg).collect()}
+    z = rows["forecast"].z
+    assert z > 0 and lost("forecast", z) <= lost("historical", cfg.z) < lost("forecast", z - 0.01)
+    assert rows["forecast"].fill_rate_pct >= rows["historical"].fill_rate_pct and rows["historical"].savings == 0
+    still = arrays.withColumn("demand", F.transform("demand", lambda d: d * 0))
+    rows = {r.policy: r for r in ledger.equal_service(still, policies, cfg).collect()}
+    assert [v for v in rows["forecast"] if v is not None] == ["forecast", 5] and rows["historical"].fill_rate_pct is None
+
+
+def test_orders_are_the_fewest_cases_that_reach_the_level(spark):
+    levels = spark.createDataFrame([(1, 1, 50.0), (1, 2, 50.0), (1, 3, None), (1, 4, 5.0), (2, 1, 24.0)], "store long, item long, order_up_to double")
+    days = [(1, i, t, 10.0 + t, 4.0) for i in (1, 4) for t in range(9)]
+    stock = ledger.stock_position(spark.createDataFrame(days, "store long, item long, t int, on_hand double, ordered double"), 3)
+    packs = spark.createDataFrame([(1, 12), (2, 0), (3, 6), (4, 6)], "item long, case_pack int")
+    got = {(r.store, r.item): tuple(r)[2:] for r in policy.order_cases(levels, stock, packs).collect()}
+    assert got == {
+        (1, 1): (18.0, 12.0, 50.0, 12, 2, 24), (1, 2): (0.0, 0.0, 50.0, 1, 50, 50), (1, 3): (0.0, 0.0, None, 6, None, None),
+        (1, 4): (18.0, 12.0, 5.0, 6, 0, 0), (2, 1): (0.0, 0.0, 24.0, 12, 2, 24),
+    }
+
+
 def test_history_before_every_cutoff(spark):
     rng = random.Random(2)
     sales = {(s, i, n): rng.choice([None, 0, 3, 50]) for s, i, gap in ((1, 1, 1), (1, 2, 9), (2, 1, 30)) for n in range(gap, 60, gap)}
