@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from stockplan.operators import smoothing
 from stockplan.sources.sales import ROWS_PER_TASK, spread
 
 
+def test_fitting_a_series_tries_few_weights_and_finds_as_good_ones(monkeypatch):
+    rng = np.random.default_rng(11)
+    t = np.arange(500)
+    y = 40 + 0.03 * t + 5 * np.sin(2 * np.pi * t / 7) + np.cumsum(rng.normal(0, 0.4, 500)) + rng.normal(0, 2, 500)
+    tried, errors = [], smoothing._grid_sse
+    monkeypatch.setattr(smoothing, "_grid_sse", lambda y, m, alpha, *rest: tried.append(alpha.shape[1]) or errors(y, m, alpha, *rest))
+    *_, sse = smoothing.fit_holt_winters(y)
+    assert sum(tried) <= 80
+    a, b, g = (v.ravel()[None] for v in np.meshgrid(np.geomspace(0.01, 0.95, 14), (0, 0.005, 0.02, 0.1), np.linspace(0, 0.5, 8)))
+    assert sse <= 1.003 * errors(y, 7, a, b, g * (1 - a))[1].min()
+
+
 def test_tasks_hold_a_bounded_number_of_sales_rows(spark):
     rows = spark.range(100).select(F.col("id").alias("store"))
     for size in (50_000_000, 500_000_000):
