@@ -5,10 +5,23 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from stockplan.operators import smoothing
+from stockplan.operators import smoothing, trees
 from stockplan.sources.sales import ROWS_PER_TASK, spread
 
 
+def test_a_tree_cuts_where_the_squared_error_falls_most(spark):
+    rng = np.random.default_rng(7)
+    bins = rng.integers(0, 40, (3, 6000)).astype(np.uint8)
+    missed = 5.0 * (bins[1] > 20) + 2.0 * (bins[0] > 10) * (bins[1] > 20) + rng.normal(0, 0.1, 6000)
+    parts = [(False, bins[:, i::4], missed[i::4]) for i in range(4)] + [(True, bins, missed + 100)]
+    levels, values = trees.grow(spark.sparkContext.parallelize(parts, 5), 2, 20)
+    assert (levels[0][0][0], levels[0][1][0]) == (1, 20)
+    assert (levels[1][0][1], levels[1][1][1]) == (0, 10)
+    leaf = trees.reached(bins, levels)
+    for node in range(4):  # every leaf holds the mean of its own rows, though only one of two sisters is added up
+        assert np.isclose(values[node], missed[leaf == node].mean())
+
+
 def test_fitting_a_series_tries_few_weights_and_finds_as_good_ones(monkeypatch):
     rng = np.random.default_rng(11)
     t = np.arange(500)
