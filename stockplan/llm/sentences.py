@@ -1,7 +1,8 @@
 """Remove passages of several sentences that repeat across documents.
 
-Every run of RUN consecutive sentences is hashed, and runs meet on their hash over the whole corpus. They cover
-all longer ones. The first place of a run, by document and position, keeps it. Everywhere else its sentences go.
+Every run of RUN consecutive sentences is hashed, and every shorter one of LONG characters or more. Runs meet on
+their hash over the whole corpus. They cover all longer ones. The first place of a run, by document and position,
+keeps it. Everywhere else its sentences go.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from stockplan.workspace import shared_dir
 RUN = 3
 """Sentences in a run. Two short ones in a row are often the same by chance."""
 
+LONG = 100
+"""Characters from which one or two sentences are a run too: so long a text isn't the same by chance."""
+
 SENTENCE = r"(?s)\s*\S.*?(?:(?<=[.!?])\s+|\n\s*|\z)"
 """A sentence or line with the white space after it."""
 
@@ -30,11 +34,27 @@ def sentences(text: str) -> Column:
 
 
 def sentence_runs(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, at, run): the hash of the RUN sentences from each one on that has enough after it."""
-    hashed = rows.select(F.col(key).alias("key"), F.transform(sentences(text), lambda s: F.xxhash64(F.btrim(s, F.lit(SPACE)))).alias("h"))
-    starts = F.when(F.size("h") >= RUN, F.sequence(F.lit(0), F.size("h") - RUN)).otherwise(F.array().cast("array<int>"))
-    run = lambda at: F.xxhash64(*[F.get("h", at + i) for i in range(RUN)])
-    return hashed.select("key", F.posexplode(F.transform(starts, run)).alias("at", "run"))
+    """(key, at, end, run): the hash of each run, from sentence ``at`` to sentence ``end``.
+
+    Runs that two shorter ones cover together are left out: these repeat wherever the longer run does.
+    """
+    trimmed = F.transform(sentences(text), lambda s: F.btrim(s, F.lit(SPACE)))
+    hashed = rows.select(F.col(key).alias("key"), trimmed.alias("s")).select(
+        "key", F.transform("s", lambda s: F.xxhash64(s)).alias("h"), F.transform("s", lambda s: F.length(s)).alias("n")
+    )
+
+    def is_long(at: Column, size: int) -> Column:
+        return sum((F.get("n", at + i) for i in range(1, size)), F.get("n", at)) >= LONG
+
+    def run(at: Column, size: int) -> Column:
+        wanted = (at + size <= F.size("h")) & (F.lit(True) if size == RUN else is_long(at, size))
+        if size > 1:
+            wanted &= ~(is_long(at, size - 1) & is_long(at + 1, size - 1))
+        found = F.xxhash64(*[F.get("h", at + i) for i in range(size)])
+        return F.when(wanted, F.struct(at.alias("at"), (at + size - 1).alias("end"), found.alias("run")))
+
+    at_each = F.transform("h", lambda _, at: F.array_compact(F.array(*[run(at, size) for size in range(1, RUN + 1)])))
+    return hashed.select("key", F.inline(F.flatten(at_each)))
 
 
 def repeated_spans(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -46,11 +66,13 @@ def repeated_spans(rows: DataFrame, key: str, text: str) -> DataFrame:
     runs = sentence_runs(rows, key, text).checkpoint()
     place = F.struct("key", "at")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places").checkpoint()
-    again = runs.join(firsts, "run").where(place != F.col("first")).select("key", "at", F.col("first.key").alias("first_key"))
-    joined = F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at"))  # the same for runs without a gap
+    again = runs.join(firsts, "run").where(place != F.col("first")).select("key", "at", "end", F.col("first.key").alias("first_key"))
+    in_order = Window.partitionBy("key").orderBy("at")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        again.withColumn("span", joined).groupBy("key", "span")
-        .agg(F.min("at").alias("start"), (F.max("at") + RUN - 1).alias("end"), F.collect_set("first_key").alias("first_keys"))
+        again.withColumn("begins", F.coalesce(F.col("at") > reached + 1, F.lit(True)).cast("int"))
+        .withColumn("span", F.sum("begins").over(in_order)).groupBy("key", "span")
+        .agg(F.min("at").alias("start"), F.max("end").alias("end"), F.collect_set("first_key").alias("first_keys"))
         .groupBy("key").agg(F.collect_list(F.struct("start", "end", "first_keys")).alias("spans"))
     )
 

@@ -260,6 +260,14 @@ def test_every_later_run_of_sentences_goes(spark):
     assert found[124][0] == "Before it.\n\nAfter it." and sentences.without_repeats(documents(spark, texts).limit(0), "doc_id", "text").count() == 0
 
 
+def test_one_or_two_long_sentences_go_too(spark):
+    long, short = "A made-up sentence of more than a hundred characters is never the same in two texts by chance, so it was copied. ", "Quite so. "
+    pair = "This made-up sentence alone is rather too short to count. " + "Together with a second one it is long enough. "
+    texts = [f"First. {long}{short}Then. {pair}", f"Other. {long}New.", f"More. {long}{short}End.", f"Start. {pair}Stop.", f"Here. {short}There."]
+    found = {r["doc_id"]: (r["text"], r["removed"]) for r in sentences.without_repeats(documents(spark, texts), "doc_id", "text").collect()}
+    assert found == {1: ("Other. New.", 1), 2: ("More. End.", 2), 3: ("Start. Stop.", 2)}
+
+
 def test_huffman_round_trip():
     rng = np.random.default_rng(1)
     for ids in (np.array([5]), np.zeros(300, int), rng.zipf(1.3, 40_000) % 60_000, np.repeat(np.arange(40), 2 ** np.minimum(np.arange(40), 16))):
