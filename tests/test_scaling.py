@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from stockplan.operators import smoothing, trees
+from stockplan.plans import stocking
 from stockplan.sources.sales import ROWS_PER_TASK, spread
 
 
@@ -39,3 +42,13 @@ def test_tasks_hold_a_bounded_number_of_sales_rows(spark):
     for size in (50_000_000, 500_000_000):
         tasks = spread(rows, size, "store").rdd.getNumPartitions()
         assert size / tasks <= ROWS_PER_TASK
+
+
+def test_seasonal_errors_of_a_stored_panel_come_in_bounded_tasks(spark, tmp_path):
+    days = spark.range(1000).select(F.date_add(F.lit("2015-01-01").cast("date"), F.col("id").cast("int")).alias("date"), "id")
+    days.select("date", F.lit(1).alias("store"), F.lit(2).alias("item"), F.col("id").alias("sales")).write.parquet(f"{tmp_path}/panel")
+    cutoff = F.lit("2017-09-20").cast("date")
+    run = SimpleNamespace(panel=spark.read.parquet(f"{tmp_path}/panel"), sales_rows=100_000_000, cutoff=cutoff, horizon=7)
+    errors = stocking._seasonal_naive_errors(run)
+    assert run.sales_rows / errors.rdd.getNumPartitions() <= ROWS_PER_TASK
+    assert {(r.sales, r.forecast) for r in errors.collect()} == {(n, n - 364.0) for n in range(993, 1000)}
